@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -55,55 +53,66 @@ def cut_right_closed(x: str | Column, edges: Sequence[float]) -> Column:
     return out
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    cc, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 400):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        cc = 1.0 + aa / cc
-        cc = cc if abs(cc) > tiny else tiny
-        h *= d * cc
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
+def _t_pvalue_fn():
+    """Build a self-contained two-sided Student's t p-value function.
+
+    Everything it needs is defined inside, so the function is shipped to
+    Python workers by value and does not need this package installed there.
+    """
+    import math as _m
+
+    def betacf(a, b, x):
+        tiny = 1e-300
+        qab, qap, qam = a + b, a + 1.0, a - 1.0
+        cc, d = 1.0, 1.0 - qab * x / qap
         d = 1.0 / (d if abs(d) > tiny else tiny)
-        cc = 1.0 + aa / cc
-        cc = cc if abs(cc) > tiny else tiny
-        delta = d * cc
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
-
-
-def regularized_incomplete_beta(a: float, b: float, x: float) -> float:
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    front = math.exp(ln_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
-
-
-def t_two_sided_p(t: float, df: float) -> float:
-    """Two-sided p-value of Student's t with `df` degrees of freedom."""
-    if t is None or df is None or not np.isfinite(t) or df <= 0:
-        return float("nan")
-    x = df / (df + t * t)
-    return regularized_incomplete_beta(df / 2.0, 0.5, x)
-
-
-@F.pandas_udf(T.DoubleType())
-def t_pvalue_udf(t: pd.Series, dof: pd.Series) -> pd.Series:
-    """Vectorised two-sided Student's t p-value; applied to a few aggregated rows only."""
-    return pd.Series([t_two_sided_p(a, b) if pd.notna(a) and pd.notna(b) else None
-                      for a, b in zip(t, dof)], dtype="float64")
+        h = d
+        for m in range(1, 400):
+            m2 = 2 * m
+            aa = m * (b - m) * x / ((qam + m2) * (a + m2))
+            d = 1.0 + aa * d
+            d = 1.0 / (d if abs(d) > tiny else tiny)
+            cc = 1.0 + aa / cc
+            cc = cc if abs(cc) > tiny else tiny
+            h *= d * cc
+            aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
+            d = 1.0 + aa * d
+            d = 1.0 / (d if abs(d) > tiny else tiny)
+            cc = 1.0 + aa / cc
+            cc = cc if abs(cc) > tiny else tiny
+            delta = d * cc
+            h *= delta
+            if abs(delta - 1.0) < 1e-15:
+                break
+        return h
+
+    def inc_beta(a, b, x):
+        if x <= 0.0:
+            return 0.0
+        if x >= 1.0:
+            return 1.0
+        front = _m.exp(_m.lgamma(a + b) - _m.lgamma(a) - _m.lgamma(b) + a * _m.log(x) + b * _m.log1p(-x))
+        if x < (a + 1.0) / (a + b + 2.0):
+            return front * betacf(a, b, x) / a
+        return 1.0 - front * betacf(b, a, 1.0 - x) / b
+
+    def p_two_sided(t, dof):
+        if t is None or dof is None or not _m.isfinite(t) or dof <= 0:
+            return float("nan")
+        return inc_beta(dof / 2.0, 0.5, dof / (dof + t * t))
+
+    return p_two_sided
+
+
+t_two_sided_p = _t_pvalue_fn()
+
+
+def t_pvalue(t: Column, dof: Column) -> Column:
+    """Two-sided Student's t p-value as a vectorised UDF; meant for a few aggregated rows."""
+    fn = _t_pvalue_fn()
+
+    def run(ts: pd.Series, ds: pd.Series) -> pd.Series:
+        return pd.Series([fn(float(a), float(b)) if pd.notna(a) and pd.notna(b) else None
+                          for a, b in zip(ts, ds)], dtype="float64")
+
+    return F.pandas_udf(run, T.DoubleType())(t, dof)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormpanel.functions.calendar import add_holiday_flags, dow, window_flag
-from stormpanel.functions.stats import normal_ci, significant, t_pvalue_udf
+from stormpanel.functions.stats import normal_ci, significant, t_pvalue
 from stormpanel.functions.weather import SIDE_BASELINE, flag
 
 TRAIN_END = "2022-12-31"
@@ -171,9 +171,13 @@ def impact_by_group(clean: DataFrame, group: str, condition: Column, min_days: i
                       rank.alias("rank"))
 
 
-def one_row_join(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row via a broadcast equi-join on a constant."""
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one").drop("_one")
+def one_row_join(df: DataFrame, one_row: DataFrame, how: str = "inner") -> DataFrame:
+    """Attach the columns of an at-most-one-row table to every row via a broadcast equi-join on a constant.
+
+    With `how="left"` rows are kept (with NULLs) when the small side is empty.
+    """
+    small = F.broadcast(one_row.withColumn("_one", F.lit(1)))
+    return df.withColumn("_one", F.lit(1)).join(small, "_one", how).drop("_one")
 
 
 def segment_impact(clean: DataFrame, dependency: DataFrame, q: float = 0.75, value: str = "pct_norm") -> DataFrame:
@@ -233,7 +237,7 @@ def pre_storm_test(clean: DataFrame, min_n: int = 30, alpha: float = 0.05, value
         "diff": F.col("mean_pre") - F.col("mean_base"),
         "_dof": dof,
     }).withColumn("t_stat", F.try_divide(F.col("diff"), F.nullif(se, F.lit(0.0))))
-    out = out.withColumn("p_value", t_pvalue_udf(F.col("t_stat"), F.col("_dof")))
+    out = out.withColumn("p_value", t_pvalue(F.col("t_stat"), F.col("_dof")))
     return out.select(
         F.col("n_pre").cast("bigint"), "mean_pre", F.col("n_base").cast("bigint"), "mean_base", "diff", "t_stat",
         "p_value",
