@@ -66,23 +66,21 @@ def calendar_columns(d: str = "invoice_date") -> dict[str, Column]:
     return cols
 
 
-# US federal holiday rules: (name, month, day) for fixed dates, or
-# (name, month, weekday, n) for the n-th weekday of the month (n = -1 for the
-# last one), and the first year the holiday applies.
-FIXED_HOLIDAYS = [
-    ("New Year's Day", 1, 1, 0),
-    ("Juneteenth National Independence Day", 6, 19, 2021),
-    ("Independence Day", 7, 4, 0),
-    ("Veterans Day", 11, 11, 0),
-    ("Christmas Day", 12, 25, 0),
-]
-WEEKDAY_HOLIDAYS = [
-    ("Martin Luther King Jr. Day", 1, "Mon", 3),
-    ("Washington's Birthday", 2, "Mon", 3),
-    ("Memorial Day", 5, "Mon", -1),
-    ("Labor Day", 9, "Mon", 1),
-    ("Columbus Day", 10, "Mon", 2),
-    ("Thanksgiving", 11, "Thu", 4),
+# US federal holiday rules as (name, month, day, weekday, n, first year):
+# a fixed date when `day` is set, else the n-th given weekday of the month
+# (Monday = 0; n = -1 for the last one).
+US_FEDERAL_HOLIDAYS = [
+    ("New Year's Day", 1, 1, None, None, 0),
+    ("Martin Luther King Jr. Day", 1, None, 0, 3, 0),
+    ("Washington's Birthday", 2, None, 0, 3, 0),
+    ("Memorial Day", 5, None, 0, -1, 0),
+    ("Juneteenth National Independence Day", 6, 19, None, None, 2021),
+    ("Independence Day", 7, 4, None, None, 0),
+    ("Labor Day", 9, None, 0, 1, 0),
+    ("Columbus Day", 10, None, 0, 2, 0),
+    ("Veterans Day", 11, 11, None, None, 0),
+    ("Thanksgiving", 11, None, 3, 4, 0),
+    ("Christmas Day", 12, 25, None, None, 0),
 ]
 
 
@@ -91,30 +89,28 @@ def us_federal_holidays(spark: SparkSession, first_year: int = 2018, last_year:
 
     A fixed-date holiday on a Saturday is also observed the Friday before, on
     a Sunday the Monday after; both the date and the observed date count.
+    Built from one small range and two explodes, so it is a single stage.
     """
-    years = spark.range(1).select(F.explode(F.sequence(F.lit(first_year), F.lit(last_year))).alias("year"))
-    fixed = years.select("year", F.explode(F.array(*[
-        F.struct(F.lit(n).alias("name"), F.lit(m).alias("m"), F.lit(d).alias("d"), F.lit(y0).alias("since"))
-        for n, m, d, y0 in FIXED_HOLIDAYS])).alias("r"))
-    fixed = fixed.filter(F.col("year") >= F.col("r.since")).select(
-        F.col("r.name").alias("name"), F.make_date("year", "r.m", "r.d").alias("day"))
-    wd = F.dayofweek("day")  # Sunday = 1, Saturday = 7
-    fixed = fixed.select("name", F.explode(F.array(
-        F.col("day"),
-        F.when(wd == 7, F.date_sub("day", 1)).when(wd == 1, F.date_add("day", 1)),
-    )).alias("holiday_date")).filter(F.col("holiday_date").isNotNull())
-
-    moving = []
-    for name, month, day_abbr, n in WEEKDAY_HOLIDAYS:
-        first = F.make_date(F.col("year"), F.lit(month), F.lit(1))
-        if n > 0:
-            d = F.date_add(F.next_day(F.date_sub(first, 1), day_abbr), 7 * (n - 1))
-        else:
-            d = F.date_sub(F.next_day(F.last_day(first), day_abbr), 7)
-        moving.append(years.select(F.lit(name).alias("name"), d.alias("holiday_date")))
-    out = fixed
-    for m in moving:
-        out = out.unionByName(m)
+    rules = F.array(*[F.struct(F.lit(n).alias("name"), F.lit(m).alias("m"),
+                               F.lit(d).cast("int").alias("d"), F.lit(wd).cast("int").alias("wd"),
+                               F.lit(k).cast("int").alias("k"), F.lit(y0).alias("since"))
+                      for n, m, d, wd, k, y0 in US_FEDERAL_HOLIDAYS])
+    base = (spark.range(1)
+            .select(F.explode(F.sequence(F.lit(first_year), F.lit(last_year))).alias("year"))
+            .select("year", F.explode(rules).alias("r"))
+            .filter(F.col("year") >= F.col("r.since")))
+    first = F.make_date(F.col("year"), F.col("r.m"), F.lit(1))
+    last = F.last_day(first)
+    nth = F.date_add(first, ((F.col("r.wd") - F.weekday(first) + 7) % 7 + 7 * (F.col("r.k") - 1)).cast("int"))
+    last_wd = F.date_sub(last, ((F.weekday(last) - F.col("r.wd") + 7) % 7).cast("int"))
+    day = (F.when(F.col("r.d").isNotNull(), F.make_date(F.col("year"), F.col("r.m"), F.col("r.d")))
+           .when(F.col("r.k") == -1, last_wd).otherwise(nth))
+    dated = base.select(F.col("r.name").alias("name"), day.alias("day"), F.col("r.d").isNotNull().alias("fixed"))
+    wd = F.weekday("day")  # Monday = 0
+    observed = (F.when(F.col("fixed") & (wd == 5), F.date_sub("day", 1))
+                .when(F.col("fixed") & (wd == 6), F.date_add("day", 1)))
+    out = dated.select("name", F.explode(F.array(F.col("day"), observed)).alias("holiday_date")) \
+        .filter(F.col("holiday_date").isNotNull())
     return out.groupBy("holiday_date").agg(F.min("name").alias("holiday_name"))
 
 

@@ -15,7 +15,7 @@ from stormpanel.functions.calendar import dow
 from stormpanel.operators import evaluate, features, forecast
 from stormpanel.operators.effects import one_row_join
 from stormpanel.plans.study import Study
-from stormpanel.plans.workspace import run_dir
+from stormpanel.storage import run_dir
 from stormpanel.sources.tables import write_table
 
 KEY = ["store_id", "invoice_date"]

@@ -17,7 +17,7 @@ from stormpanel.functions.stats import cut_right_closed
 from stormpanel.functions.weather import bucket_columns, production_flags, side_condition_columns
 from stormpanel.operators import effects, features, panel, profiles
 from stormpanel.plans.study import Study
-from stormpanel.plans.workspace import run_dir
+from stormpanel.storage import run_dir
 from stormpanel.sources.tables import write_table
 
 KEY = ["store_id", "invoice_date"]
@@ -332,3 +332,28 @@ def demand_describe(spark: SparkSession, data_dir: str) -> DataFrame:
         F.percentile("v", F.lit(0.25)).alias("q25"), F.percentile("v", F.lit(0.5)).alias("median"),
         F.percentile("v", F.lit(0.75)).alias("q75"), F.max("v").alias("max"),
         F.corr(F.when(both, F.col("v")), F.when(both, F.col("_oc"))).alias("corr_with_oc"))
+
+
+# -- approximate statistics for very large inputs -------------------------------------
+
+def approx_store_demand_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Per store: exact count and approximate median and 90th percentile of daily oil changes.
+
+    `percentile_approx` keeps a bounded sketch per store, so a store with very
+    many days never needs all its values in one place; each returned value is
+    one of the store's values with rank error at most n / accuracy.
+    """
+    s = Study(spark, data_dir)
+    rows = s.facts.filter(F.col("oc_count").isNotNull())
+    q = F.percentile_approx(F.col("oc_count").cast("double"), [0.5, 0.9], accuracy)
+    return rows.groupBy("store_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
+        "store_id", "n", F.col("_q")[0].alias("q50"), F.col("_q")[1].alias("q90"))
+
+
+def approx_daily_store_reach(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Per day of receipt: exact distinct requests and a HyperLogLog estimate of distinct stores asked about."""
+    s = Study(spark, data_dir)
+    req = s.raw("forecast_requests")
+    return req.groupBy(F.to_date("received_at").alias("day")).agg(
+        F.count_distinct("request_id").alias("n_requests"),
+        F.approx_count_distinct("store_id", rsd).alias("approx_stores"))
