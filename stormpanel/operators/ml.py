@@ -106,21 +106,27 @@ def boosted(loss: str = "squared", rate: float = 0.05, rounds: int = 60, depth:
                        seed=seed, maxBins=64)
     if validation_col:
         gbt.setValidationIndicatorCol(validation_col)
-        gbt.setValidationTol(0.0001)
     return gbt
 
 
 class QuantileBoostModel:
-    """A fitted pinball-loss boosted model: a start value and, per round, a tree with leaf quantiles."""
+    """A fitted pinball-loss boosted model: a start, then per round a tree with leaf quantiles.
+
+    The start is a constant, or a column (say a point forecast) plus a
+    constant when the model was fitted with `init_col`.
+    """
 
     def __init__(self, alpha: float, base: float, rate: float, trees: list[DecisionTreeRegressionModel],
-                 leaves: list[dict[int, float]], features_col: str = "features"):
+                 leaves: list[dict[int, float]], features_col: str = "features", init_col: str | None = None):
         self.alpha, self.base, self.rate = alpha, base, rate
-        self.trees, self.leaves, self.features_col = trees, leaves, features_col
+        self.trees, self.leaves, self.features_col, self.init_col = trees, leaves, features_col, init_col
 
     def transform(self, df: DataFrame, out: str = "quantile") -> DataFrame:
-        """Add column `out`; each round adds rate × the quantile of its leaf."""
-        cur = df.withColumn(out, F.lit(float(self.base)))
+        """Add column `out`; each round adds rate × the quantile of the row's leaf."""
+        start = F.lit(float(self.base))
+        if self.init_col:
+            start = F.col(self.init_col) + start
+        cur = df.withColumn(out, start)
         for i, (tree, leaf) in enumerate(zip(self.trees, self.leaves)):
             col = f"_leaf{i}"
             tree = tree.copy().setLeafCol(col).setPredictionCol(f"_p{i}").setFeaturesCol(self.features_col)
@@ -135,7 +141,7 @@ class QuantileBoostModel:
         for i, t in enumerate(self.trees):
             t.write().overwrite().save(os.path.join(path, f"tree_{i:04d}"))
         meta = {"alpha": self.alpha, "base": self.base, "rate": self.rate, "features_col": self.features_col,
-                "leaves": [{str(k): v for k, v in lf.items()} for lf in self.leaves]}
+                "init_col": self.init_col, "leaves": [{str(k): v for k, v in lf.items()} for lf in self.leaves]}
         with open(os.path.join(path, "quantile_boost.json"), "w", encoding="utf-8") as fh:
             json.dump(meta, fh)
 
@@ -145,43 +151,48 @@ class QuantileBoostModel:
             meta = json.load(fh)
         leaves = [{int(float(k)): v for k, v in lf.items()} for lf in meta["leaves"]]
         trees = [DecisionTreeRegressionModel.load(os.path.join(path, f"tree_{i:04d}")) for i in range(len(leaves))]
-        return cls(meta["alpha"], meta["base"], meta["rate"], trees, leaves, meta["features_col"])
+        return cls(meta["alpha"], meta["base"], meta["rate"], trees, leaves, meta["features_col"], meta.get("init_col"))
 
 
 def fit_quantile_boost(train: DataFrame, alpha: float, label: str = "label", features_col: str = "features",
-                       rounds: int = 25, rate: float = 0.3, depth: int = 5, min_rows: int = 50,
-                       checkpoint_every: int = 5, seed: int = 42) -> QuantileBoostModel:
+                       rounds: int = 12, rate: float = 0.5, depth: int = 5, min_rows: int = 50,
+                       init_col: str | None = None, checkpoint_every: int = 4, seed: int = 42) -> QuantileBoostModel:
     """Gradient boosting under the pinball loss at quantile `alpha`.
 
-    Start from the exact alpha-quantile of the label. Each round fits a
+    The start is the exact alpha-quantile of the label, or with `init_col`
+    that column plus the alpha-quantile of label minus it. Each round fits a
     regression tree to the loss's negative gradient (alpha − 1{y < F}) and
-    then sets every leaf to the alpha-quantile of the residuals that fall in
-    it (Friedman's leaf re-estimation), read through the tree's leaf index.
-    Lineage is cut with `checkpoint()` every few rounds.
+    then sets every leaf to the alpha-quantile of the residuals in it
+    (Friedman's leaf re-estimation), read through the tree's leaf index.
+    Each round's state is persisted and lineage is cut with `checkpoint()`
+    every few rounds.
     """
-    data = train.select(features_col, F.col(label).cast("double").alias("_y"))
-    base = data.agg(F.percentile("_y", F.lit(alpha)).alias("q")).collect()[0]["q"]
-    cur = data.withColumn("_F", F.lit(float(base)))
+    init = F.col(init_col) if init_col else F.lit(0.0)
+    data = train.select(features_col, F.col(label).cast("double").alias("_y"), init.cast("double").alias("_init"))
+    base = data.agg(F.percentile(F.col("_y") - F.col("_init"), F.lit(alpha)).alias("q")).collect()[0]["q"]
+    cur = data.withColumn("_F", F.col("_init") + F.lit(float(base))).select(features_col, "_y", "_F").persist()
     trees: list[DecisionTreeRegressionModel] = []
     leaves: list[dict[int, float]] = []
     for i in range(rounds):
         resid = F.col("_y") - F.col("_F")
-        cur = cur.withColumn("_g", F.when(resid < 0, F.lit(alpha - 1.0)).otherwise(F.lit(alpha)))
+        step = cur.withColumn("_g", F.when(resid < 0, F.lit(alpha - 1.0)).otherwise(F.lit(alpha)))
         dt = DecisionTreeRegressor(featuresCol=features_col, labelCol="_g", predictionCol="_gp", maxDepth=depth,
                                    minInstancesPerNode=min_rows, seed=seed + i, leafCol="_leaf", maxBins=64)
-        tree = dt.fit(cur)
-        scored = tree.transform(cur)
+        tree = dt.fit(step)
+        scored = tree.transform(step)
         leaf_q = (scored.groupBy("_leaf").agg(F.percentile(F.col("_y") - F.col("_F"), F.lit(alpha)).alias("q"))
                   .collect())
         leaf = {int(r["_leaf"]): float(r["q"]) for r in leaf_q}
         m = F.create_map(*[F.lit(v) for kv in leaf.items() for v in (float(kv[0]), kv[1])])
-        cur = scored.withColumn("_F", F.col("_F") + rate * F.coalesce(m[F.col("_leaf")], F.lit(0.0))) \
+        nxt = scored.withColumn("_F", F.col("_F") + rate * F.coalesce(m[F.col("_leaf")], F.lit(0.0))) \
             .select(features_col, "_y", "_F")
-        if checkpoint_every and (i + 1) % checkpoint_every == 0:
-            cur = cur.checkpoint(eager=True)
+        nxt = nxt.checkpoint(eager=True) if checkpoint_every and (i + 1) % checkpoint_every == 0 else nxt.persist()
+        cur.unpersist()
+        cur = nxt
         trees.append(tree.copy().setLeafCol(""))
         leaves.append(leaf)
-    return QuantileBoostModel(alpha, float(base), rate, trees, leaves, features_col)
+    cur.unpersist()
+    return QuantileBoostModel(alpha, float(base), rate, trees, leaves, features_col, init_col)
 
 
 class ModelBundle:

@@ -2,7 +2,8 @@
 
 Each `.sql` file in `sql/` computes one report from the landed tables,
 registered as views under their table names. Files may start their WITH
-clause with `{panel_ctes}`, the shared CTEs that rebuild the daily panel.
+clause with `{panel_ctes}`, the shared CTEs that rebuild the daily panel,
+and `{seasonal_ctes}`, the weekday-mean forecast built on it.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from __future__ import annotations
 import os
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
+# Files holding shared CTEs rather than whole queries, filled in where `{name}` appears.
+FRAGMENTS = ("panel_ctes", "seasonal_ctes")
 
 
 def _read(name: str) -> str:
@@ -24,10 +27,12 @@ def _strip_comments(sql: str) -> str:
 def reference_sql(name: str) -> str:
     """Full SQL text of the reference query `name`, with shared CTEs filled in."""
     sql = _read(name)
-    if "{panel_ctes}" in sql:
-        sql = sql.replace("{panel_ctes}", _strip_comments(_read("panel_ctes")).strip())
+    for fragment in FRAGMENTS:
+        key = "{" + fragment + "}"
+        if key in sql:
+            sql = sql.replace(key, _strip_comments(_read(fragment)).strip())
     return sql
 
 
 def available() -> list[str]:
-    return sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql") and f != "panel_ctes.sql")
+    return sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql") and f[:-4] not in FRAGMENTS)

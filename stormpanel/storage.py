@@ -39,3 +39,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def cut_lineage(df):
+    """Materialise `df` with a reliable checkpoint in the shared folder and return the checkpointed frame.
+
+    Used at branch points of long plans: later steps read the written data
+    instead of re-deriving it, and a lost executor recomputes nothing before
+    the checkpoint.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
