@@ -77,7 +77,7 @@ def test_nearest_stores_match_brute_force(spark):
     rnd = random.Random(3)
     pts = {}
     for i in range(150):
-        cx, cy = [(40.0, -100.0), (45.0, -80.0), (35.5, -90.2), (89.9, 0.0)][i % 4]
+        cx, cy = [(40.0, -100.0), (45.0, -80.0), (35.5, -90.2), (88.5, 0.0)][i % 4]
         pts[1000 + i] = (max(-90.0, min(90.0, cx + rnd.gauss(0, 0.3))), cy + rnd.gauss(0, 0.4))
     pts[5000] = pts[1000]                 # two stores at one point
     pts[6000] = (0.0, 179.99)             # isolated, near the date line

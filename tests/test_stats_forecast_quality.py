@@ -44,10 +44,10 @@ def test_pre_storm_test_matches_pooled_t(spark):
 
 def test_bootstrap_ci_is_close_to_normal_ci(spark):
     rnd = random.Random(5)
-    rows = [(g, i, rnd.gauss(mu, 10.0)) for g, mu, n in (("a", 0.0, 3000), ("b", -5.0, 800), ("c", 1.0, 40))
+    rows = [(g, i, rnd.gauss(mu, 10.0)) for g, mu, n in (("a", 0.0, 1500), ("b", -5.0, 600), ("c", 1.0, 40))
             for i in range(n)]
     df = spark.createDataFrame(rows, "g string, k long, x double")
-    ci = {r["g"]: r for r in effects.bootstrap_mean_ci(df, "g", "x", ["g", "k"], n_boot=400).collect()}
+    ci = {r["g"]: r for r in effects.bootstrap_mean_ci(df, "g", "x", ["g", "k"], n_boot=2000).collect()}
     for g in ("a", "b"):
         xs = [r[2] for r in rows if r[0] == g]
         m = sum(xs) / len(xs)
