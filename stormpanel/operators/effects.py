@@ -171,13 +171,17 @@ def impact_by_group(clean: DataFrame, group: str, condition: Column, min_days: i
                       rank.alias("rank"))
 
 
-def one_row_join(df: DataFrame, one_row: DataFrame, how: str = "inner") -> DataFrame:
-    """Attach the columns of an at-most-one-row table to every row via a broadcast equi-join on a constant.
+def one_row_join(df: DataFrame, one_row: DataFrame, how: str = "left") -> DataFrame:
+    """Attach the columns of an at-most-one-row aggregate to every row.
 
-    With `how="left"` rows are kept (with NULLs) when the small side is empty.
+    The aggregate runs once as a scalar subquery and its values are inlined
+    as constants, so no join is planned; an empty aggregate gives NULLs and
+    more than one row fails the query. `how` is kept for readability: the
+    result always keeps every row of `df`.
     """
-    small = F.broadcast(one_row.withColumn("_one", F.lit(1)))
-    return df.withColumn("_one", F.lit(1)).join(small, "_one", how).drop("_one")
+    cols = one_row.columns
+    packed = one_row.select(F.struct(*[F.col(f"`{c}`") for c in cols]).alias("_one")).scalar()
+    return df.withColumn("_one", packed).withColumns({c: F.col("_one").getField(c) for c in cols}).drop("_one")
 
 
 def segment_impact(clean: DataFrame, dependency: DataFrame, q: float = 0.75, value: str = "pct_norm") -> DataFrame:
