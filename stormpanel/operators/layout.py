@@ -26,9 +26,12 @@ def by_store(df: DataFrame, key: str = STORE) -> DataFrame:
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Broadcast `df` only after checking it has at most `max_rows` rows.
 
-    The check reads at most `max_rows + 1` rows. Beyond the bound the frame is
-    returned as is and Spark plans a shuffle join, which adaptive execution
-    may still turn into a broadcast from measured sizes.
+    The frame is checkpointed first, so the row count and the later join read
+    the same materialised rows instead of computing the frame twice. Beyond
+    the bound it is returned unbroadcast and Spark plans a shuffle join,
+    which adaptive execution may split where one key is hot.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    from stormpanel.storage import cut_lineage
+    done = cut_lineage(df)
+    n = done.limit(max_rows + 1).count()
+    return F.broadcast(done) if n <= max_rows else done

@@ -18,7 +18,7 @@ def chat_store_routing(spark: SparkSession, data_dir: str, default_store: int =
 
 def store_briefing_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """One briefing per store with facts, using its latest landed forecast for the daily lines."""
-    s = Study(spark, data_dir)
+    s = Study(spark, data_dir).materialize("flagged")
     rows, _ = parse_forecast_payloads(s.raw("forecast_payloads"))
     days = text.latest_fetch_days(rows).withColumn("label", serving_class_columns()["label"])
     return text.store_briefings(s.profiles, s.store_history, days)

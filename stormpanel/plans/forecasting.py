@@ -15,7 +15,7 @@ from stormpanel.functions.calendar import dow
 from stormpanel.operators import evaluate, features, forecast
 from stormpanel.operators.effects import one_row_join
 from stormpanel.plans.study import Study
-from stormpanel.storage import run_dir
+from stormpanel.storage import cut_lineage, run_dir
 from stormpanel.sources.tables import write_table
 
 KEY = ["store_id", "invoice_date"]
@@ -38,7 +38,7 @@ def _log_additive(s: Study, train_before: str = "2022-01-01", score_year: int =
     both = train.withColumn("_side", F.lit("train")).unionByName(score.withColumn("_side", F.lit("score")))
     m1 = forecast.seasonal_baseline(train, both, "oc_count", "m1")
     m1 = m1.withColumn("base", forecast.momentum_base())
-    effects = forecast.fit_bucket_effects(m1.filter(F.col("_side") == "train"))
+    effects = cut_lineage(forecast.fit_bucket_effects(m1.filter(F.col("_side") == "train")))
     scored = forecast.apply_bucket_effects(m1.filter(F.col("_side") == "score"), effects)
     return scored.select(*KEY, F.col("oc_count").alias("actual"), "base", "pred"), effects
 

@@ -177,11 +177,11 @@ def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_effect_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: network effect of 14 weather conditions with 95% CIs, written as a file and read back."""
     s = Study(spark, data_dir)
-    table = s.effect_table.coalesce(1)
     path = os.path.join(run_dir(spark, "weather_effect_study"), "weather_effects")
-    write_table(table, path, "parquet")
+    write_table(s.effect_table.coalesce(1), path, "parquet")
+    table = spark.read.parquet(path)
     write_table(table, path + "_csv", "csv")
-    return spark.read.parquet(path)
+    return table
 
 
 def abnormal_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from stormpanel.functions.calendar import add_holiday_flags, calendar_risk, us_f
 from stormpanel.functions.weather import bucket_columns, side_condition_columns
 from stormpanel.operators import effects, features, forecast, panel, profiles
 from stormpanel.sources.tables import read_raw
+from stormpanel.storage import cut_lineage
 
 
 class Study:
@@ -29,6 +30,16 @@ class Study:
         self.holiday_years = holiday_years
         self._raw: dict[str, DataFrame] = {}
 
+    def materialize(self, *names: str) -> "Study":
+        """Checkpoint shared tables (say `flagged`) before several reports branch from them.
+
+        Later properties built on a materialised table read it instead of
+        recomputing its lineage.
+        """
+        for name in names:
+            self.__dict__[name] = cut_lineage(getattr(self, name))
+        return self
+
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
             self._raw[name] = read_raw(self.spark, self.data_dir, name)
