@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import random
 import tempfile
@@ -116,6 +117,11 @@ def test_upsert_restart_after_a_stop(spark):
     resumed = quality.upsert_facts(spark, landed, path, batch_days=60)
     whole = quality.upsert_facts(spark, landed, os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t"))
     assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, whole.collect()))
+    # A stop after writing but before recording the state re-applies batches that are already in the table.
+    with open(os.path.join(path, "_state.json"), "w", encoding="utf-8") as fh:
+        json.dump({"last_load_date": None}, fh)
+    replayed = quality.upsert_facts(spark, landed, path, batch_days=60)
+    assert sorted(map(tuple, replayed.collect())) == sorted(map(tuple, whole.collect()))
 
 
 def test_time_split_fails_on_empty_side(spark):
