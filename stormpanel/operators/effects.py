@@ -274,39 +274,72 @@ def channel_impact(flagged: DataFrame) -> DataFrame:
                        pct("_r").alias("heavy_rain_pct"), pct("_s").alias("snow_pct"))
 
 
-# Poisson(1) cumulative probabilities P(K <= k) for k = 0..8; a hashed uniform
-# below the k-th value draws weight k.
+# Poisson(1) cumulative probabilities P(K <= k) for k = 0..8; a uniform draw
+# below the k-th value draws weight k (and 9 beyond the last).
 _POISSON1_CDF = [0.36787944117144233, 0.7357588823428847, 0.9196986029286058, 0.9810118431238462,
                  0.9963401531726563, 0.9994058151824183, 0.9999167588507119, 0.9999897508033253,
                  0.9999988747974149]
 
 
-def poisson1_weight(u: Column) -> Column:
-    w = F.lit(len(_POISSON1_CDF))
-    for k in reversed(range(len(_POISSON1_CDF))):
-        w = F.when(u < _POISSON1_CDF[k], F.lit(k)).otherwise(w)
-    return w
+def _replicate_sums_fn(group: str, value: str, n_boot: int, chunk: int = 1024):
+    """Build a self-contained mapInPandas function turning rows into per-replicate partial sums.
+
+    Each row carries a 64-bit hash of its key and the seed; replicate b mixes
+    it with b through the SplitMix64 finaliser into a uniform draw and a
+    Poisson(1) weight, so weights depend only on (row key, replicate, seed).
+    A partition emits, per group, n_boot rows of (sum of weights, sum of
+    weight × value); Spark adds them up across partitions.
+    """
+    cdf = list(_POISSON1_CDF)
+
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+
+        cdf_a = np.asarray(cdf)
+        reps = (np.arange(1, n_boot + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))[None, :]
+        acc: dict = {}
+        for pdf in batches:
+            for g, sub in pdf.groupby(group, sort=False, dropna=False):
+                h = sub["_h"].to_numpy(dtype=np.int64).view(np.uint64)
+                x = sub[value].to_numpy(dtype=np.float64)
+                sw, swx = acc.setdefault(g, (np.zeros(n_boot), np.zeros(n_boot)))
+                for i in range(0, len(h), chunk):
+                    with np.errstate(over="ignore"):
+                        z = h[i:i + chunk, None] + reps
+                        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+                        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+                        z = z ^ (z >> np.uint64(31))
+                    u = (z >> np.uint64(11)).astype(np.float64) * (1.0 / 9007199254740992.0)
+                    w = np.searchsorted(cdf_a, u, side="right").astype(np.float64)
+                    sw += w.sum(axis=0)
+                    swx += (w * x[i:i + chunk, None]).sum(axis=0)
+        for g, (sw, swx) in acc.items():
+            yield pd.DataFrame({group: [g] * n_boot, "_b": np.arange(1, n_boot + 1, dtype=np.int64),
+                                "_sw": sw, "_swx": swx})
+
+    return run
 
 
 def bootstrap_mean_ci(df: DataFrame, group: str, value: str, row_key: Sequence[str], n_boot: int = 2000,
                       alpha: float = 0.05, seed: int = 42, min_finite: int = 50) -> DataFrame:
     """Percentile bootstrap CI of the mean per group, as a Poisson bootstrap.
 
-    Each (row, replicate) gets a Poisson(1) weight from a hash of the row key,
-    the replicate id and the seed, so the result does not depend on
-    partitioning or row order. Replicate means come from two sums that Spark
-    combines map-side; only groups × replicates rows are shuffled. Groups
-    with fewer than `min_finite` values get NULL bounds.
+    Each (row, replicate) weight is a Poisson(1) draw from a hash of the row
+    key, the replicate id and the seed, so the draws do not depend on
+    partitioning or row order. Rows stay in their partitions: each task turns
+    its rows into per-group, per-replicate partial sums with vectorised NumPy
+    and only groups × replicates rows are shuffled. Groups with fewer than
+    `min_finite` values get NULL bounds.
     """
     x = F.col(value)
-    rows = df.filter(x.isNotNull() & ~F.isnan(x)).select(group, value, *row_key)
-    rep = rows.withColumn("_b", F.explode(F.sequence(F.lit(1), F.lit(n_boot))))
-    h = F.xxhash64(*[F.col(k) for k in row_key], F.col("_b"), F.lit(seed))
-    u = (F.pmod(h, F.lit(1 << 53)).cast("double")) / float(1 << 53)
-    rep = rep.withColumn("_w", poisson1_weight(u))
-    means = (rep.groupBy(group, "_b")
-             .agg(F.sum(F.col("_w") * x).alias("_swx"), F.sum("_w").alias("_sw"))
-             .withColumn("_mean", F.try_divide(F.col("_swx"), F.col("_sw").cast("double"))))
+    rows = df.filter(x.isNotNull() & ~F.isnan(x)).select(
+        F.col(group), x.cast("double").alias(value), F.xxhash64(*[F.col(k) for k in row_key], F.lit(seed)).alias("_h"))
+    gtype = rows.schema[group].dataType.simpleString()
+    partial = rows.mapInPandas(_replicate_sums_fn(group, value, n_boot),
+                               f"{group} {gtype}, _b long, _sw double, _swx double")
+    means = (partial.groupBy(group, "_b").agg(F.sum("_sw").alias("_sw"), F.sum("_swx").alias("_swx"))
+             .withColumn("_mean", F.try_divide(F.col("_swx"), F.col("_sw"))))
     ci = means.groupBy(group).agg(
         F.percentile("_mean", F.lit(alpha / 2)).alias("ci_low"),
         F.percentile("_mean", F.lit(1 - alpha / 2)).alias("ci_high"))

@@ -57,6 +57,10 @@ def test_bootstrap_ci_is_close_to_normal_ci(spark):
         assert abs(ci[g]["ci_low"] - (m - half)) < 0.15 * half
         assert abs(ci[g]["ci_high"] - (m + half)) < 0.15 * half
     assert ci["c"]["ci_low"] is None  # fewer than 50 values
+    shuffled = effects.bootstrap_mean_ci(df.repartition(7).orderBy(F.rand(3)), "g", "x", ["g", "k"], n_boot=2000)
+    for r in shuffled.collect():
+        if r["ci_low"] is not None:
+            assert abs(r["ci_low"] - ci[r["g"]]["ci_low"]) < 1e-9 and abs(r["ci_high"] - ci[r["g"]]["ci_high"]) < 1e-9
 
 
 def test_reconcile_laws(spark):
