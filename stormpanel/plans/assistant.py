@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stormpanel.functions.weather import serving_class_columns
 from stormpanel.operators import text

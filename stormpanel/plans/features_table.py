@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormpanel.functions.calendar import calendar_columns, calendar_risk, dow
+from stormpanel.functions.calendar import add_holiday_flags, calendar_columns, calendar_risk, dow
 from stormpanel.functions.weather import bucket_columns
 from stormpanel.operators import features, ml, profiles
 from stormpanel.operators.effects import one_row_join
@@ -84,7 +84,6 @@ def store_static(s: Study, train_before: str) -> DataFrame:
 def add_store_day_features(rows: DataFrame, store_dow: DataFrame, static: DataFrame, holidays: DataFrame,
                            d: str = "invoice_date") -> DataFrame:
     """Calendar, holiday, store attribute, profile and interaction features for any store-day rows."""
-    from stormpanel.functions.calendar import add_holiday_flags
     out = rows.withColumns({k: v for k, v in calendar_columns(d).items() if k not in rows.columns})
     out = add_holiday_flags(out, holidays, d).withColumn("calendar_risk", calendar_risk(d=d))
     keep = ["store_id", "market_id_code", "region_id_code", "area_id_code", "time_zone_code_code", "_bays_med",

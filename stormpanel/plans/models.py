@@ -10,14 +10,19 @@ from __future__ import annotations
 import json
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stormpanel.functions.calendar import dow
 from stormpanel.functions.weather import production_flags, serving_class_columns, severity_score
-from stormpanel.operators import evaluate, forecast, ml, quality
+from stormpanel.operators import evaluate, forecast, ml, profiles, quality
 from stormpanel.operators.effects import one_row_join
 from stormpanel.operators.layout import broadcast_if_small
 from stormpanel.plans import features_table as ft
+from stormpanel.plans.serving import distinct_requests
 from stormpanel.plans.study import Study
 from stormpanel.sources.tables import write_table
 from stormpanel.storage import cut_lineage, run_dir
@@ -97,8 +102,6 @@ BUCKETED_CATEGORIES = ["rain_bucket", "snow_bucket", "heat_bucket", "cold_bucket
 
 
 def _one_hot(train: DataFrame, cols: list[str]):
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc")
            for c in cols]
     enc = OneHotEncoder(inputCols=[f"{c}_idx" for c in cols], outputCols=[f"{c}_oh" for c in cols], dropLast=True,
@@ -109,7 +112,6 @@ def _one_hot(train: DataFrame, cols: list[str]):
 
 def encode_bucketed(train: DataFrame, rows: DataFrame, med: dict, onehot) -> DataFrame:
     """Median-filled numbers plus one-hot categories (unseen values encode as all zeros) in one vector."""
-    from pyspark.ml.feature import VectorAssembler
     filled = rows.fillna("missing", subset=BUCKETED_CATEGORIES)
     num = ml.vectorize(filled, BUCKETED_NUMERIC, med, out="_num")
     oh = onehot.transform(num)
@@ -126,7 +128,6 @@ def feature_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     med = ml.fit_medians(train, BUCKETED_NUMERIC)
     onehot = _one_hot(train, BUCKETED_CATEGORIES)
     enc = encode_bucketed(train, score, med, onehot)
-    from pyspark.ml.functions import vector_to_array
     return enc.select(*KEY, vector_to_array("features").alias("features"))
 
 
@@ -140,7 +141,6 @@ def _boosted_invoices(s: Study, target: str = "invoice_count", drop_weather: boo
     cats = [c for c in BUCKETED_CATEGORIES if not (drop_weather and c in ("rain_bucket", "snow_bucket", "heat_bucket",
                                                                            "cold_bucket", "severity_label"))]
     med = ml.fit_medians(train, numeric)
-    from pyspark.ml.feature import VectorAssembler
     onehot = _one_hot(train, cats) if cats else None
 
     def enc(df: DataFrame) -> DataFrame:
@@ -340,7 +340,6 @@ def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 3,
         F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("v")) for f in feats])).alias("p")) \
         .select("_rid", "p.*").withColumn("_rep", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
     long = long.withColumn("_b", F.pmod(F.col("_rid"), F.lit(buckets)))
-    from pyspark.sql import Window
     grp = Window.partitionBy("feature", "_rep", "_b")
     a = long.withColumn("_pos", F.row_number().over(grp.orderBy("_rid")))
     b = long.withColumn("_pos", F.row_number().over(grp.orderBy(F.xxhash64("_rid", "feature", "_rep",
@@ -439,7 +438,6 @@ def seven_day_model_forecast(spark: SparkSession, data_dir: str, train_end: str
     """Score every 7-day request's supplied days independently through the lag-free forward model."""
     s = Study(spark, data_dir)
     point, lo, hi, med, _ = _forward_bundle(s, train_end)
-    from stormpanel.plans.serving import distinct_requests
     req = distinct_requests(s.raw("forecast_requests")).filter(
         (F.col("endpoint") == "predict_7days") & F.col("start_date").isNotNull())
     req = req.join(broadcast_if_small(s.stores.select("store_id").distinct()), "store_id", "left_semi")
@@ -504,7 +502,6 @@ def forecast_request_resolution(spark: SparkSession, data_dir: str, train_end: s
         "store_id", "invoice_date", F.col("predicted_oc").alias("_sp"), F.col("lower_90").alias("_sl"),
         F.col("upper_90").alias("_su"))
     stored = _materialize(spark, stored, "forecast_request_resolution", "stored")
-    from stormpanel.plans.serving import distinct_requests
     req = distinct_requests(s.raw("forecast_requests")).filter(
         F.col("endpoint").isin("predict_7days", "weather_impact") & F.col("start_date").isNotNull())
     days = req.select("request_id", "store_id", "start_date", F.posexplode_outer("weather").alias("pos", "w"))
@@ -553,8 +550,6 @@ def feature_table_build(spark: SparkSession, data_dir: str, train_end: str = "20
 
 def serving_table_build(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:
     """The serving table: the latest year's panel with plain store × weekday medians and re-based profiles."""
-    from stormpanel.functions.calendar import dow
-    from stormpanel.operators import profiles
     s = Study(spark, data_dir)
     panel = s.panel.filter(F.year("invoice_date") == year)
     med = panel.filter(F.col("oc_count").isNotNull()).groupBy("store_id", dow("invoice_date").alias("dow")) \

@@ -9,16 +9,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stormpanel.functions.calendar import calendar_columns, calendar_risk, add_holiday_flags
+from stormpanel.functions.calendar import add_holiday_flags, calendar_columns, calendar_risk, dow
 from stormpanel.functions.stats import cut_right_closed
-from stormpanel.functions.weather import bucket_columns, production_flags, side_condition_columns
 from stormpanel.operators import effects, features, panel, profiles
 from stormpanel.plans.study import Study
-from stormpanel.storage import run_dir
+from stormpanel.sources.landed import ingest_weather_files
 from stormpanel.sources.tables import write_table
+from stormpanel.storage import run_dir
 
 KEY = ["store_id", "invoice_date"]
 
@@ -42,7 +42,6 @@ def panel_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    from stormpanel.sources.landed import ingest_weather_files
     s = Study(spark, data_dir)
     return ingest_weather_files(s.raw("store_weather"))
 
@@ -227,10 +226,8 @@ def bootstrap_impact(spark: SparkSession, data_dir: str, n_boot: int = 2000, min
     n_normal = rows.filter(F.col("severity_label") == "sev_normal").limit(min_normal).count()
     if n_normal < min_normal:
         raise ValueError(f"bootstrap needs {min_normal} normal-weather rows, found {n_normal}")
-    from stormpanel.functions.calendar import dow
     y = F.col("oc_count").cast("double")
     normal = F.col("severity_label") == "sev_normal"
-    from pyspark.sql import Window
     cell = Window.partitionBy("store_id", dow("invoice_date"), F.month("invoice_date"))
     sdow = Window.partitionBy("store_id", dow("invoice_date"))
     rows = rows.withColumns({"_c1": F.avg(F.when(normal, y)).over(cell), "_c2": F.avg(F.when(normal, y)).over(sdow)})
@@ -262,7 +259,6 @@ def impact_headline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Study(spark, data_dir)
-    from stormpanel.functions.calendar import dow
     rows = s.facts.withColumn("dow", dow("invoice_date")).join(s.baselines, ["store_id", "dow"], "left")
     g = profiles.store_growth(s.facts).select("store_id", profiles.clipped_growth(F.col("growth_raw")).alias("_g"))
     rows = rows.join(g, "store_id", "left").withColumn("growth", F.coalesce("growth", "_g"))

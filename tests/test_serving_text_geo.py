@@ -7,7 +7,6 @@ import json
 import math
 import random
 
-from pyspark.sql import functions as F
 
 from stormpanel.functions.geo import EARTH_RADIUS_KM
 from stormpanel.operators import forecast, geo, text
