@@ -1,35 +1,10 @@
 -- Coverage, width and MAE of the residual intervals for 2022 overall and on six overlapping weather scopes.
 WITH {panel_ctes},
-train AS (SELECT * FROM facts WHERE invoice_date < DATE '2021-01-01' AND oc_count IS NOT NULL),
-m_dow AS (SELECT store_id, isodow(invoice_date) AS wd, avg(oc_count) AS m FROM train GROUP BY 1, 2),
-m_store AS (SELECT store_id, avg(oc_count) AS m FROM train GROUP BY 1),
-labels AS (
-  SELECT store_id, invoice_date,
-    CASE WHEN coalesce(snow, 0) >= 5 THEN 'sev_snow_heavy' WHEN coalesce(prcp, 0) >= 15 THEN 'sev_rain_heavy'
-         WHEN tmax >= 35 THEN 'sev_heat_extreme' WHEN tmin <= -10 THEN 'sev_cold_extreme'
-         WHEN tmin <= 0 THEN 'sev_freezing' ELSE 'sev_normal' END AS severity_label
-  FROM joined
-),
-pred AS (
-  SELECT f.store_id, f.invoice_date, l.severity_label, f.oc_count AS actual,
-         coalesce(d.m, s.m, (SELECT avg(oc_count) FROM train)) AS pred
-  FROM facts f LEFT JOIN m_dow d ON f.store_id = d.store_id AND isodow(f.invoice_date) = d.wd
-  LEFT JOIN m_store s ON f.store_id = s.store_id
-  LEFT JOIN labels l ON f.store_id = l.store_id AND f.invoice_date = l.invoice_date
-  WHERE year(f.invoice_date) IN (2021, 2022)
-),
-cal AS (SELECT severity_label, actual - pred AS r FROM pred WHERE year(invoice_date) = 2021 AND actual IS NOT NULL),
-per AS (SELECT severity_label, quantile_cont(r, 0.025) AS lo, quantile_cont(r, 0.975) AS hi FROM cal GROUP BY 1 HAVING count(*) >= 200),
-g AS (SELECT quantile_cont(r, 0.025) AS lo, quantile_cont(r, 0.975) AS hi FROM cal),
-b AS (
-  SELECT p.store_id, p.invoice_date, p.actual, p.pred, greatest(0.0, p.pred + coalesce(per.lo, g.lo)) AS lower,
-         p.pred + coalesce(per.hi, g.hi) AS hi_raw
-  FROM pred p LEFT JOIN per ON p.severity_label = per.severity_label CROSS JOIN g
-  WHERE year(p.invoice_date) = 2022 AND p.actual IS NOT NULL
-),
+{intervals_ctes},
 k AS (
-  SELECT b.*, greatest(lower, hi_raw) AS upper, p.severity, p.has_heavy_rain, p.has_snow, p.is_freezing, p.has_high_wind
-  FROM b JOIN panel p ON b.store_id = p.store_id AND b.invoice_date = p.invoice_date
+  SELECT i.*, p.severity, p.has_heavy_rain, p.has_snow, p.is_freezing, p.has_high_wind
+  FROM intervals i JOIN panel p ON i.store_id = p.store_id AND i.invoice_date = p.invoice_date
+  WHERE i.actual IS NOT NULL
 ),
 s AS (
   SELECT 'all' AS scope, * FROM k UNION ALL SELECT 'clear', * FROM k WHERE severity = 0
