@@ -20,7 +20,7 @@ from stormpanel.storage import cut_lineage
 
 KEY = ["store_id", "invoice_date"]
 
-CALENDAR = ["dow", "month", "day_of_year", "week_of_year", "quarter", "is_weekend", "is_monday", "is_friday",
+CALENDAR = ["dow", "month", "year", "day_of_year", "week_of_year", "quarter", "is_weekend", "is_monday", "is_friday",
             "is_saturday", "thanksgiving_window", "christmas_window", "newyear_window", "july4_window",
             "laborday_window", "memday_window", "is_holiday", "is_day_before_holiday", "is_day_after_holiday",
             "calendar_risk"]
@@ -34,7 +34,7 @@ WEATHER_MEMORY = ["heavy_rain_lag1", "heavy_rain_lag2", "heavy_rain_lag3", "heav
 DEMAND_LAGS = ["oc_lag1", "oc_lag7", "oc_lag14", "oc_lag28", "inv_lag1", "inv_lag7", "fleet_lag1", "fleet_lag7",
                "oc_roll7", "oc_roll14", "oc_roll28", "oc_std7", "oc_ratio_lag1", "fleet_ratio_lag1",
                "oc_per_bay_lag1", "time_index"]
-STORE = ["baseline", "growth", "volatility", "growth_raw", "store_mean", "vs_area", "vs_market", "fleet_dependency",
+STORE = ["baseline", "dow_mean", "growth", "volatility", "growth_raw", "store_mean", "vs_area", "vs_market", "fleet_dependency",
          "rain_sensitivity", "snow_sensitivity", "bays", "log_bays", "is_peak_day", "capacity_pressure",
          "sunday_closed", "tz_code", "closed_today", "market_id_code", "region_id_code", "area_id_code",
          "time_zone_code_code"]
@@ -42,7 +42,9 @@ INTERACTIONS = [o for o, _, _ in features.PRODUCTION_INTERACTIONS]
 
 # Next-day model inputs (lags allowed) and lag-free forward inputs (any day ahead).
 NEXT_DAY_FEATURES = CALENDAR + WEATHER + WEATHER_MEMORY + DEMAND_LAGS + STORE + INTERACTIONS
-FORWARD_FEATURES = CALENDAR + WEATHER + STORE + ["typical_oc"] + INTERACTIONS
+# Day-of-year and ISO week let trees memorise single years; the forward model keeps coarser seasonality.
+FORWARD_FEATURES = ([c for c in CALENDAR if c not in ("day_of_year", "week_of_year")] + WEATHER + STORE
+                    + ["typical_oc"] + INTERACTIONS)
 
 # Inputs derived from the weather measures, for ablation studies.
 WEATHER_DERIVED = set(WEATHER + WEATHER_MEMORY) | {o for o, a, b in features.PRODUCTION_INTERACTIONS
@@ -61,9 +63,11 @@ def store_features(s: Study, train_end: str) -> DataFrame:
     vol = profiles.volatility_growth(facts)
     peers = profiles.peer_demand(panel).select("store_id", "store_mean", "vs_area", "vs_market", "fleet_dependency")
     sens = profiles.weather_sensitivity(panel)
+    dow_mean = (facts.filter(F.col("oc_count").isNotNull()).groupBy("store_id", dow("invoice_date").alias("dow"))
+                .agg(F.avg("oc_count").alias("dow_mean")))
     grid = s.stores.select("store_id").distinct().withColumn("dow", F.explode(F.sequence(F.lit(0), F.lit(6))))
     out = (grid.join(base, ["store_id", "dow"], "left").join(vol, ["store_id", "dow"], "left")
-           .join(peers, "store_id", "left").join(sens, "store_id", "left"))
+           .join(dow_mean, ["store_id", "dow"], "left").join(peers, "store_id", "left").join(sens, "store_id", "left"))
     growth = profiles.store_growth(facts).select("store_id", profiles.clipped_growth(F.col("growth_raw"))
                                                  .alias("_g"), F.col("growth_raw").alias("_gr"))
     out = out.join(growth, "store_id", "left").withColumns({

@@ -414,15 +414,47 @@ def hierarchical_training_run(spark: SparkSession, data_dir: str, rounds: int =
 
 # -- forward (lag-free) model ------------------------------------------------------------------------
 
-def _forward_bundle(s: Study, train_end: str, rounds: int = 80):
+class ForwardModel:
+    """The lag-free forward model: a store × weekday training mean plus boosted deviations, with 90% bounds.
+
+    Trees learn how the calendar, weather and store profile move demand away
+    from the store's weekday mean, so a store-day is never predicted worse
+    than its baseline for lack of lags.
+    """
+
+    def __init__(self, point, lower, upper, medians: dict, global_mean: float):
+        self.point, self.lower, self.upper = point, lower, upper
+        self.medians, self.global_mean = medians, global_mean
+
+    def offset(self) -> F.Column:
+        return F.coalesce(F.col("dow_mean"), F.col("baseline"), F.lit(float(self.global_mean)))
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """predicted_oc, lower_90, upper_90 (floored at 0, ordered, containing the point) for feature rows."""
+        v = ml.vectorize(rows.withColumn("_offset", self.offset()), ft.FORWARD_FEATURES, self.medians)
+        v = self.upper.transform(self.lower.transform(self.point.transform(v), "_q_lo"), "_q_hi")
+        p = F.greatest(F.col("_offset") + F.col("pred"), F.lit(0.0))
+        lo = F.col("_offset") + F.least("_q_lo", "_q_hi")
+        hi = F.col("_offset") + F.greatest("_q_lo", "_q_hi")
+        return v.withColumns({"predicted_oc": p, "lower_90": F.greatest(F.lit(0.0), F.least(lo, p)),
+                              "upper_90": F.greatest(F.lit(0.0), F.greatest(hi, p))}) \
+            .drop("features", "_q_lo", "_q_hi", "_offset")
+
+
+def _forward_bundle(s: Study, train_end: str, rounds: int = 60) -> tuple[ForwardModel, DataFrame]:
     table = ft.feature_table(s, train_end)
     train = _ready(table, ["oc_count", "tavg"]).filter(F.col("invoice_date") <= F.lit(train_end).cast("date"))
-    train = _materialize(s.spark, _label(train, "oc_count").select("label", "invoice_date", *ft.FORWARD_FEATURES),
-                         "forward_model", "train")
-    point, med = _fit_point(train, ft.FORWARD_FEATURES, rate=0.1, rounds=rounds,
-                            stop_from=_months_before(train_end, 3))
+    train = _materialize(s.spark, train.select("oc_count", "invoice_date", *ft.FORWARD_FEATURES), "forward_model",
+                         "train")
+    global_mean = train.agg(F.avg("oc_count")).collect()[0][0] or 0.0
+    shell = ForwardModel(None, None, None, {}, global_mean)
+    train = train.withColumn("label", F.col("oc_count") - shell.offset())
+    med = ml.fit_medians(train, ft.FORWARD_FEATURES)
+    data = ml.vectorize(train, ft.FORWARD_FEATURES, med).withColumn(
+        "_is_val", F.col("invoice_date") >= F.lit(_months_before(train_end, 3)).cast("date"))
+    point = ml.boosted("squared", 0.1, rounds, depth=4, min_rows=50, validation_col="_is_val").fit(data)
     lo, hi = _fit_bounds(train, ft.FORWARD_FEATURES, med, point)
-    return point, lo, hi, med, table
+    return ForwardModel(point, lo, hi, med, global_mean), table
 
 
 def forward_rows(s: Study, days: DataFrame, train_end: str) -> DataFrame:
@@ -437,7 +469,7 @@ def forward_rows(s: Study, days: DataFrame, train_end: str) -> DataFrame:
 def seven_day_model_forecast(spark: SparkSession, data_dir: str, train_end: str = "2022-12-31") -> DataFrame:
     """Score every 7-day request's supplied days independently through the lag-free forward model."""
     s = Study(spark, data_dir)
-    point, lo, hi, med, _ = _forward_bundle(s, train_end)
+    model, _ = _forward_bundle(s, train_end)
     req = distinct_requests(s.raw("forecast_requests")).filter(
         (F.col("endpoint") == "predict_7days") & F.col("start_date").isNotNull())
     req = req.join(broadcast_if_small(s.stores.select("store_id").distinct()), "store_id", "left_semi")
@@ -450,8 +482,7 @@ def seven_day_model_forecast(spark: SparkSession, data_dir: str, train_end: str
                        F.coalesce("w.snow", F.lit(0.0)).alias("snow"), F.coalesce("w.wspd", F.lit(0.0)).alias("wspd"))
     cls = serving_class_columns()
     days = days.withColumns({"weather_class": cls["weather_class"], "serving_severity": cls["severity"]})
-    rows = forward_rows(s, days, train_end)
-    scored = score_with_bounds(rows, point, lo, hi, ft.FORWARD_FEATURES, med)
+    scored = model.score(forward_rows(s, days, train_end))
     p = F.bround("predicted_oc", 0)
     return scored.select("request_id", F.col("invoice_date").alias("forecast_date"), "store_id",
                          p.cast("bigint").alias("predicted_oc"),
@@ -463,7 +494,7 @@ def seven_day_model_forecast(spark: SparkSession, data_dir: str, train_end: str
 def week_backtest(spark: SparkSession, data_dir: str, start: str = "2022-03-01", end: str = "2022-11-30") -> DataFrame:
     """From each store's first complete Monday-to-Sunday week in the window, score seven days on observed weather."""
     s = Study(spark, data_dir)
-    point, lo, hi, med, table = _forward_bundle(s, "2021-12-31")
+    model, table = _forward_bundle(s, "2021-12-31")
     d = F.col("invoice_date")
     win = table.filter(d.between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     have = win.select("store_id", "invoice_date")
@@ -476,7 +507,7 @@ def week_backtest(spark: SparkSession, data_dir: str, start: str = "2022-03-01",
         .groupBy("store_id").agg(F.min("monday").alias("monday"))
     days = week.join(complete, ["store_id", "monday"], "inner").select("store_id", "invoice_date", "day_offset")
     rows = table.join(days, ["store_id", "invoice_date"], "inner").filter(F.col("oc_count").isNotNull())
-    scored = score_with_bounds(rows, point, lo, hi, ft.FORWARD_FEATURES, med)
+    scored = model.score(rows)
     err = F.abs(F.col("oc_count") - F.col("predicted_oc"))
     g = scored.groupBy(F.col("day_offset").cast("int").alias("day_offset")).agg(
         F.count(F.lit(1)).alias("n"), F.avg(err).alias("mae"), F.avg((err <= 7).cast("double")).alias("share_within_7"))
@@ -496,9 +527,9 @@ def forecast_request_resolution(spark: SparkSession, data_dir: str, train_end: s
     rejected with a status.
     """
     s = Study(spark, data_dir)
-    point, lo, hi, med, table = _forward_bundle(s, train_end)
+    model, table = _forward_bundle(s, train_end)
     stored = table.filter(F.col("invoice_date") > F.lit(train_end).cast("date")).filter(F.col("tavg").isNotNull())
-    stored = score_with_bounds(stored, point, lo, hi, ft.FORWARD_FEATURES, med).select(
+    stored = model.score(stored).select(
         "store_id", "invoice_date", F.col("predicted_oc").alias("_sp"), F.col("lower_90").alias("_sl"),
         F.col("upper_90").alias("_su"))
     stored = _materialize(spark, stored, "forecast_request_resolution", "stored")
@@ -516,10 +547,9 @@ def forecast_request_resolution(spark: SparkSession, data_dir: str, train_end: s
     fresh = fresh.withColumns({"tmin": F.coalesce("tmin", F.col("tavg") - 5), "tmax": F.coalesce("tmax", F.col("tavg") + 5),
                                "prcp": F.coalesce("prcp", F.lit(0.0)), "snow": F.coalesce("snow", F.lit(0.0)),
                                "wspd": F.coalesce("wspd", F.lit(0.0))})
-    scored = score_with_bounds(forward_rows(s, fresh.drop("_known", "_sp", "_sl", "_su"), train_end), point, lo, hi,
-                               ft.FORWARD_FEATURES, med).select("request_id", "pos", F.col("predicted_oc").alias("_fp"),
-                                                                F.col("lower_90").alias("_fl"),
-                                                                F.col("upper_90").alias("_fu"))
+    scored = model.score(forward_rows(s, fresh.drop("_known", "_sp", "_sl", "_su"), train_end)).select(
+        "request_id", "pos", F.col("predicted_oc").alias("_fp"), F.col("lower_90").alias("_fl"),
+        F.col("upper_90").alias("_fu"))
     out = days.join(scored, ["request_id", "pos"], "left")
     status = (F.when(F.col("_known").isNull(), "rejected_unknown_store")
               .when(F.col("invoice_date") <= F.lit(train_end).cast("date"), "rejected_too_early")
