@@ -55,6 +55,7 @@ def fit_bucket_effects(train: DataFrame, target: str = "oc_count", base: str = "
 def apply_bucket_effects(score: DataFrame, effects: DataFrame, base: str = "base",
                          buckets: Sequence[str] = BUCKETS) -> DataFrame:
     """pred = base × exp(sum of the row's bucket effects); unseen values count 0."""
+    # One row per bucket value: a fixed, small vocabulary.
     eff = F.broadcast(effects.select("bucket", "value", "effect"))
     out = score
     total = F.lit(0.0)
@@ -89,6 +90,7 @@ def residual_intervals(calibration: DataFrame, score: DataFrame, by: str = "seve
            .select(by, F.col("_q")[0].alias("_lo_l"), F.col("_q")[1].alias("_hi_l")))
     glob = cal.agg(F.percentile("_r", qs).alias("_g")).select(F.col("_g")[0].alias("_lo_g"),
                                                               F.col("_g")[1].alias("_hi_g"))
+    # One row per label with enough calibration rows: bounded by the label vocabulary.
     s = one_row_join(score.join(F.broadcast(per), by, "left"), glob)
     lower = F.greatest(F.lit(0.0), F.col(pred) + F.coalesce("_lo_l", "_lo_g"))
     s = s.withColumn("lower", lower)
@@ -163,7 +165,7 @@ def add_impact_pct(days: DataFrame, history: DataFrame, network: DataFrame) -> D
     hist = broadcast_if_small(history.select("store_id", F.col("condition").alias("_hist_condition"),
                                              F.col("pct_vs_normal").alias("_store_pct")))
     d = d.join(hist, ["store_id", "_hist_condition"], "left")
-    d = d.join(F.broadcast(network), "weather_class", "left")
+    d = d.join(F.broadcast(network), "weather_class", "left")  # at most one row per weather class
     pct = F.when(F.col("weather_class") == "clear", F.lit(0.0)).otherwise(
         F.coalesce("_store_pct", "network_pct", F.lit(0.0)))
     return d.withColumn("pct_impact", pct).drop("_hist_condition", "_store_pct", "network_pct")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stormpanel.operators.effects import one_row_join
+from stormpanel.operators.layout import broadcast_if_small
 
 
 def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -52,13 +53,13 @@ def add_category_codes(df: DataFrame, ranked: DataFrame, unseen: DataFrame, cols
                        suffix: str = "_code") -> DataFrame:
     """Add `<col><suffix>` codes; NULL and unseen values get the column's unseen code.
 
-    Code tables are bounded by the number of distinct category values and are
-    broadcast.
+    Code tables have one row per distinct category value; they are broadcast
+    after a size check.
     """
     out = df
     for c in cols:
-        m = F.broadcast(ranked.filter(F.col("column_name") == c)
-                        .select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_c_{c}")))
+        m = broadcast_if_small(ranked.filter(F.col("column_name") == c)
+                               .select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_c_{c}")))
         u = unseen.filter(F.col("column_name") == c).select(F.col("unseen_code").alias(f"_u_{c}"))
         out = out.withColumn(f"_v_{c}", F.col(c).cast("string")).join(m, f"_v_{c}", "left")
         out = one_row_join(out, u, "left")
