@@ -28,14 +28,24 @@ def significant(lo: Column, hi: Column) -> Column:
     return F.when((hi < 0) | (lo > 0), F.lit("YES")).otherwise(F.lit("NO"))
 
 
-def exact_percentile(x: str | Column, q: float | Sequence[float]) -> Column:
-    """Exact percentile with linear interpolation at position q·(n−1), as NumPy does.
+SKETCH_ACCURACY = 10000
 
-    Spark aggregates a value → count map per group, so this is partial
-    aggregated; groups with very many distinct values should use
-    `approx_percentile` instead.
+
+def quantile(x: str | Column, q: float | Sequence[float], approx: bool = False,
+             accuracy: int = SKETCH_ACCURACY) -> Column:
+    """Percentile(s) of a column within each group.
+
+    Exact by default: linear interpolation at position q·(n−1), as NumPy
+    does. Spark keeps a value → count map per group for this, partial
+    aggregated, which is fine for groups with a bounded number of distinct
+    values. For very large groups of continuous values set `approx`: a
+    bounded sketch whose rank error is at most n / `accuracy` and whose
+    answers are values of the group.
     """
-    if isinstance(q, (list, tuple)):
+    many = isinstance(q, (list, tuple))
+    if approx:
+        return F.percentile_approx(col_(x), list(map(float, q)) if many else float(q), accuracy)
+    if many:
         return F.percentile(col_(x), F.array(*[F.lit(float(v)) for v in q]))
     return F.percentile(col_(x), F.lit(float(q)))
 

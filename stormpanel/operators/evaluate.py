@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stormpanel.functions.stats import quantile
 from stormpanel.operators.effects import one_row_join, tag_conditions
 
 
@@ -19,8 +20,12 @@ def _err(y: str, p: str) -> tuple[Column, Column]:
     return e, F.abs(e)
 
 
-def metric_aggs(y: str = "actual", p: str = "pred") -> list[Column]:
-    """MAE, MSE, RMSE, R², bias, WAPE, masked and floored MAPE, P90/P95 and max absolute error."""
+def metric_aggs(y: str = "actual", p: str = "pred", approx: bool = False) -> list[Column]:
+    """MAE, MSE, RMSE, R², bias, WAPE, masked and floored MAPE, P90/P95 and max absolute error.
+
+    The error percentiles are exact unless `approx`, which bounds their memory
+    for groups with very many rows.
+    """
     yv = F.col(y).cast("double")
     e, ae = _err(y, p)
     return [
@@ -34,7 +39,7 @@ def metric_aggs(y: str = "actual", p: str = "pred") -> list[Column]:
         (100.0 * F.sum(ae) / (F.sum(F.abs(yv)) + 1e-9)).alias("wape"),
         (100.0 * F.avg(F.when(yv >= 1, ae / F.abs(yv)))).alias("mape_masked"),
         (100.0 * F.avg(ae / F.greatest(F.abs(yv), F.lit(1.0)))).alias("mape_floored"),
-        F.percentile(ae, F.array(F.lit(0.9), F.lit(0.95))).alias("_pq"),
+        quantile(ae, [0.9, 0.95], approx).alias("_pq"),
         F.max(ae).alias("max_abs"),
     ]
 
@@ -46,10 +51,15 @@ def _finish_metrics(df: DataFrame, keys: Sequence[str]) -> DataFrame:
                      F.col("_pq")[0].alias("p90_abs"), F.col("_pq")[1].alias("p95_abs"), "max_abs")
 
 
-def regression_metrics(df: DataFrame, y: str = "actual", p: str = "pred", by: str | None = "store_id") -> DataFrame:
-    """Metrics overall (scope 'all') and, when `by` is given, per value of `by` (scope = `by` name)."""
+def regression_metrics(df: DataFrame, y: str = "actual", p: str = "pred", by: str | None = "store_id",
+                       approx: bool = False) -> DataFrame:
+    """Metrics overall (scope 'all') and, when `by` is given, per value of `by` (scope = `by` name).
+
+    `approx` applies to the overall row, whose percentiles span every row;
+    per-key rows keep exact percentiles.
+    """
     rows = df.filter(F.col(y).isNotNull() & F.col(p).isNotNull())
-    overall = _finish_metrics(rows.agg(*metric_aggs(y, p)), []).select(
+    overall = _finish_metrics(rows.agg(*metric_aggs(y, p, approx)), []).select(
         F.lit("all").alias("scope"), F.lit(None).cast("bigint").alias(by or "key"), "*")
     if by is None:
         return overall
@@ -81,7 +91,8 @@ def interval_metrics(df: DataFrame, y: str = "actual", p: str = "pred") -> DataF
         F.avg(F.abs(F.col(y) - F.col(p))).alias("mae")))
 
 
-def error_breakdown(df: DataFrame, dims: dict[str, Column], y: str = "actual", p: str = "pred") -> DataFrame:
+def error_breakdown(df: DataFrame, dims: dict[str, Column], y: str = "actual", p: str = "pred",
+                    approx: bool = False) -> DataFrame:
     """Errors per value of each dimension, computed as one grouping-sets aggregation.
 
     `dims` maps a dimension name to the expression giving its value; values
@@ -93,7 +104,7 @@ def error_breakdown(df: DataFrame, dims: dict[str, Column], y: str = "actual", p
     g = rows.groupingSets([[n] for n in names], *names).agg(
         F.count(F.lit(1)).cast("bigint").alias("n"), F.avg(F.col(y).cast("double")).alias("mean_actual"),
         F.avg(F.col(p)).alias("mean_pred"), F.avg(F.abs(e)).alias("mae"), F.avg(e).alias("bias"),
-        F.percentile(F.abs(e), F.lit(0.95)).alias("p95_abs"),
+        quantile(F.abs(e), 0.95, approx).alias("p95_abs"),
         *[F.grouping(n).alias(f"_g_{n}") for n in names])
     dim = F.lit(None).cast("string")
     val = F.lit(None).cast("string")
@@ -114,7 +125,7 @@ def volume_quartile_errors(df: DataFrame, y: str = "actual", p: str = "pred") ->
     rows = df.filter(F.col(y).isNotNull())
     means = rows.groupBy("store_id").agg(F.avg(F.col(y).cast("double")).alias("store_mean"))
     rows = rows.join(means, "store_id")
-    edges = rows.agg(F.percentile("store_mean", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_e"),
+    edges = rows.agg(quantile("store_mean", [0.25, 0.5, 0.75]).alias("_e"),
                      F.max("store_mean").alias("_max"))
     rows = one_row_join(rows, edges)
     e1, e2, e3 = F.col("_e")[0], F.col("_e")[1], F.col("_e")[2]

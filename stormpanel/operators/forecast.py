@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormpanel.functions.calendar import dow
+from stormpanel.functions.stats import quantile
 from stormpanel.operators.effects import one_row_join
 from stormpanel.operators.layout import broadcast_if_small
 
@@ -38,18 +39,19 @@ BUCKETS = ["rain_bucket", "snow_bucket", "heat_bucket", "cold_bucket"]
 
 
 def fit_bucket_effects(train: DataFrame, target: str = "oc_count", base: str = "base",
-                       buckets: Sequence[str] = BUCKETS) -> DataFrame:
+                       buckets: Sequence[str] = BUCKETS, approx: bool = False) -> DataFrame:
     """Median of ln((y + 1e-6) / base) per bucket value, on training rows with a target.
 
     Returns one row per (bucket, value): a small table bounded by the number
-    of bucket values.
+    of bucket values. Each bucket value gathers a large share of all rows, so
+    `approx` switches the median to a bounded sketch for very large panels.
     """
     t = train.filter(F.col(target).isNotNull())
     resid = F.ln((F.col(target) + 1e-6) / F.col(base))
     long = t.select(resid.alias("_r"), F.explode(F.array(*[
         F.struct(F.lit(b).alias("bucket"), F.col(b).alias("value")) for b in buckets])).alias("_b"))
     return (long.groupBy(F.col("_b.bucket").alias("bucket"), F.col("_b.value").alias("value"))
-            .agg(F.median("_r").alias("effect"), F.count(F.lit(1)).alias("n")))
+            .agg(quantile("_r", 0.5, approx).alias("effect"), F.count(F.lit(1)).alias("n")))
 
 
 def apply_bucket_effects(score: DataFrame, effects: DataFrame, base: str = "base",
@@ -75,20 +77,21 @@ def momentum_base(m1: str = "m1", roll_short: str = "oc_roll7", roll_long: str =
 
 def residual_intervals(calibration: DataFrame, score: DataFrame, by: str = "severity_label",
                        min_rows: int = 200, q: tuple[float, float] = (0.025, 0.975),
-                       actual: str = "actual", pred: str = "pred") -> DataFrame:
+                       actual: str = "actual", pred: str = "pred", approx: bool = False) -> DataFrame:
     """Bounds from calibration residual percentiles per label, global for thin or unseen labels.
 
     lower = max(0, pred + q_lo); upper = max(lower, pred + q_hi). Calibration
     rows without an actual are ignored. The per-label table is bounded by the
-    number of labels and is broadcast.
+    number of labels and is broadcast. `approx` takes the percentiles from a
+    bounded sketch, for calibration sets too large for exact percentiles.
     """
     cal = calibration.filter(F.col(actual).isNotNull() & F.col(pred).isNotNull()) \
         .withColumn("_r", F.col(actual) - F.col(pred))
-    qs = F.array(F.lit(q[0]), F.lit(q[1]))
-    per = (cal.groupBy(by).agg(F.count(F.lit(1)).alias("_n"), F.percentile("_r", qs).alias("_q"))
+    qs = [q[0], q[1]]
+    per = (cal.groupBy(by).agg(F.count(F.lit(1)).alias("_n"), quantile("_r", qs, approx).alias("_q"))
            .filter(F.col("_n") >= min_rows)
            .select(by, F.col("_q")[0].alias("_lo_l"), F.col("_q")[1].alias("_hi_l")))
-    glob = cal.agg(F.percentile("_r", qs).alias("_g")).select(F.col("_g")[0].alias("_lo_g"),
+    glob = cal.agg(quantile("_r", qs, approx).alias("_g")).select(F.col("_g")[0].alias("_lo_g"),
                                                               F.col("_g")[1].alias("_hi_g"))
     # One row per label with enough calibration rows: bounded by the label vocabulary.
     s = one_row_join(score.join(F.broadcast(per), by, "left"), glob)

@@ -17,8 +17,10 @@ from pyspark.ml.regression import (DecisionTreeRegressionModel, DecisionTreeRegr
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stormpanel.functions.stats import quantile
 from stormpanel.operators.effects import one_row_join
 from stormpanel.operators.layout import broadcast_if_small
+from stormpanel.storage import shared_dir
 
 
 def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -157,7 +159,8 @@ class QuantileBoostModel:
 
 def fit_quantile_boost(train: DataFrame, alpha: float, label: str = "label", features_col: str = "features",
                        rounds: int = 12, rate: float = 0.5, depth: int = 5, min_rows: int = 50,
-                       init_col: str | None = None, checkpoint_every: int = 4, seed: int = 42) -> QuantileBoostModel:
+                       init_col: str | None = None, checkpoint_every: int = 4, seed: int = 42,
+                       approx: bool = True) -> QuantileBoostModel:
     """Gradient boosting under the pinball loss at quantile `alpha`.
 
     The start is the exact alpha-quantile of the label, or with `init_col`
@@ -166,11 +169,13 @@ def fit_quantile_boost(train: DataFrame, alpha: float, label: str = "label", fea
     then sets every leaf to the alpha-quantile of the residuals in it
     (Friedman's leaf re-estimation), read through the tree's leaf index.
     Each round's state is persisted and lineage is cut with `checkpoint()`
-    every few rounds.
+    every few rounds. Leaf quantiles come from a bounded sketch unless
+    `approx` is off: a leaf can hold a large share of all training rows.
     """
+    shared_dir(train.sparkSession)
     init = F.col(init_col) if init_col else F.lit(0.0)
     data = train.select(features_col, F.col(label).cast("double").alias("_y"), init.cast("double").alias("_init"))
-    base = data.agg(F.percentile(F.col("_y") - F.col("_init"), F.lit(alpha)).alias("q")).collect()[0]["q"]
+    base = data.agg(quantile(F.col("_y") - F.col("_init"), alpha, approx).alias("q")).collect()[0]["q"]
     cur = data.withColumn("_F", F.col("_init") + F.lit(float(base))).select(features_col, "_y", "_F").persist()
     trees: list[DecisionTreeRegressionModel] = []
     leaves: list[dict[int, float]] = []
@@ -181,7 +186,7 @@ def fit_quantile_boost(train: DataFrame, alpha: float, label: str = "label", fea
                                    minInstancesPerNode=min_rows, seed=seed + i, leafCol="_leaf", maxBins=64)
         tree = dt.fit(step)
         scored = tree.transform(step)
-        leaf_q = (scored.groupBy("_leaf").agg(F.percentile(F.col("_y") - F.col("_F"), F.lit(alpha)).alias("q"))
+        leaf_q = (scored.groupBy("_leaf").agg(quantile(F.col("_y") - F.col("_F"), alpha, approx).alias("q"))
                   .collect())
         leaf = {int(r["_leaf"]): float(r["q"]) for r in leaf_q}
         m = F.create_map(*[F.lit(v) for kv in leaf.items() for v in (float(kv[0]), kv[1])])
