@@ -96,7 +96,7 @@ def ridge(alpha: float = 1.0, n_rows: int = 1, label: str = "label", y_std: floa
                             regParam=alpha * y_std / max(n_rows, 1), standardization=False, solver="normal")
 
 
-def forest(trees: int = 400, min_rows: int = 2, depth: int = 10, seed: int = 42, label: str = "label"):
+def forest(trees: int = 400, min_rows: int = 2, depth: int = 8, seed: int = 42, label: str = "label"):
     return RandomForestRegressor(featuresCol="features", labelCol=label, predictionCol="pred", numTrees=trees,
                                  minInstancesPerNode=min_rows, maxDepth=depth, seed=seed, subsamplingRate=1.0,
                                  featureSubsetStrategy="onethird")

@@ -53,11 +53,6 @@ def _mae(df: DataFrame, y: str, p: str) -> float:
     return df.agg(F.avg(F.abs(F.col(y) - F.col(p)))).collect()[0][0]
 
 
-def _seasonal_on(s: Study, rows: DataFrame, train_before: str, target: str = "oc_count") -> DataFrame:
-    train = s.facts.filter(F.col("invoice_date") < F.lit(train_before).cast("date"))
-    return forecast.seasonal_baseline(train, rows.select(*KEY), target, "seasonal_pred")
-
-
 # -- linear, forest and boosted models on the prototype split ------------------------------
 
 PROTOTYPE_FEATURES = ft.CALENDAR + ft.WEATHER + ["oc_lag1", "oc_lag7", "oc_roll7", "oc_roll28", "baseline",
@@ -89,7 +84,7 @@ def forest_model(spark: SparkSession, data_dir: str, trees: int = 400) -> DataFr
     train, score = _prototype_split(s)
     train = _materialize(spark, _label(train, "oc_count"), "forest_model", "train")
     med = ml.fit_medians(train, PROTOTYPE_FEATURES)
-    model = ml.forest(trees=trees, min_rows=2, depth=12).fit(ml.vectorize(train, PROTOTYPE_FEATURES, med))
+    model = ml.forest(trees=trees, min_rows=2, depth=8).fit(ml.vectorize(train, PROTOTYPE_FEATURES, med))
     out = model.transform(ml.vectorize(score, PROTOTYPE_FEATURES, med))
     return out.select(*KEY, F.col("oc_count").alias("actual"), "pred")
 
