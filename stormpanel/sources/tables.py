@@ -64,10 +64,10 @@ def coerce_types(df: DataFrame, schema: T.StructType) -> DataFrame:
         elif isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
             c = F.try_to_timestamp(F.trim(c.cast("string"))).cast(dt)
         elif isinstance(dt, (T.DoubleType, T.FloatType)):
-            c = F.try_cast(F.trim(c.cast("string")), dt)
+            c = F.trim(c.cast("string")).try_cast(dt)
             c = F.nanvl(c, F.lit(None).cast(dt))
         elif isinstance(dt, (T.LongType, T.IntegerType)):
-            c = F.try_cast(F.try_cast(F.trim(c.cast("string")), "double"), dt)
+            c = F.trim(c.cast("string")).try_cast("double").try_cast(dt)
         elif isinstance(dt, T.StringType):
             c = c.cast("string")
         else:
