@@ -206,13 +206,18 @@ def _fit_point(train: DataFrame, features: list[str], rate: float = 0.02, rounds
     return model, med
 
 
-def _fit_bounds(train: DataFrame, features: list[str], med: dict, point, rounds: int = 6):
+# Pinball-loss boosting settings for the 90% bounds: few rounds at a high rate, each a shallow tree.
+BOUND_ROUNDS = 6
+BOUND_RATE = 0.5
+BOUND_DEPTH = 5
+
+
+def _fit_bounds(train: DataFrame, features: list[str], med: dict, point, rounds: int | None = None):
     """5% and 95% pinball-loss boosting, each starting from the point forecast."""
     data = point.transform(ml.vectorize(train, features, med)).select("features", "label", "pred")
     data = cut_lineage(data)
-    lo = ml.fit_quantile_boost(data, 0.05, rounds=rounds, init_col="pred")
-    hi = ml.fit_quantile_boost(data, 0.95, rounds=rounds, init_col="pred")
-    return lo, hi
+    kw = {"rounds": rounds or BOUND_ROUNDS, "rate": BOUND_RATE, "depth": BOUND_DEPTH, "init_col": "pred"}
+    return ml.fit_quantile_boost(data, 0.05, **kw), ml.fit_quantile_boost(data, 0.95, **kw)
 
 
 def score_with_bounds(rows: DataFrame, point, lo, hi, features: list[str], med: dict) -> DataFrame:
