@@ -18,7 +18,7 @@ from stormpanel.operators import effects, features, panel, profiles
 from stormpanel.plans.study import Study
 from stormpanel.sources.landed import ingest_weather_files
 from stormpanel.sources.tables import write_table
-from stormpanel.storage import run_dir
+from stormpanel.storage import cut_lineage, run_dir
 
 KEY = ["store_id", "invoice_date"]
 
@@ -234,7 +234,8 @@ def bootstrap_impact(spark: SparkSession, data_dir: str, n_boot: int = 2000, min
     glob = rows.agg(F.avg(F.when(normal, y)).alias("_c3"))
     rows = effects.one_row_join(rows, glob)
     base = F.coalesce("_c1", "_c2", "_c3")
-    rows = rows.withColumn("pct", 100.0 * (y - base) / base)
+    # Written once: the statistics, the replicate sums and the size check all read these rows.
+    rows = cut_lineage(rows.select(*KEY, "severity_label", (100.0 * (y - base) / base).alias("pct")))
     stats = rows.groupBy("severity_label").agg(F.count(F.lit(1)).alias("n"), F.avg("pct").alias("mean_pct"))
     ci = effects.bootstrap_mean_ci(rows, "severity_label", "pct", KEY, n_boot=n_boot)
     out = stats.join(ci, "severity_label", "left")
