@@ -32,12 +32,14 @@ def dow(d: str | Column = "invoice_date") -> Column:
 
 
 def window_flag(name: str, d: str | Column = "invoice_date") -> Column:
+    """0/1 flag for a fixed holiday window, by month and day of month."""
     month, first, last = HOLIDAY_WINDOWS[name]
     dc = F.col(d) if isinstance(d, str) else d
     return flag((F.month(dc) == month) & F.dayofmonth(dc).between(first, last))
 
 
 def season(d: str | Column = "invoice_date") -> Column:
+    """Meteorological season: Dec-Feb winter, Mar-May spring, Jun-Aug summer, Sep-Nov fall."""
     m = F.month(F.col(d) if isinstance(d, str) else d)
     return (F.when(m.isin(12, 1, 2), "winter").when(m.isin(3, 4, 5), "spring")
             .when(m.isin(6, 7, 8), "summer").otherwise("fall"))

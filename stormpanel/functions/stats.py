@@ -13,6 +13,7 @@ Z95 = 1.96
 
 
 def col_(x: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(x) if isinstance(x, str) else x
 
 

@@ -20,6 +20,7 @@ def flag(cond: Column) -> Column:
 
 
 def c(name: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(name) if isinstance(name, str) else name
 
 

@@ -17,6 +17,7 @@ from stormpanel.functions.weather import flag
 
 
 def store_window(key: str = "store_id", order: str = "invoice_date") -> Window:
+    """Window over one store's series, ordered by day."""
     return Window.partitionBy(key).orderBy(order)
 
 

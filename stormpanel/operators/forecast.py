@@ -197,6 +197,7 @@ SENSITIVITY_SHARES = {"light_rain": ("rain", 0.4), "heavy_rain": ("rain", 1.0),
 
 
 def sensitivity_pct(rain_pct: Column, snow_pct: Column, network_pct: Column) -> Column:
+    """Percent impact of a serving class from the store's rain and snow impacts, else the network figure."""
     cls = F.col("weather_class")
     out = F.coalesce(network_pct, F.lit(0.0))
     for name, (kind, share) in SENSITIVITY_SHARES.items():

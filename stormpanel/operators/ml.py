@@ -97,6 +97,7 @@ def ridge(alpha: float = 1.0, n_rows: int = 1, label: str = "label", y_std: floa
 
 
 def forest(trees: int = 400, min_rows: int = 2, depth: int = 8, seed: int = 42, label: str = "label"):
+    """Regression forest on the assembled feature vector."""
     return RandomForestRegressor(featuresCol="features", labelCol=label, predictionCol="pred", numTrees=trees,
                                  minInstancesPerNode=min_rows, maxDepth=depth, seed=seed, subsamplingRate=1.0,
                                  featureSubsetStrategy="onethird")
@@ -104,6 +105,7 @@ def forest(trees: int = 400, min_rows: int = 2, depth: int = 8, seed: int = 42,
 
 def boosted(loss: str = "squared", rate: float = 0.05, rounds: int = 60, depth: int = 6, label: str = "label",
             min_rows: int = 20, validation_col: str | None = None, subsample: float = 0.8, seed: int = 42):
+    """Gradient-boosted trees with the given loss; an optional validation column stops early."""
     gbt = GBTRegressor(featuresCol="features", labelCol=label, predictionCol="pred", lossType=loss, stepSize=rate,
                        maxIter=rounds, maxDepth=depth, minInstancesPerNode=min_rows, subsamplingRate=subsample,
                        seed=seed, maxBins=64)

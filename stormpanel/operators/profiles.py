@@ -51,6 +51,7 @@ def trend_baseline(facts: DataFrame, base_year: int = 2021, prior_year: int = 20
 
 
 def add_pct_vs(df: DataFrame, value: str, baseline: str, out: str) -> DataFrame:
+    """Add `out` = 100 × (value − baseline) / baseline, NULL when the baseline is 0 or NULL."""
     return df.withColumn(out, F.try_divide(100.0 * (F.col(value) - F.col(baseline)), F.nullif(F.col(baseline),
                                                                                            F.lit(0.0))))
 
@@ -114,6 +115,7 @@ SENSITIVITY_YEAR_WEIGHTS = {2018: 0.5, 2019: 0.7, 2020: 0.3, 2021: 1.0}
 
 
 def year_weight(weights: dict[int, float] = SENSITIVITY_YEAR_WEIGHTS, other: float = 0.5) -> Column:
+    """Weight of each row's year for the weighted sensitivity means."""
     w = F.lit(other)
     yr = F.year("invoice_date")
     for year, v in weights.items():

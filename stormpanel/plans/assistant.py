@@ -11,6 +11,7 @@ from stormpanel.sources.landed import parse_forecast_payloads
 
 
 def chat_store_routing(spark: SparkSession, data_dir: str, default_store: int = text.DEFAULT_STORE) -> DataFrame:
+    """Per conversation: the latest user message, the store it mentions, and the store to route to."""
     s = Study(spark, data_dir)
     return text.route_conversations(s.raw("chat_messages"), s.stores, default_store)
 

@@ -66,10 +66,12 @@ def _intervals(s: Study) -> DataFrame:
 
 
 def residual_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """2022 bounds from 2021 residual percentiles of a weekday-mean forecast, per bucketed severity label."""
     return _intervals(Study(spark, data_dir)).select(*KEY, "severity_label", "pred", "lower", "upper")
 
 
 def risk_widened_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Residual-interval bounds widened on calendar-risky days, with a warning and % against the weekday baseline."""
     s = Study(spark, data_dir)
     rows = s.with_calendar_risk(_intervals(s)).withColumnRenamed("p_abnormal", "risk")
     rows = rows.withColumn("dow", dow("invoice_date")).join(s.baselines.select("store_id", "dow", "baseline"),
@@ -93,6 +95,7 @@ def hierarchy_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def severity_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interval forecast quality per severity label and its gap to normal-weather days."""
     s = Study(spark, data_dir)
     rows = _intervals(s).filter(F.col("actual").isNotNull())
     agg = rows.groupBy("severity_label").agg(
@@ -109,10 +112,12 @@ def severity_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error metrics of the weekday-mean forecast overall and per store."""
     return evaluate.regression_metrics(_seasonal_rows(Study(spark, data_dir)))
 
 
 def interval_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage, width and MAE of the residual intervals overall and on six weather scopes."""
     s = Study(spark, data_dir)
     flags = s.panel.select(*KEY, "severity", "has_heavy_rain", "has_snow", "is_freezing", "has_high_wind")
     rows = _intervals(s).filter(F.col("actual").isNotNull()).join(flags, KEY, "inner")
@@ -120,6 +125,7 @@ def interval_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the weekday-mean forecast by store, month, weekday, severity and calendar risk."""
     s = Study(spark, data_dir)
     rows = _seasonal_rows(s).filter(F.col("actual").isNotNull())
     rows = rows.join(s.panel.select(*KEY, "severity"), KEY, "left")
@@ -130,24 +136,29 @@ def error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volume_quartile_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the weekday-mean forecast by store-size quartile."""
     return evaluate.volume_quartile_errors(_seasonal_rows(Study(spark, data_dir)))
 
 
 def bias_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Over- versus under-prediction counts and sizes, with the worst month and store."""
     return evaluate.bias_summary(_seasonal_rows(Study(spark, data_dir)))
 
 
 def forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekday-mean and log-additive forecasts of the same store-days side by side, with per-row gain."""
     s = Study(spark, data_dir)
     b, _ = _log_additive(s)
     return evaluate.compare_forecasts(_seasonal_rows(s), b)
 
 
 def error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of absolute forecast error in 50 equal-width bins."""
     return evaluate.error_histogram(_seasonal_rows(Study(spark, data_dir)), bins=50)
 
 
 def worst_misses(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """The largest misses of the weekday-mean forecast, ranked."""
     rows = _seasonal_rows(Study(spark, data_dir)).filter(F.col("actual").isNotNull())
     rows = rows.withColumn("abs_error", F.abs(F.col("actual") - F.col("pred")))
     top = evaluate.top_k(rows, [F.desc("abs_error"), F.col("store_id"), F.col("invoice_date")], k)

@@ -17,37 +17,44 @@ SPAN = ("2018-01-01", "2023-12-31")
 
 
 def facts_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row profiling the landed facts: size, stores, dates, duplicates, negatives, orphans, missing shares."""
     s = Study(spark, data_dir)
     return quality.profile_facts(s.raw("store_daily"), s.stores)
 
 
 def facts_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of the fact rules: unique store-day, non-negative counts, fleet ≤ OC ≤ invoices."""
     s = Study(spark, data_dir)
     return quality.audit_facts(s.raw("store_daily"), s.facts)
 
 
 def weather_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's weather coverage of 2018-2023 and its missing days."""
     s = Study(spark, data_dir)
     days = ingest_weather_files(s.raw("store_weather")).select("store_id", "weather_date")
     return quality.weather_continuity(days, *SPAN)
 
 
 def calendar_densify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every store × every day of 2018-2023, gaps explicit with NULL counts."""
     s = Study(spark, data_dir)
     return quality.densify(s.stores, s.facts, *SPAN)
 
 
 def store_selection(spark: SparkSession, data_dir: str, n: int = 50, attribute: str | None = None,
                     values=None) -> DataFrame:
+    """The first n stores by id among stores with coordinates and facts, optionally filtered."""
     s = Study(spark, data_dir)
     return quality.select_stores(s.stores, s.raw("store_daily"), n, attribute, values)
 
 
 def store_sample(spark: SparkSession, data_dir: str, n: int = 8, seed: int = 42) -> DataFrame:
+    """Every fact row of a seeded sample of whole stores."""
     return quality.sample_stores(Study(spark, data_dir).raw("store_daily"), n, seed)
 
 
 def time_split(spark: SparkSession, data_dir: str, cutoff: str = "2022-01-01") -> DataFrame:
+    """Training and validation sides of the deduplicated facts at a cutoff, failing on an empty side."""
     _, _, summary = quality.time_split(Study(spark, data_dir).facts, cutoff)
     return summary.select("side", F.col("n_rows").cast("bigint"), F.col("n_stores").cast("bigint"), "first_date",
                           "last_date")

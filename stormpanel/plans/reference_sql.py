@@ -36,4 +36,5 @@ def reference_sql(name: str) -> str:
 
 
 def available() -> list[str]:
+    """Names of the reference queries (shared fragments excluded)."""
     return sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql") and f[:-4] not in FRAGMENTS)

@@ -42,17 +42,20 @@ def panel_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed weather rows typed, with store ids from file names and NaN as NULL; nothing dropped."""
     s = Study(spark, data_dir)
     return ingest_weather_files(s.raw("store_weather"))
 
 
 def daily_facts_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts collapsed per store-day by summing every row that shares the key."""
     return panel.summed_facts(Study(spark, data_dir).raw("store_daily"))
 
 
 # -- calendar and weather columns --------------------------------------------------
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar columns and fixed holiday windows for every distinct store-day of the facts."""
     s = Study(spark, data_dir)
     days = s.raw("store_daily").select(*KEY).distinct()
     c = calendar_columns()
@@ -63,6 +66,7 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holiday_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """US federal holiday, day-before and day-after flags for every distinct store-day."""
     s = Study(spark, data_dir)
     days = s.raw("store_daily").select(*KEY).distinct()
     return add_holiday_flags(days, s.holidays).select(
@@ -71,12 +75,14 @@ def holiday_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Abnormal-day risk from the calendar alone for every distinct store-day."""
     s = Study(spark, data_dir)
     days = s.raw("store_daily").select(*KEY).distinct()
     return add_holiday_flags(days, s.holidays).select(*KEY, calendar_risk().alias("p_abnormal"))
 
 
 def weather_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production weather flags and the 0-4 severity score per panel day."""
     s = Study(spark, data_dir)
     names = ["is_freezing", "is_very_cold", "is_cold", "is_comfortable", "is_hot", "is_extreme_heat", "has_rain",
              "has_heavy_rain", "has_snow", "has_heavy_snow", "has_high_wind", "temp_range", "severity"]
@@ -84,16 +90,19 @@ def weather_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bucketed weather and the single severity label per panel day (weather not imputed)."""
     s = Study(spark, data_dir)
     return s.bucketed.select(*KEY, "rain_bucket", "snow_bucket", "heat_bucket", "cold_bucket", "severity_label")
 
 
 def weather_condition_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Side-study condition label and prototype severe flag per panel day."""
     s = Study(spark, data_dir)
     return s.side_labelled.select(*KEY, "condition", "proto_severe")
 
 
 def value_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Right-closed bins of temperature, wind and daily volume per panel day."""
     s = Study(spark, data_dir)
     return s.panel.select(*KEY,
                           cut_right_closed("tavg", [-30, 0, 10, 20, 30, 50]).alias("temp_bin"),
@@ -102,6 +111,7 @@ def value_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def service_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Oil-change and fleet shares, retail oil changes, oil changes per bay and zero days."""
     s = Study(spark, data_dir)
     rows = s.facts.join(s.stores.select("store_id", "bay_count"), "store_id", "left")
     return features.add_service_mix(rows).select(*KEY, "oc_ratio", "fleet_ratio", "retail_oc", "oc_per_bay",
@@ -109,6 +119,7 @@ def service_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_attribute_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sunday-closed flag, time-zone code, closed-today flag and bay capacity features."""
     s = Study(spark, data_dir)
     rows = s.facts.join(s.stores, "store_id", "left")
     rows = features.add_store_attributes(rows)
@@ -120,6 +131,7 @@ def store_attribute_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row lags of oil changes, invoices and fleet per store series, and each row's position."""
     s = Study(spark, data_dir)
     out = features.add_lags(s.facts, {"oc_count": [1, 7, 14, 28], "invoice_count": [1, 7], "fleet_oc_count": [1, 7]},
                             names={"oc_count": "oc", "invoice_count": "inv", "fleet_oc_count": "fleet"})
@@ -129,12 +141,14 @@ def demand_lags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_demand_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing means and spread of oil changes over the previous 7, 14 and 28 rows."""
     s = Study(spark, data_dir)
     out = features.add_rolling(s.facts, std={7: 3})
     return out.select(*KEY, "oc_roll7", "oc_roll14", "oc_roll28", "oc_std7")
 
 
 def storm_aftermath(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lagged storm flags, recent severity, post-storm and next-day indicators per panel day."""
     s = Study(spark, data_dir)
     out = features.add_storm_aftermath(s.panel)
     return out.select(*KEY, *[f"{b}_lag{k}" for b in ("heavy_rain", "heavy_snow", "severity") for k in (1, 2, 3)],
@@ -142,12 +156,14 @@ def storm_aftermath(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def days_since_storm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar days since each store's last earlier heavy-rain and heavy-snow day."""
     s = Study(spark, data_dir)
     return s.panel.select(*KEY, features.days_since("has_heavy_rain").alias("days_since_heavy_rain"),
                           features.days_since("has_heavy_snow").alias("days_since_heavy_snow"))
 
 
 def temperature_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature departure from the trailing 30-row mean per store."""
     s = Study(spark, data_dir)
     return features.add_temperature_anomaly(s.panel).select(*KEY, "tavg_mean_30", "tavg_anom_30")
 
@@ -165,6 +181,7 @@ def warm_history_extension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather × market and region ids, fleet dependency and bays × weather per panel day."""
     s = Study(spark, data_dir)
     rows = s.panel.join(s.peers.select("store_id", "fleet_dependency"), "store_id", "left")
     out = features.add_interactions(rows)
@@ -184,38 +201,46 @@ def weather_effect_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def abnormal_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero-day, holiday and outlier flags and the abnormal-day score per panel day."""
     s = Study(spark, data_dir)
     return s.flagged.select(*KEY, "flag_zero", "flag_holiday", "flag_outlier", "is_abnormal", "p_abnormal")
 
 
 def clean_day_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean store-days as percent deviation from their weekday-month-year mean."""
     s = Study(spark, data_dir)
     return s.clean.select(*KEY, "oc_count", "cell_mean", "pct_norm", "severity")
 
 
 def store_condition_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and weather condition: days, mean demand and % against calm days."""
     return Study(spark, data_dir).store_history
 
 
 def market_rain_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heavy-rain effect per market with a normal CI, ranked from most harmed."""
     s = Study(spark, data_dir)
     return effects.impact_by_group(s.clean, "market_id", F.col("has_heavy_rain") == 1, min_days=50)
 
 
 def fleet_segment_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heavy-rain effect above versus below the 75th percentile of fleet dependency."""
     s = Study(spark, data_dir)
     return effects.segment_impact(s.clean, s.peers)
 
 
 def snow_rebound_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised demand on the heavy-snow day and the three days after."""
     return effects.rebound_profile(Study(spark, data_dir).clean)
 
 
 def pre_storm_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clear days before a heavy rain or snow day against clear days before calm ones, with a t-test."""
     return effects.pre_storm_test(Study(spark, data_dir).clean)
 
 
 def channel_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fleet, retail and total demand on calm days and their change in heavy rain and snow."""
     return effects.channel_impact(Study(spark, data_dir).flagged)
 
 
@@ -249,16 +274,19 @@ def bootstrap_impact(spark: SparkSession, data_dir: str, n_boot: int = 2000, min
 
 
 def store_level_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per condition, the mean over stores of each store's % against its clear days, with a CI."""
     return effects.store_level_impact(Study(spark, data_dir).side_labelled)
 
 
 def impact_headline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest harmful and helpful headline conditions of the store-level study."""
     return effects.impact_headline(store_level_impact(spark, data_dir))
 
 
 # -- profiles --------------------------------------------------------------------
 
 def trend_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fact row's store weekday baseline (2021 median × clipped growth) and % against it."""
     s = Study(spark, data_dir)
     rows = s.facts.withColumn("dow", dow("invoice_date")).join(s.baselines, ["store_id", "dow"], "left")
     g = profiles.store_growth(s.facts).select("store_id", profiles.clipped_growth(F.col("growth_raw")).alias("_g"))
@@ -268,34 +296,42 @@ def trend_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typical_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical oil changes per store, weekday and month through the fallback chain."""
     return Study(spark, data_dir).typical
 
 
 def peer_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's 2021 mean against its area and market, and its fleet dependency."""
     return Study(spark, data_dir).peers
 
 
 def weather_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store, year-weighted demand on heavy-rain and snow days over calm days."""
     return Study(spark, data_dir).sensitivity
 
 
 def volatility_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and weekday, 2021 volatility and the unclipped 2021/2019 growth."""
     return profiles.volatility_growth(Study(spark, data_dir).facts)
 
 
 def store_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One listing row per store with facts: location, ids, weather impacts, weekday baselines."""
     return Study(spark, data_dir).profiles
 
 
 def sensitivity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network headline of store rain sensitivity."""
     return profiles.sensitivity_summary(Study(spark, data_dir).profiles)
 
 
 def market_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market: the most common state, all states, five sample cities and the store count."""
     return profiles.market_profiles(Study(spark, data_dir).joined)
 
 
 def network_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network totals and mean oil changes per day across reporting stores."""
     s = Study(spark, data_dir)
     return s.facts.groupBy("invoice_date").agg(
         F.count_distinct("store_id").alias("n_stores"), F.sum("oc_count").alias("total_oc"),
@@ -304,6 +340,7 @@ def network_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rain_weekend_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean daily oil changes by weekend versus weekday and rain versus dry."""
     s = Study(spark, data_dir)
     rows = s.panel.filter(F.col("oc_count").isNotNull()).withColumns({
         "is_weekend": calendar_columns()["is_weekend"],
