@@ -245,6 +245,33 @@ class ModelBundle:
         return cls(models, man["features"], man["target"], man["train_end"], man["encoders"], man.get("extra"))
 
 
+def permuted_copies(rows: DataFrame, id_col: str, features: Sequence[str], repeats: int, buckets: int = 64,
+                    seed: int = 7) -> DataFrame:
+    """One copy of `rows` per (feature, repeat) with that feature's values shuffled across rows.
+
+    Rows are spread over `buckets` hash buckets of their id; within a bucket,
+    the k-th row in id order receives the value of the k-th row in a seeded
+    random order. Each shuffle is thus a permutation inside the bucket, built
+    with windows of bounded size instead of one global sort, and the same
+    seed gives the same copies. Adds columns `feature` and `repeat`.
+    """
+    feats = list(features)
+    long = rows.select(id_col, F.explode(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("_v")) for f in feats])).alias("_p")) \
+        .select(id_col, "_p.*").withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+    long = long.withColumn("_b", F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(buckets)))
+    grp = Window.partitionBy("feature", "repeat", "_b")
+    by_id = long.withColumn("_pos", F.row_number().over(grp.orderBy(id_col)))
+    shuffled = long.withColumn("_pos", F.row_number().over(
+        grp.orderBy(F.xxhash64(F.col(id_col), F.col("feature"), F.col("repeat"), F.lit(seed)), id_col)))
+    perm = by_id.select(id_col, "feature", "repeat", "_b", "_pos").join(
+        shuffled.select("feature", "repeat", "_b", "_pos", F.col("_v").alias("_pv")),
+        ["feature", "repeat", "_b", "_pos"])
+    copies = perm.select(id_col, "feature", "repeat", "_pv").join(rows, id_col)
+    return copies.withColumns({f: F.when(F.col("feature") == f, F.col("_pv")).otherwise(F.col(f).cast("double"))
+                               for f in feats}).drop("_pv")
+
+
 def feature_importances(model, features: Sequence[str], top: int = 30, spark: SparkSession | None = None) -> DataFrame:
     """The model's own impurity-based importances, top `top`, as a small DataFrame."""
     imp = model.featureImportances.toArray().tolist()

@@ -322,9 +322,8 @@ def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 3,
                            seed: int = 7) -> DataFrame:
     """MAE rise when each input is shuffled across validation rows: mean and std over repeats, plus group sums.
 
-    Every (input, repeat) permutation is built at once: values are shuffled
-    within hash buckets of rows by matching a seeded random order to the row
-    order, and one scoring pass covers all permuted copies.
+    Every (input, repeat) permutation is built at once by `permuted_copies`,
+    and one scoring pass covers all the copies.
     """
     s = Study(spark, data_dir)
     train, valid = _next_day_split(s, "2021-12-31", 2022)
@@ -336,21 +335,9 @@ def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 3,
                          .select(*KEY, "oc_count", *feats)
                          .withColumn("_rid", F.xxhash64("store_id", "invoice_date")), job, "valid")
     base_mae = _mae(model.transform(ml.vectorize(valid, feats, med)), "oc_count", "pred")
-    long = valid.select("_rid", F.explode(F.array(*[
-        F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("v")) for f in feats])).alias("p")) \
-        .select("_rid", "p.*").withColumn("_rep", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
-    long = long.withColumn("_b", F.pmod(F.col("_rid"), F.lit(buckets)))
-    grp = Window.partitionBy("feature", "_rep", "_b")
-    a = long.withColumn("_pos", F.row_number().over(grp.orderBy("_rid")))
-    b = long.withColumn("_pos", F.row_number().over(grp.orderBy(F.xxhash64("_rid", "feature", "_rep",
-                                                                           F.lit(seed)), "_rid")))
-    perm = a.select("_rid", "feature", "_rep", "_b", "_pos").join(
-        b.select("feature", "_rep", "_b", "_pos", F.col("v").alias("_pv")), ["feature", "_rep", "_b", "_pos"])
-    copies = perm.select("_rid", "feature", "_rep", "_pv").join(valid, "_rid")
-    copies = copies.withColumns({f: F.when(F.col("feature") == f, F.col("_pv")).otherwise(F.col(f).cast("double"))
-                                 for f in feats})
+    copies = ml.permuted_copies(valid, "_rid", feats, repeats, buckets, seed)
     scored = model.transform(ml.vectorize(copies, feats, med))
-    per = scored.groupBy("feature", "_rep").agg(F.avg(F.abs(F.col("oc_count") - F.col("pred"))).alias("_mae"))
+    per = scored.groupBy("feature", "repeat").agg(F.avg(F.abs(F.col("oc_count") - F.col("pred"))).alias("_mae"))
     out = per.groupBy("feature").agg((F.avg("_mae") - F.lit(base_mae)).alias("mae_increase_mean"),
                                      F.stddev_samp("_mae").alias("mae_increase_std"))
     weather = F.col("feature").isin(sorted(ft.WEATHER_DERIVED))

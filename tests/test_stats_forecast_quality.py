@@ -143,3 +143,19 @@ def test_sample_stores_depends_only_on_seed_and_ids(spark):
 
     assert pick(a) == pick(b) and len(pick(a)) == 8
     assert pick(a) != pick(a, 43)
+
+
+def test_permuted_copies_shuffle_within_buckets(spark):
+    from stormpanel.operators.ml import permuted_copies
+    rows = spark.createDataFrame([(i, float(i), float(100 + i)) for i in range(200)], "rid long, a double, b double")
+    copies = permuted_copies(rows, "rid", ["a", "b"], repeats=2, buckets=4, seed=11).collect()
+    assert len(copies) == 200 * 2 * 2
+    for feature, other in (("a", "b"), ("b", "a")):
+        for rep in (1, 2):
+            sub = [r for r in copies if r["feature"] == feature and r["repeat"] == rep]
+            assert sorted(r[feature] for r in sub) == sorted(float(i + (0 if feature == "a" else 100)) for i in range(200))
+            assert all(r[other] == float(r["rid"] + (0 if other == "a" else 100)) for r in sub)   # other input kept
+            assert sum(r[feature] != float(r["rid"] + (0 if feature == "a" else 100)) for r in sub) > 150
+    one = {r["rid"]: r["a"] for r in copies if r["feature"] == "a" and r["repeat"] == 1}
+    two = {r["rid"]: r["a"] for r in copies if r["feature"] == "a" and r["repeat"] == 2}
+    assert one != two
