@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Adaptive execution re-plans joins from measured sizes, coalesces small
-# shuffle partitions and splits skewed ones; timestamps are naive and read
-# in UTC; the web UI stays off for batch runs.
+# shuffle partitions and splits skewed ones; streaming state lives in RocksDB
+# (on disk, not on the heap), since deduplication state grows with the log;
+# timestamps are naive and read in UTC; the web UI stays off for batch runs.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
