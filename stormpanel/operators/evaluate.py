@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stormpanel.functions.stats import quantile
 from stormpanel.operators.effects import one_row_join, tag_conditions
+from stormpanel.storage import cut_lineage
 
 
 def _err(y: str, p: str) -> tuple[Column, Column]:
@@ -20,7 +21,7 @@ def _err(y: str, p: str) -> tuple[Column, Column]:
     return e, F.abs(e)
 
 
-def metric_aggs(y: str = "actual", p: str = "pred", approx: bool = False) -> list[Column]:
+def metric_aggs(y: str = "actual", p: str = "pred", approx: bool = False, quantiles: bool = True) -> list[Column]:
     """MAE, MSE, RMSE, R², bias, WAPE, masked and floored MAPE, P90/P95 and max absolute error.
 
     The error percentiles are exact unless `approx`, which bounds their memory
@@ -39,9 +40,8 @@ def metric_aggs(y: str = "actual", p: str = "pred", approx: bool = False) -> lis
         (100.0 * F.sum(ae) / (F.sum(F.abs(yv)) + 1e-9)).alias("wape"),
         (100.0 * F.avg(F.when(yv >= 1, ae / F.abs(yv)))).alias("mape_masked"),
         (100.0 * F.avg(ae / F.greatest(F.abs(yv), F.lit(1.0)))).alias("mape_floored"),
-        quantile(ae, [0.9, 0.95], approx).alias("_pq"),
         F.max(ae).alias("max_abs"),
-    ]
+    ] + ([quantile(ae, [0.9, 0.95], approx).alias("_pq")] if quantiles else [])
 
 
 def _finish_metrics(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -55,11 +55,18 @@ def regression_metrics(df: DataFrame, y: str = "actual", p: str = "pred", by: st
                        approx: bool = False) -> DataFrame:
     """Metrics overall (scope 'all') and, when `by` is given, per value of `by` (scope = `by` name).
 
-    `approx` applies to the overall row, whose percentiles span every row;
-    per-key rows keep exact percentiles.
+    The overall row's percentiles span every row: they come from distributed
+    exact selection (`exact_quantiles`), or from a bounded sketch with
+    `approx`. Per-key rows keep exact grouped percentiles.
     """
     rows = df.filter(F.col(y).isNotNull() & F.col(p).isNotNull())
-    overall = _finish_metrics(rows.agg(*metric_aggs(y, p, approx)), []).select(
+    if approx:
+        whole = rows.agg(*metric_aggs(y, p, approx=True))
+    else:
+        p90, p95 = exact_quantiles(rows.select(F.abs(F.col(p) - F.col(y)).alias("_ae")), "_ae", [0.9, 0.95])
+        whole = rows.agg(*metric_aggs(y, p, quantiles=False)).withColumn(
+            "_pq", F.array(F.lit(p90).cast("double"), F.lit(p95).cast("double")))
+    overall = _finish_metrics(whole, []).select(
         F.lit("all").alias("scope"), F.lit(None).cast("bigint").alias(by or "key"), "*")
     if by is None:
         return overall
@@ -189,3 +196,63 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """
     top = df.orderBy(*order).limit(k)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def exact_quantiles(values: DataFrame, col: str, qs: Sequence[float], bins: int = 2048,
+                    small: int = 50_000) -> list[float | None]:
+    """Exact quantiles of one column over all rows, by distributed selection.
+
+    Linear interpolation at position q·(n−1), as NumPy does. Instead of one
+    task holding every distinct value, each pass histograms the candidate
+    range into `bins` equal-width bins (count, min and max per bin, combined
+    map-side), keeps the bin holding the wanted rank, and stops once at most
+    `small` values remain, which are then ranked exactly. Only per-bin counts
+    and that final slice reach the driver. NULL and NaN are ignored.
+    """
+    x = F.col(col).cast("double")
+    # Written once, so the passes below read one column instead of recomputing its lineage.
+    data = cut_lineage(values.select(x.alias("_x")).filter(F.col("_x").isNotNull() & ~F.isnan("_x")))
+    stats = data.agg(F.count(F.lit(1)).alias("n"), F.min("_x").alias("lo"), F.max("_x").alias("hi")).collect()[0]
+    n = stats["n"]
+    if n == 0:
+        return [None for _ in qs]
+
+    slices: dict[tuple, list[float]] = {}
+
+    def value_at(rank: int) -> float:
+        lo, hi, below, size = stats["lo"], stats["hi"], 0, n
+        while True:
+            if lo == hi:
+                return lo
+            part = data.filter(F.col("_x").between(lo, hi))
+            if size is None:
+                size = part.count()
+            if size <= small:
+                if (lo, hi) not in slices:
+                    slices[(lo, hi)] = [r[0] for r in part.orderBy("_x").collect()]
+                return slices[(lo, hi)][rank - below]
+            width = (hi - lo) / bins
+            b = F.least(F.floor((F.col("_x") - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int")
+            hist = sorted(part.groupBy(b.alias("b")).agg(F.count(F.lit(1)).alias("c"), F.min("_x").alias("mn"),
+                                                        F.max("_x").alias("mx")).collect())
+            before = (lo, hi)
+            for h in hist:
+                if rank - below < h["c"]:
+                    lo, hi, size = h["mn"], h["mx"], h["c"]
+                    break
+                below += h["c"]
+            if (lo, hi) == before:
+                # The range cannot shrink (values closer than floating-point bins can separate):
+                # take the rank with a distributed top-k instead.
+                return part.orderBy("_x").limit(rank - below + 1).collect()[-1][0]
+
+    out = []
+    cache: dict[int, float] = {}
+    for q in qs:
+        pos = q * (n - 1)
+        r0 = int(pos // 1)
+        r1 = min(r0 + 1, n - 1)
+        v0 = cache.setdefault(r0, value_at(r0))
+        v1 = v0 if r1 == r0 else cache.setdefault(r1, value_at(r1))
+        out.append(v0 + (v1 - v0) * (pos - r0))
+    return out

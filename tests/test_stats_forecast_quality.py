@@ -159,3 +159,17 @@ def test_permuted_copies_shuffle_within_buckets(spark):
     one = {r["rid"]: r["a"] for r in copies if r["feature"] == "a" and r["repeat"] == 1}
     two = {r["rid"]: r["a"] for r in copies if r["feature"] == "a" and r["repeat"] == 2}
     assert one != two
+
+
+@pytest.mark.parametrize("kind", ["continuous", "duplicates", "single", "equal"])
+def test_exact_quantiles_match_numpy(spark, kind):
+    import numpy as np
+    from stormpanel.operators.evaluate import exact_quantiles
+    rnd = random.Random(2)
+    xs = {"continuous": [rnd.gauss(0, 10) for _ in range(5000)],
+          "duplicates": [float(rnd.randint(0, 9)) for _ in range(5000)],
+          "single": [3.5], "equal": [2.0] * 300}[kind]
+    df = spark.createDataFrame([(x,) for x in xs] + [(None,), (float("nan"),)], "x double")
+    got = exact_quantiles(df, "x", [0.0, 0.025, 0.5, 0.9, 0.95, 1.0], bins=8, small=100)
+    want = np.percentile(np.array(xs), [0, 2.5, 50, 90, 95, 100])
+    assert all(abs(a - b) < 1e-9 for a, b in zip(got, want)), (got, list(want))
