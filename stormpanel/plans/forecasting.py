@@ -31,7 +31,8 @@ def seasonal_baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _seasonal_rows(Study(spark, data_dir))
 
 
-def _log_additive(s: Study, train_before: str = "2022-01-01", score_year: int = 2022) -> tuple[DataFrame, DataFrame]:
+def _log_additive(s: Study, train_before: str = "2022-01-01", score_year: int = 2022,
+                  approx: bool = False) -> tuple[DataFrame, DataFrame]:
     rows = features.add_rolling(s.bucketed, windows={7: 3, 28: 14})
     d = F.col("invoice_date")
     train = rows.filter(d < F.lit(train_before).cast("date"))
@@ -39,20 +40,23 @@ def _log_additive(s: Study, train_before: str = "2022-01-01", score_year: int =
     both = train.withColumn("_side", F.lit("train")).unionByName(score.withColumn("_side", F.lit("score")))
     m1 = forecast.seasonal_baseline(train, both, "oc_count", "m1")
     m1 = m1.withColumn("base", forecast.momentum_base())
-    effects = cut_lineage(forecast.fit_bucket_effects(m1.filter(F.col("_side") == "train")))
+    effects = cut_lineage(forecast.fit_bucket_effects(m1.filter(F.col("_side") == "train"), approx=approx))
     scored = forecast.apply_bucket_effects(m1.filter(F.col("_side") == "score"), effects)
     return scored.select(*KEY, F.col("oc_count").alias("actual"), "base", "pred"), effects
 
 
-def log_additive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekday mean × momentum × learned bucket effects; the fitted effects are written as a small table."""
+def log_additive_forecast(spark: SparkSession, data_dir: str, approx: bool = False) -> DataFrame:
+    """Weekday mean × momentum × learned bucket effects; the fitted effects are written as a small table.
+
+    `approx` takes the bucket-effect medians from a bounded sketch, for panels too large for exact medians.
+    """
     s = Study(spark, data_dir)
-    scored, effects = _log_additive(s)
+    scored, effects = _log_additive(s, approx=approx)
     write_table(effects.coalesce(1), os.path.join(run_dir(spark, "log_additive_forecast"), "bucket_effects"), "json")
     return scored
 
 
-def _intervals(s: Study) -> DataFrame:
+def _intervals(s: Study, approx: bool = False) -> DataFrame:
     """Weekday-mean forecast fitted before 2021, calibrated on 2021 residuals, scored on 2022."""
     labels = s.bucketed.select(*KEY, "severity_label")
     fit_before = F.col("invoice_date") < F.lit("2021-01-01").cast("date")
@@ -62,12 +66,15 @@ def _intervals(s: Study) -> DataFrame:
     pred = pred.select(*KEY, "severity_label", F.col("oc_count").alias("actual"), "pred")
     cal = pred.filter(F.year("invoice_date") == 2021)
     score = pred.filter(F.year("invoice_date") == 2022)
-    return forecast.residual_intervals(cal, score)
+    return forecast.residual_intervals(cal, score, approx=approx)
+
 
+def residual_intervals(spark: SparkSession, data_dir: str, approx: bool = False) -> DataFrame:
+    """2022 bounds from 2021 residual percentiles of a weekday-mean forecast, per bucketed severity label.
 
-def residual_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """2022 bounds from 2021 residual percentiles of a weekday-mean forecast, per bucketed severity label."""
-    return _intervals(Study(spark, data_dir)).select(*KEY, "severity_label", "pred", "lower", "upper")
+    `approx` takes the residual percentiles from a bounded sketch, for calibration sets too large for exact ones.
+    """
+    return _intervals(Study(spark, data_dir), approx).select(*KEY, "severity_label", "pred", "lower", "upper")
 
 
 def risk_widened_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +118,9 @@ def severity_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.try_divide(100.0 * gap, F.nullif(F.col("_n"), F.lit(0.0))).alias("mae_gap_pct"))
 
 
-def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def regression_metrics(spark: SparkSession, data_dir: str, approx: bool = False) -> DataFrame:
     """Error metrics of the weekday-mean forecast overall and per store."""
-    return evaluate.regression_metrics(_seasonal_rows(Study(spark, data_dir)))
+    return evaluate.regression_metrics(_seasonal_rows(Study(spark, data_dir)), approx=approx)
 
 
 def interval_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +131,7 @@ def interval_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.interval_metrics(rows)
 
 
-def error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_breakdown(spark: SparkSession, data_dir: str, approx: bool = False) -> DataFrame:
     """Errors of the weekday-mean forecast by store, month, weekday, severity and calendar risk."""
     s = Study(spark, data_dir)
     rows = _seasonal_rows(s).filter(F.col("actual").isNotNull())
@@ -132,7 +139,7 @@ def error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = s.with_calendar_risk(rows)
     dims = {"store": F.col("store_id"), "month": F.month("invoice_date"), "dow": dow("invoice_date"),
             "severity": F.col("severity"), "risk": F.when(F.col("p_abnormal") < 0.3, "low").otherwise("high")}
-    return evaluate.error_breakdown(rows, dims)
+    return evaluate.error_breakdown(rows, dims, approx=approx)
 
 
 def volume_quartile_errors(spark: SparkSession, data_dir: str) -> DataFrame:
