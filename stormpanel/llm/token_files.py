@@ -32,10 +32,34 @@ SEGMENT = ("part int, first_id long, doc_ids array<string>, doc_lengths array<lo
            "block_index binary, packed binary, exception_counts binary, exception_places binary, exceptions binary")
 
 
+def _pack(values: np.ndarray, width: int) -> np.ndarray:
+    """Pack rows of BLOCK values of `width` bits: 32 values in each of BLOCK / 32 lanes of 32-bit words."""
+    lanes = values.reshape(len(values), 32, -1)
+    words = np.zeros((len(values), width, lanes.shape[2]), np.uint32)
+    for i in range(32):
+        word, shift = divmod(i * width, 32)
+        words[:, word] |= lanes[:, i] << np.uint32(shift)
+        if shift + width > 32:
+            words[:, word + 1] |= lanes[:, i] >> np.uint32(32 - shift)
+    return words.reshape(len(values), -1)
+
+
+def _unpack(words: np.ndarray, width: int) -> np.ndarray:
+    """The rows of values that `_pack` packed."""
+    words = words.reshape(len(words), width, -1)
+    lanes = np.empty((len(words), 32, words.shape[2]), np.uint32)
+    for i in range(32):
+        word, shift = divmod(i * width, 32)
+        lanes[:, i] = words[:, word] >> np.uint32(shift)
+        if shift + width > 32:
+            lanes[:, i] |= words[:, word + 1] << np.uint32(32 - shift)
+    return lanes.reshape(len(words), -1) & np.uint32(2**width - 1)
+
+
 def pack_ids(ids: np.ndarray) -> dict[str, bytes]:
-    """The encoded parts of an array of unsigned 32-bit ids; the last block is filled with its first value."""
+    """The encoded parts of an array of unsigned 32-bit ids; the last block is filled up with the first id."""
     blocks = -(-len(ids) // BLOCK)
-    full = np.resize(ids[-1:], blocks * BLOCK).astype(np.uint32)
+    full = np.full(blocks * BLOCK, ids[0] if blocks else 0, np.uint32)
     full[:len(ids)] = ids
     full = full.reshape(blocks, BLOCK)
     minima = full.min(axis=1, initial=2**32 - 1)
@@ -43,17 +67,16 @@ def pack_ids(ids: np.ndarray) -> dict[str, bytes]:
     at = int(np.ceil(PACKED_SHARE * BLOCK)) - 1
     high = np.partition(rest, at, axis=1)[:, at] if blocks else np.zeros(0, np.uint32)
     widths = np.frexp(high.astype(float))[1].astype(np.uint8)
-    starts = np.concatenate([[0], np.cumsum(widths.astype(np.int64) * BLOCK // 8)])
-    packed = np.zeros(starts[-1], np.uint8)
+    starts = np.concatenate([[0], np.cumsum(widths.astype(np.int64) * BLOCK // 32)])
+    packed = np.zeros(starts[-1], np.uint32)
     for width in np.unique(widths[widths > 0]).tolist():
         rows = np.flatnonzero(widths == width)
-        bits = np.unpackbits(rest[rows].astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")
-        body = np.packbits(bits[:, :width].reshape(len(rows), -1), axis=1, bitorder="little")
+        body = _pack(rest[rows] & np.uint32(2**width - 1), width)
         packed[starts[rows][:, None] + np.arange(body.shape[1])] = body
     over = (rest.astype(np.uint64) >> widths.astype(np.uint64)[:, None]).astype("<u4")
     row, place = np.nonzero(over)
     return {"minima": minima.astype("<u4").tobytes(), "widths": widths.tobytes(),
-            "block_index": starts[:-1].astype("<u8").tobytes(), "packed": packed.tobytes(),
+            "block_index": starts[:-1].astype("<u8").tobytes(), "packed": packed.astype("<u4").tobytes(),
             "exception_counts": np.bincount(row, minlength=blocks).astype(np.uint8).tobytes(),
             "exception_places": place.astype(np.uint8).tobytes(), "exceptions": over[row, place].tobytes()}
 
@@ -61,14 +84,11 @@ def pack_ids(ids: np.ndarray) -> dict[str, bytes]:
 def unpack_ids(parts: dict[str, bytes], count: int) -> np.ndarray:
     """The `count` ids that `pack_ids` encoded."""
     minima, widths = np.frombuffer(parts["minima"], "<u4"), np.frombuffer(parts["widths"], np.uint8)
-    starts, packed = np.frombuffer(parts["block_index"], "<u8"), np.frombuffer(parts["packed"], np.uint8)
+    starts, packed = np.frombuffer(parts["block_index"], "<u8"), np.frombuffer(parts["packed"], "<u4")
     rest = np.zeros((len(minima), BLOCK), np.uint32)
     for width in np.unique(widths[widths > 0]).tolist():
         rows = np.flatnonzero(widths == width)
-        body = packed[starts[rows][:, None].astype(np.int64) + np.arange(width * BLOCK // 8)]
-        bits = np.zeros((len(rows) * BLOCK, 32), np.uint8)
-        bits[:, :width] = np.unpackbits(body, axis=1, bitorder="little").reshape(-1, width)
-        rest[rows] = np.packbits(bits, axis=1, bitorder="little").view("<u4").reshape(len(rows), BLOCK)
+        rest[rows] = _unpack(packed[starts[rows][:, None].astype(np.int64) + np.arange(width * BLOCK // 32)], width)
     counts = np.frombuffer(parts["exception_counts"], np.uint8)
     row = np.repeat(np.arange(len(minima)), counts)
     high = np.frombuffer(parts["exceptions"], "<u4").astype(np.uint64) << widths[row].astype(np.uint64)

@@ -40,7 +40,7 @@ class CachedEncoder:
     def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]],
                  split: Callable[[str], Iterator[str] | list[str]] = common_pieces, room: int = 24_000_000):
         self._encode, self._split, self._room = encode_pieces, split, room
-        self._units: dict[str, bytes | None] = {}
+        self._units: dict[str, bytes | bool] = {}  # False: the unit can't be cut off
         self._pieces: dict[str, bytes] = {}
         self._held = 0
 
@@ -49,11 +49,14 @@ class CachedEncoder:
         cut = [_BEFORE_WORD.split(t) if "\0" in t else t.replace(" ", "\0 ").split("\0") for t in texts]
         if self._held > self._room:
             self._units, self._pieces, self._held = {}, {}, 0
-        self._learn(set(chain.from_iterable(cut)).difference(self._units))
+        known = self._units.get
+        found = [list(map(known, units)) for units in cut]
+        self._learn({u for units, ids in zip(cut, found, strict=True) if None in ids
+                     for u, x in zip(units, ids, strict=True) if x is None})
         out = []
-        for text, units in zip(texts, cut, strict=True):
+        for text, units, ids in zip(texts, cut, found, strict=True):
             try:
-                out.append(b"".join(map(self._units.__getitem__, units)))
+                out.append(b"".join(map(known, units) if None in ids else ids))
             except TypeError:  # a space before white space: the cut there would change ids
                 parts = [list(self._split(u)) for u in _BEFORE_WORD.split(text)]
                 self._learn_pieces(set(chain.from_iterable(parts)))
@@ -64,11 +67,11 @@ class CachedEncoder:
         parts = {}
         for u in units:
             irregular = u[:1] == " " and not u[1:2].strip()
-            parts[u] = None if irregular else list(self._split(u))
-        self._learn_pieces(set(chain.from_iterable(p for p in parts.values() if p)))
+            parts[u] = [] if irregular else list(self._split(u))
+        self._learn_pieces(set(chain.from_iterable(parts.values())))
         pieces = self._pieces
         for u, p in parts.items():
-            self._units[u] = None if p is None else pieces[p[0]] if len(p) == 1 else b"".join([pieces[x] for x in p])
+            self._units[u] = pieces[p[0]] if len(p) == 1 else b"".join([pieces[x] for x in p]) if p or not u else False
             self._held += len(u) + 4
 
     def _learn_pieces(self, pieces: set[str]) -> None:
@@ -96,9 +99,13 @@ def file_encoder(path: str) -> CachedEncoder:
 
         def encode(pieces: list[str]) -> list[bytes]:
             found = []
-            for i in range(0, len(pieces), 2000):
-                batch = tokenizer.encode_batch_fast(pieces[i:i + 2000], add_special_tokens=False)
-                found += [np.array(x.ids, ID_TYPE).tobytes() for x in batch]
+            for i in range(0, len(pieces), 500):  # one call for many words: their ids are told apart by word number
+                words = pieces[i:i + 500]
+                coded = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+                ids = np.array(coded.ids, ID_TYPE).tobytes()
+                lengths = np.bincount(np.array(coded.word_ids, np.int64), minlength=len(words))
+                ends = (4 * np.cumsum(lengths)).tolist()
+                found += [ids[a:b] for a, b in zip([0, *ends], ends)]
             return found
 
         _LOADED[path] = CachedEncoder(encode)
