@@ -71,7 +71,7 @@ def apply_bucket_effects(score: DataFrame, effects: DataFrame, base: str = "base
 def momentum_base(m1: str = "m1", roll_short: str = "oc_roll7", roll_long: str = "oc_roll28") -> Column:
     """Weekday baseline × recent momentum (short / long trailing mean, clipped to [0.7, 1.3]), at least 1e-6."""
     ratio = F.try_divide(F.col(roll_short), F.nullif(F.col(roll_long), F.lit(0.0)))
-    ratio = F.coalesce(F.least(F.greatest(ratio, F.lit(0.7)), F.lit(1.3)), F.lit(1.0))
+    ratio = F.when(ratio.isNull(), 1.0).otherwise(F.least(F.greatest(ratio, F.lit(0.7)), F.lit(1.3)))
     return F.greatest(F.lit(1e-6), F.col(m1) * ratio)
 
 

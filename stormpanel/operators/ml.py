@@ -110,7 +110,8 @@ def boosted(loss: str = "squared", rate: float = 0.05, rounds: int = 60, depth:
                        maxIter=rounds, maxDepth=depth, minInstancesPerNode=min_rows, subsamplingRate=subsample,
                        seed=seed, maxBins=64)
     if validation_col:
-        gbt.setValidationIndicatorCol(validation_col)
+        # Any gain goes on: at a low rate no single round gains the 1 % that MLlib asks for by default.
+        gbt.setValidationIndicatorCol(validation_col).set(gbt.validationTol, 0.0)
     return gbt
 
 

@@ -30,7 +30,7 @@ def store_growth(facts: DataFrame, base_year: int = 2021, prior_year: int = 2019
 
 def clipped_growth(raw: Column, lo: float = GROWTH_CLIP[0], hi: float = GROWTH_CLIP[1]) -> Column:
     """Growth clipped to [lo, hi]; 1 when undefined."""
-    return F.coalesce(F.least(F.greatest(raw, F.lit(lo)), F.lit(hi)), F.lit(1.0))
+    return F.when(raw.isNull(), 1.0).otherwise(F.least(F.greatest(raw, F.lit(lo)), F.lit(hi)))
 
 
 def trend_baseline(facts: DataFrame, base_year: int = 2021, prior_year: int = 2019,

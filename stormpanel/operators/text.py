@@ -62,9 +62,9 @@ def store_briefings(profiles: DataFrame, history: DataFrame, forecast_days: Data
     base_lines = _lines(base, "store_id", F.col("_d"),
                         F.format_string("  %s: %d OC", F.col("day"), F.bround("baseline", 0).cast("bigint")),
                         "baseline_lines")
-    hist_lines = _lines(history, "store_id", F.col("condition"),
+    hist_lines = _lines(history.where("pct_vs_normal IS NOT NULL"), "store_id", F.col("condition"),
                         F.format_string("  %s: %+.1f%% (%d days)", F.col("condition"),
-                                        F.coalesce("pct_vs_normal", F.lit(0.0)), F.col("n_days")),
+                                        F.col("pct_vs_normal"), F.col("n_days")),
                         "history_lines")
     fc_lines = _lines(forecast_days, "store_id", F.col("forecast_date"),
                       F.format_string("  %s %s: %s, %.1f°C, %.1f mm, wind %.1f km/h",

@@ -29,7 +29,7 @@ WEATHER = ["tavg", "tmin", "tmax", "prcp", "snow", "wspd", "temp_range", "is_fre
            "has_high_wind", "severity"]
 WEATHER_MEMORY = ["heavy_rain_lag1", "heavy_rain_lag2", "heavy_rain_lag3", "heavy_snow_lag1", "heavy_snow_lag2",
                   "heavy_snow_lag3", "severity_lag1", "severity_lag2", "severity_lag3", "severity_3day",
-                  "post_heavy_snow", "post_heavy_rain", "heavy_rain_next", "heavy_snow_next",
+                  "post_heavy_snow", "post_heavy_rain",
                   "days_since_heavy_rain", "days_since_heavy_snow", "tavg_anom_30"]
 DEMAND_LAGS = ["oc_lag1", "oc_lag7", "oc_lag14", "oc_lag28", "inv_lag1", "inv_lag7", "fleet_lag1", "fleet_lag7",
                "oc_roll7", "oc_roll14", "oc_roll28", "oc_std7", "oc_ratio_lag1", "fleet_ratio_lag1",

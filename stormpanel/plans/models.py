@@ -99,8 +99,7 @@ BUCKETED_CATEGORIES = ["rain_bucket", "snow_bucket", "heat_bucket", "cold_bucket
 def _one_hot(train: DataFrame, cols: list[str]):
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc")
            for c in cols]
-    enc = OneHotEncoder(inputCols=[f"{c}_idx" for c in cols], outputCols=[f"{c}_oh" for c in cols], dropLast=True,
-                        handleInvalid="keep")
+    enc = OneHotEncoder(inputCols=[f"{c}_idx" for c in cols], outputCols=[f"{c}_oh" for c in cols], dropLast=True)
     filled = train.fillna("missing", subset=cols)
     return Pipeline(stages=[*idx, enc]).fit(filled)
 

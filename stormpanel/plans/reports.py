@@ -361,11 +361,13 @@ def demand_describe(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in DESCRIBE_COLUMNS]))
                           .alias("_p")).select("_oc", "_p.*")
     both = F.col("v").isNotNull() & F.col("_oc").isNotNull()
+    v, oc_there = F.when(both, F.col("v")), F.when(both, F.col("_oc"))
     return long.groupBy("column_name").agg(
         F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"), F.min("v").alias("min"),
         F.percentile("v", F.lit(0.25)).alias("q25"), F.percentile("v", F.lit(0.5)).alias("median"),
         F.percentile("v", F.lit(0.75)).alias("q75"), F.max("v").alias("max"),
-        F.corr(F.when(both, F.col("v")), F.when(both, F.col("_oc"))).alias("corr_with_oc"))
+        F.try_divide(F.covar_pop(v, oc_there), F.nullif(F.stddev_pop(v) * F.stddev_pop(oc_there), F.lit(0.0)))
+        .alias("corr_with_oc"))
 
 
 # -- approximate statistics for very large inputs -------------------------------------

@@ -20,7 +20,7 @@ la_dow AS (SELECT store_id, isodow(invoice_date) AS wd, avg(oc_count) AS m FROM
 la_store AS (SELECT store_id, avg(oc_count) AS m FROM la_train GROUP BY 1),
 la_b AS (
   SELECT r.*, greatest(1e-6, coalesce(d.m, s.m, (SELECT avg(oc_count) FROM la_train))
-         * coalesce(least(greatest(CASE WHEN r28 = 0 THEN NULL ELSE r7 / r28 END, 0.7), 1.3), 1.0)) AS base
+         * CASE WHEN r7 / nullif(r28, 0) IS NULL THEN 1.0 ELSE least(greatest(r7 / r28, 0.7), 1.3) END) AS base
   FROM la_rows r LEFT JOIN la_dow d ON r.store_id = d.store_id AND isodow(r.invoice_date) = d.wd
   LEFT JOIN la_store s ON r.store_id = s.store_id
   WHERE r.invoice_date < DATE '2022-01-01' OR year(r.invoice_date) = 2022

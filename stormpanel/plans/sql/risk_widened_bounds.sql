@@ -11,7 +11,7 @@ g AS (
   FROM facts GROUP BY store_id
 ),
 bl AS (
-  SELECT base.store_id, dow, b * coalesce(least(greatest(CASE WHEN y0 = 0 THEN NULL ELSE y1 / y0 END, 0.85), 1.05), 1.0) AS baseline
+  SELECT base.store_id, dow, b * CASE WHEN y1 / nullif(y0, 0) IS NULL THEN 1.0 ELSE least(greatest(y1 / y0, 0.85), 1.05) END AS baseline
   FROM base JOIN g ON base.store_id = g.store_id
 ),
 k AS (

@@ -10,7 +10,7 @@ g AS (
   FROM facts GROUP BY store_id
 ),
 gr AS (
-  SELECT store_id, coalesce(least(greatest(CASE WHEN y0 = 0 THEN NULL ELSE y1 / y0 END, 0.85), 1.05), 1.0) AS growth FROM g
+  SELECT store_id, CASE WHEN y1 / nullif(y0, 0) IS NULL THEN 1.0 ELSE least(greatest(y1 / y0, 0.85), 1.05) END AS growth FROM g
 )
 SELECT f.store_id, f.invoice_date, CAST(isodow(f.invoice_date) - 1 AS INTEGER) AS dow, gr.growth,
        base.b * gr.growth AS baseline,

@@ -9,7 +9,7 @@ g AS (
   FROM facts GROUP BY store_id
 ),
 gr AS (
-  SELECT store_id, coalesce(least(greatest(CASE WHEN y0 = 0 THEN NULL ELSE y1 / y0 END, 0.85), 1.05), 1.0) AS growth FROM g
+  SELECT store_id, CASE WHEN y1 / nullif(y0, 0) IS NULL THEN 1.0 ELSE least(greatest(y1 / y0, 0.85), 1.05) END AS growth FROM g
 ),
 wk AS (SELECT base.store_id, dow, b * growth AS w FROM base JOIN gr ON base.store_id = gr.store_id),
 st AS (SELECT store_id, avg(w) AS s FROM wk GROUP BY store_id),

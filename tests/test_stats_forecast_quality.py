@@ -173,3 +173,13 @@ def test_exact_quantiles_match_numpy(spark, kind):
     got = exact_quantiles(df, "x", [0.0, 0.025, 0.5, 0.9, 0.95, 1.0], bins=8, small=100)
     want = np.percentile(np.array(xs), [0, 2.5, 50, 90, 95, 100])
     assert all(abs(a - b) < 1e-9 for a, b in zip(got, want)), (got, list(want))
+
+
+def test_undefined_growth_and_momentum_are_one(spark):
+    from stormpanel.operators.forecast import momentum_base
+    from stormpanel.operators.profiles import clipped_growth
+    rows = spark.createDataFrame([(None, 10.0, None, 5.0), (0.5, 10.0, 1.0, 0.0), (2.0, 10.0, 9.0, 3.0)],
+                                 "raw double, m1 double, oc_roll7 double, oc_roll28 double")
+    found = rows.select(clipped_growth(F.col("raw")).alias("growth"), momentum_base().alias("base")).collect()
+    assert [r.growth for r in found] == [1.0, 0.85, 1.05]
+    assert [r.base for r in found] == [10.0, 10.0, 13.0]
