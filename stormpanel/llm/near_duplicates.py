@@ -9,8 +9,8 @@ sets form one class, and classes are compared:
 * the sketch of the union estimates the similarity, and drops most others;
 * full sets confirm every link.
 
-First every class is compared with a few heads of one of its long lists only, another one each time. What these links join needs no further comparison within itself, so a large group of
-near copies costs some comparisons a member, not one for every pair.
+First every class is compared with a few heads of one of its long lists only. What these links join needs no further
+comparison within itself, so a large group of near copies costs some comparisons a member, not one for every pair.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Row, SparkSession, functions as F
 
 from stormpanel.llm.frames import read_table, text_slices, written
 from stormpanel.llm.shingles import shingle_sets
@@ -29,8 +29,8 @@ SIMILARITY = 0.75
 SKETCH = 64
 # Standard errors that sampling may take from an overlap before a link is missed: about one in a million.
 CARE = 4.6
-# Heads that stand for a list in each of the first rounds, about; shorter lists are compared in full.
-HEADS = (4, 40)
+# Heads that stand for a list in the first round, about; shorter lists are compared in full.
+HEADS = 16
 # Lists longer than this are not compared in full: full sets give their members more selective lists.
 LONG_LIST = 40
 _ERROR = CARE * (SKETCH * SIMILARITY * (1 - SIMILARITY)) ** 0.5
@@ -63,9 +63,10 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
 
 
 def rare_values(sets: DataFrame, needed: Column) -> DataFrame:
-    """Lists to search: value, class and size, for the rarest `members` that a similar class must share one of.
+    """Lists to search: value, class, size and rest, for the rarest `members` that a similar class must share one of.
 
-    `needed` is how many members any two similar classes have in common.
+    `needed` is how many members any two similar classes have in common; `rest` counts the members from this value on
+    in order of rarity, which is the most that two classes share if this value is the first they have in common.
     """
     values = sets.select("class", F.explode("members").alias("value"))
     shared = values.groupBy("value").agg(F.count("*").alias("classes")).where("classes > 1")
@@ -74,8 +75,9 @@ def rare_values(sets: DataFrame, needed: Column) -> DataFrame:
     own = values.join(shared, "value").groupBy("class") \
         .agg(F.sort_array(F.collect_list(F.struct("classes", "value"))).alias("common")).join(places, "class")
     taken = F.greatest(F.size("common") - F.col("left_over"), F.lit(0)).cast("int")
-    return own.select(F.explode(F.slice("common", 1, taken)).alias("at"), "class", "size") \
-        .select("at.value", "class", "size")
+    return own.select(F.posexplode(F.slice("common", 1, taken)).alias("place", "at"), "class", "size",
+                      F.size("common").alias("held")) \
+        .select("at.value", "class", "size", (F.col("held") - F.col("place")).cast("long").alias("rest"))
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -83,7 +85,11 @@ def connected(links: DataFrame) -> DataFrame:
 
     Each step hangs neighbours on the smallest class next to them, until every class hangs on its component's smallest.
     """
-    edges = written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    def state(x: DataFrame) -> Row:
+        return x.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    before = None
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
@@ -92,10 +98,10 @@ def connected(links: DataFrame) -> DataFrame:
         smaller = larger.join(lowest, "a")
         after = written(smaller.select("a", F.col("low").alias("b"))
                         .union(smaller.where("b <> low").select("b", "low")).distinct(), "links")
-        state = lambda x: x.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state(after) == state(edges):
+        now = state(after)
+        if now == before:
             break
-        edges = after
+        edges, before = after, now
     return edges.select(F.col("a").alias("class"), F.col("b").alias("component")) \
         .union(edges.select("b", "b").distinct())
 
@@ -141,26 +147,27 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         .select("a", "b", "set_a", "set_b").mapInPandas(compare, "a long, b long")
 
 
-def _open_lists(lists: DataFrame, links: DataFrame | None) -> DataFrame:
+def _open_lists(lists: DataFrame, links: DataFrame) -> DataFrame:
     """Lists whose members are not all joined by `links` yet, with each member's component."""
-    if links is None:
-        return lists.withColumn("component", F.col("class"))
     joined = lists.join(connected(links), "class", "left").withColumn("component", F.coalesce("component", "class"))
     mixed = joined.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low < high").select("value")
     return written(joined.join(mixed, "value"), "open-lists")
 
 
-def _more_links(members: DataFrame, heads: DataFrame, links: DataFrame | None, classes: DataFrame,
-                sets: DataFrame) -> DataFrame:
-    """`links` and those between members and heads of the same lists that lie in different components."""
-    others = heads.select("value", F.col("class").alias("b"), F.col("size").alias("other"),
-                          F.col("component").alias("other_component"))
-    near = F.least("size", "other") >= SIMILARITY * F.greatest("size", "other")
-    pairs = members.join(others, "value").where(near & (F.col("component") != F.col("other_component"))) \
-        .select(F.least("class", "b").alias("a"), F.greatest("class", "b").alias("b")).distinct()
-    found = _confirmed(written(_estimated(pairs, classes), "pairs"), sets)
-    return written(found if links is None else links.union(found), "found-links")
+def _meetings(members: DataFrame, others: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a member and another one on the same list that may be similar and lie in different components."""
+    others = others.select("value", F.col("class").alias("b"), F.col("size").alias("size_b"),
+                           F.col("rest").alias("rest_b"), F.col("component").alias("component_b"))
+    possible = F.least("rest", "rest_b") * (1 + SIMILARITY) >= (F.col("size") + F.col("size_b")) * SIMILARITY
+    return members.join(others, "value").where(possible & (F.col("component") != F.col("component_b"))) \
+        .select(F.col("class").alias("a"), "b")
+
+
+def _links(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of the pairs that are similar."""
+    distinct = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return written(_confirmed(written(_estimated(distinct, classes), "pairs"), sets), "found-links")
 
 
 def near_duplicate_components(documents: DataFrame) -> DataFrame:
@@ -176,23 +183,23 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     lists = written(rare_values(classes, _needed_overlap(F.col("size"))), "lists")
     sets = written(_full_sets(lists.select("class").distinct(), classes, documents), "shingle-sets")
     lengths = lists.groupBy("value").agg(F.count("*").alias("length"))
-    measured = written(lists.join(lengths, "value"), "measured-lists")
-    links = None
-    for number, heads in enumerate(HEADS):
-        # Lists of about equal length are chosen among by a hash of their value, on which similar classes agree.
-        choice = F.struct(F.floor(F.log2("length")), F.xxhash64("value", F.lit(number)), "length", "value")
-        members = _open_lists(measured.groupBy("class", "size").agg(F.max(choice).alias("at"))
-                              .select("class", "size", "at.length", "at.value"), links)
-        draw = F.pmod(F.xxhash64("class", F.lit(number)), F.lit(1_000_000)) / 1_000_000
-        links = _more_links(members, members.where(draw * F.col("length") < heads), links, classes, sets)
+    # A sketch is a sample: its order bounds nothing about full sets, which may share all they have.
+    measured = written(lists.withColumn("rest", F.col("size")).join(lengths, "value"), "measured-lists")
+    # Lists of about equal length are chosen among by a hash of their value, on which similar classes agree.
+    choice = F.struct(F.floor(F.log2("length")), F.xxhash64("value"), "length", "value")
+    longest = measured.groupBy("class", "size").agg(F.max(choice).alias("at")).select(
+        "class", "size", "at.length", "at.value", F.col("size").alias("rest"), F.col("class").alias("component"))
+    draw = F.pmod(F.xxhash64("class"), F.lit(1_000_000)) / 1_000_000
+    links = _links(_meetings(longest, longest.where(draw * F.col("length") < HEADS)), classes, sets)
     # Whatever is still apart is compared with all of its short lists, and instead of the long ones with those that the
     # rarest quarter of the full sets gives.
     members = _open_lists(measured, links)
-    links = _more_links(*[members.where(F.col("length") <= LONG_LIST)] * 2, links, classes, sets)
-    crowded = members.where(F.col("length") > LONG_LIST).select("class").distinct()
-    exact = written(rare_values(sets.join(crowded, "class"), F.ceil(F.col("size") * SIMILARITY)), "lists")
-    members = _open_lists(exact, links)
-    links = _more_links(members, members, links, classes, sets)
+    short = members.where(F.col("length") <= LONG_LIST)
+    crowded = members.where(F.col("length") > LONG_LIST).select("class", "component").distinct()
+    exact = written(rare_values(sets.join(crowded, "class"), F.ceil(F.col("size") * SIMILARITY))
+                    .join(crowded, "class"), "exact-lists")
+    pairs = _meetings(short, short).where("a < b").union(_meetings(exact, exact).where("a < b"))
+    links = links.union(_links(pairs, classes, sets))
 
     of_class = classes.join(connected(links), "class", "left").select(
         "set_key", "doc_id", F.coalesce("component", "class").alias("component"))

@@ -1,4 +1,4 @@
-"""Word-shingle sets of whole texts as sorted 64-bit hashes, computed for many texts at once."""
+"""Word-shingle sets of whole texts as sorted 63-bit hashes, computed for many texts at once."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ def _powers(base: int, count: int) -> np.ndarray:
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * _MIX[0]
     x = (x ^ (x >> np.uint64(27))) * _MIX[1]
-    return x ^ (x >> np.uint64(31))
+    return (x ^ (x >> np.uint64(31))) >> np.uint64(1)  # 63 bits: signed and unsigned order agree
 
 
 def shingle_sets(texts: list[str]) -> list[np.ndarray]:
