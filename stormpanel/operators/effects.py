@@ -137,12 +137,11 @@ def store_history_conditions() -> list[tuple[str, Column]]:
 STORE_NORMAL = "Normal (no weather)"
 
 
-def store_history(flagged: DataFrame, min_days: int = 5, target: str = "oc_count") -> DataFrame:
-    """Per store and condition on normal-demand days: n, mean (1 dp) and % against the store's calm-day mean.
+def store_condition_means(flagged: DataFrame, min_days: int = 5, target: str = "oc_count") -> DataFrame:
+    """Per store and condition on normal-demand days: n_days, mean and pct against the store's calm-day mean.
 
-    The percentage uses unrounded means and is NULL when the store has no
-    severity-0 day. Grouping is by store first, so it reuses the store
-    partitioning.
+    `pct` is NULL when the store has no severity-0 day. Grouping is by store
+    first, so it reuses the store partitioning.
     """
     days = flagged.filter((F.col("is_abnormal") == 0) & (F.col(target) > 0))
     per = (tag_conditions(days, store_history_conditions())
@@ -151,10 +150,24 @@ def store_history(flagged: DataFrame, min_days: int = 5, target: str = "oc_count
     normal = F.max(F.when(F.col("condition") == STORE_NORMAL, F.col("_avg"))).over(Window.partitionBy("store_id"))
     per = per.withColumn("_normal", normal)
     return (per.filter(F.col("n_days") >= min_days)
-            .select("store_id", "condition", F.col("n_days").cast("bigint"),
-                    F.round("_avg", 1).alias("avg_oc"),
-                    F.round(F.try_divide(100.0 * (F.col("_avg") - F.col("_normal")), F.col("_normal")), 1)
-                    .alias("pct_vs_normal")))
+            .select("store_id", "condition", F.col("n_days").cast("bigint"), F.col("_avg").alias("mean"),
+                    F.try_divide(100.0 * (F.col("_avg") - F.col("_normal")), F.col("_normal")).alias("pct")))
+
+
+def store_history(flagged: DataFrame, min_days: int = 5, target: str = "oc_count") -> DataFrame:
+    """`store_condition_means` as shown to store managers: means and percentages rounded to one decimal."""
+    return store_condition_means(flagged, min_days, target).select(
+        "store_id", "condition", "n_days", F.round("mean", 1).alias("avg_oc"), F.round("pct", 1).alias("pct_vs_normal"))
+
+
+def region_history(per_store: DataFrame, stores: DataFrame) -> DataFrame:
+    """Per region and condition: the plain mean over stores of `store_condition_means`, with a normal 95% CI."""
+    regions = stores.filter(F.col("region_id").isNotNull()).select("store_id", "region_id")
+    agg = per_store.filter(F.col("pct").isNotNull()).join(regions, "store_id").groupBy("region_id", "condition").agg(
+        F.count(F.lit(1)).alias("n_stores"), F.sum("n_days").alias("n_days"), F.avg("pct").alias("mean_pct"),
+        F.stddev_samp("pct").alias("_s"))
+    lo, hi = normal_ci("mean_pct", "_s", "n_stores")
+    return agg.select("region_id", "condition", "n_stores", "n_days", "mean_pct", lo.alias("ci_low"), hi.alias("ci_high"))
 
 
 def impact_by_group(clean: DataFrame, group: str, condition: Column, min_days: int = 50,

@@ -11,11 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormpanel.functions.stats import quantile
+from stormpanel.functions.stats import cut_right_closed, quantile
 from stormpanel.operators.effects import one_row_join, tag_conditions
 from stormpanel.storage import cut_lineage
 
 
+# Right-closed bins of daily volume.
+VOLUME_EDGES = [0, 10, 30, 60, 100, 200]
+
+
 def _err(y: str, p: str) -> tuple[Column, Column]:
     e = F.col(p) - F.col(y)
     return e, F.abs(e)
@@ -256,3 +260,45 @@ def exact_quantiles(values: DataFrame, col: str, qs: Sequence[float], bins: int
         v1 = v0 if r1 == r0 else cache.setdefault(r1, value_at(r1))
         out.append(v0 + (v1 - v0) * (pos - r0))
     return out
+
+
+def volume_bin_errors(df: DataFrame, y: str = "actual", p: str = "pred") -> DataFrame:
+    """Errors by how busy the day really was; days outside all bins are left out."""
+    e, ae = _err(y, p)
+    return df.withColumn("volume_bin", cut_right_closed(y, VOLUME_EDGES)).filter(F.col("volume_bin").isNotNull()) \
+        .groupBy("volume_bin").agg(F.count(F.lit(1)).alias("n"), F.avg(y).alias("mean_actual"),
+                                   F.avg(p).alias("mean_pred"), F.avg(ae).alias("mae"), F.avg(e).alias("bias"))
+
+
+def forecast_scoreboard(compared: DataFrame, names: tuple[str, str]) -> DataFrame:
+    """Metrics of the two forecasts of `compare_forecasts` side by side; gains are against the first one."""
+    y = F.col("actual")
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for side, other in ("ab", "ba"):
+        e, ae = F.col(f"pred_{side}") - y, F.col(f"err_{side}")
+        aggs += [F.avg(ae).alias(f"mae_{side}"), F.sqrt(F.avg(e * e)).alias(f"rmse_{side}"), F.avg(e).alias(f"bias_{side}"),
+                 (100.0 * F.avg(F.when(y >= 1, ae / y))).alias(f"mape_{side}"),
+                 F.count_if(ae < F.col(f"err_{other}")).alias(f"n_better_{side}")]
+    rows = F.array(*[F.struct(
+        F.lit(name).alias("forecast"), "n", *[F.col(f"{m}_{side}").alias(m) for m in ("mae", "rmse", "bias", "mape", "n_better")],
+        (F.col("mae_a") - F.col(f"mae_{side}")).alias("mae_gain"), (F.col("mape_a") - F.col(f"mape_{side}")).alias("mape_gain"))
+        for name, side in zip(names, "ab", strict=True)])
+    return compared.agg(*aggs).select(F.inline(rows))
+
+
+def target_diagnostics(df: DataFrame, y: str = "actual", p: str = "pred") -> DataFrame:
+    """One row on a forecast: error, bias, its worst month and store, errors at small and large stores, and misses each way."""
+    e, ae = _err(y, p)
+    rows = df.filter(F.col(y).isNotNull())
+    out = rows.agg(F.count(F.lit(1)).alias("n"), F.avg(ae).alias("mae"), F.avg(e).alias("bias"),
+                   F.count_if(e < 0).alias("n_under"), F.count_if(e > 0).alias("n_over"))
+    for name, value in (("month", F.month("invoice_date")), ("store", F.col("store_id"))):
+        worst = F.max(F.struct("mae", (-F.col("value")).alias("value")))  # ties go to the smaller number
+        worst = rows.groupBy(value.alias("value")).agg(F.avg(ae).alias("mae")).agg(worst.alias("_w"))
+        out = one_row_join(out, worst.select((-F.col("_w.value")).alias(f"worst_{name}"),
+                                             F.col("_w.mae").alias(f"worst_{name}_mae")))
+    by_size = volume_quartile_errors(rows, y, p).agg(
+        F.max(F.when(F.col("quartile") == 1, F.col("mae"))).alias("low_volume_mae"),
+        F.max(F.when(F.col("quartile") == 4, F.col("mae"))).alias("very_high_volume_mae"))
+    return one_row_join(out, by_size).select("n", "mae", "bias", "worst_month", "worst_month_mae", "worst_store",
+                                             "worst_store_mae", "low_volume_mae", "very_high_volume_mae", "n_under", "n_over")

@@ -162,6 +162,21 @@ PRODUCTION_INTERACTIONS = [
 ]
 
 
+def add_bucketed_interactions(df: DataFrame) -> DataFrame:
+    """Extreme weather buckets on weekends and under capacity pressure, and snow in frost.
+
+    A NULL capacity pressure gives NULL, whatever the flag.
+    """
+    flags = {"heavy_rain": F.col("rain_bucket") == "rain_heavy", "heavy_snow": F.col("snow_bucket") == "snow_heavy",
+             "freezing": F.col("tmin") <= 0, "extreme_heat": F.col("heat_bucket") == "heat_extreme",
+             "extreme_cold": F.col("cold_bucket") == "cold_vcold"}
+    weekend = dow("invoice_date") >= 5
+    return df.withColumns({
+        **{f"{n}_weekend": flag(flags[n] & weekend) for n in ("heavy_rain", "heavy_snow", "extreme_heat")},
+        "snow_freezing": F.coalesce("snow", F.lit(0.0)) * flag(flags["freezing"]),
+        **{f"{n}_capacity": flag(x) * F.col("capacity_pressure") for n, x in flags.items()}})
+
+
 def add_interactions(df: DataFrame, pairs: Sequence[tuple[str, str, str]] = PRODUCTION_INTERACTIONS) -> DataFrame:
     """Products of column pairs as doubles; a NULL factor gives NULL."""
     return df.withColumns({o: F.col(a).cast("double") * F.col(b).cast("double") for o, a, b in pairs})

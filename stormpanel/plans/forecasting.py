@@ -159,6 +159,25 @@ def forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.compare_forecasts(_seasonal_rows(s), b)
 
 
+def forecast_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics of the weekday-mean and log-additive forecasts side by side on exactly the same store-days."""
+    return evaluate.forecast_scoreboard(forecast_comparison(spark, data_dir), ("seasonal", "log_additive"))
+
+
+def volume_bin_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the weekday-mean forecast on quiet and busy days."""
+    return evaluate.volume_bin_errors(_seasonal_rows(Study(spark, data_dir)))
+
+
+def target_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diagnostic summary of the weekday-mean forecasts of invoices and of oil changes."""
+    s = Study(spark, data_dir)
+    invoices, oil_changes = (
+        evaluate.target_diagnostics(s.seasonal(target=t).select(*KEY, F.col(t).alias("actual"), "pred"))
+        .select(F.lit(t).alias("target"), "*") for t in ("invoice_count", "oc_count"))
+    return invoices.unionByName(oil_changes)
+
+
 def error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of absolute forecast error in 50 equal-width bins."""
     return evaluate.error_histogram(_seasonal_rows(Study(spark, data_dir)), bins=50)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormpanel.operators import quality
+from stormpanel.operators import quality, served
 from stormpanel.plans.study import Study
 from stormpanel.sources.landed import ingest_weather_files
 from stormpanel.sources.tables import write_table
@@ -78,3 +78,16 @@ def facts_upsert_merge(spark: SparkSession, data_dir: str, batch_days: int = 366
     s = Study(spark, data_dir)
     path = os.path.join(run_dir(spark, "facts_upsert_merge"), "curated_facts")
     return quality.upsert_facts(spark, s.raw("store_daily"), path, batch_days=batch_days)
+
+
+def prediction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations per rule in the log of served predictions; offending predictions are written to a quarantine table."""
+    path = os.path.join(run_dir(spark, "prediction_audit"), "quarantine")
+    write_table(served.offending_predictions(Study(spark, data_dir).raw("served_predictions")), path)
+    return served.count_violations(spark.read.parquet(path))
+
+
+def forecast_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly error and interval coverage of served predictions against the facts that landed later, per store."""
+    s = Study(spark, data_dir)
+    return served.weekly_drift(s.raw("served_predictions"), s.facts)

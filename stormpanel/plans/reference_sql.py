@@ -13,7 +13,7 @@ import os
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 # Files holding shared CTEs rather than whole queries, filled in where `{name}` appears.
 FRAGMENTS = ("panel_ctes", "seasonal_ctes", "typical_ctes", "history_ctes", "effects_ctes", "request_days_ctes",
-             "payload_ctes", "intervals_ctes", "logadd_ctes", "store_level_ctes", "outlook_ctes")
+             "payload_ctes", "intervals_ctes", "logadd_ctes", "store_level_ctes", "outlook_ctes", "served_ctes")
 
 
 def _read(name: str) -> str:

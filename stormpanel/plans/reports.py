@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from stormpanel.functions.calendar import add_holiday_flags, calendar_columns, calendar_risk, dow
 from stormpanel.functions.stats import cut_right_closed
-from stormpanel.operators import effects, features, panel, profiles
+from stormpanel.operators import effects, evaluate, features, panel, profiles
 from stormpanel.plans.study import Study
 from stormpanel.sources.landed import ingest_weather_files
 from stormpanel.sources.tables import write_table
 from stormpanel.storage import cut_lineage, run_dir
 
 KEY = ["store_id", "invoice_date"]
+TEMPERATURE_EDGES = [-30, 0, 10, 20, 30, 50]
 
 
 def _write_and_read(spark: SparkSession, df: DataFrame, job: str, name: str, partition_by=(), fmt="parquet") -> DataFrame:
@@ -105,9 +106,9 @@ def value_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Right-closed bins of temperature, wind and daily volume per panel day."""
     s = Study(spark, data_dir)
     return s.panel.select(*KEY,
-                          cut_right_closed("tavg", [-30, 0, 10, 20, 30, 50]).alias("temp_bin"),
+                          cut_right_closed("tavg", TEMPERATURE_EDGES).alias("temp_bin"),
                           cut_right_closed("wspd", [0, 5, 15, 30, 100]).alias("wind_bin"),
-                          cut_right_closed("oc_count", [0, 10, 30, 60, 100, 200]).alias("volume_bin"))
+                          cut_right_closed("oc_count", evaluate.VOLUME_EDGES).alias("volume_bin"))
 
 
 def service_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +119,22 @@ def service_mix(spark: SparkSession, data_dir: str) -> DataFrame:
                                                  "is_zero_day")
 
 
+def bucketed_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extreme weather on weekends and under capacity pressure, and snow in frost, per panel day (weather not imputed)."""
+    rows = Study(spark, data_dir).bucketed
+    rows = effects.one_row_join(rows, rows.agg(F.median(F.col("bay_count").cast("double")).alias("_med")))
+    rows = features.add_bucketed_interactions(features.add_capacity(rows, F.col("_med")))
+    return rows.select(*KEY, "heavy_rain_weekend", "heavy_snow_weekend", "extreme_heat_weekend", "snow_freezing",
+                       "heavy_rain_capacity", "heavy_snow_capacity", "freezing_capacity", "extreme_heat_capacity",
+                       "extreme_cold_capacity")
+
+
+def store_condition_effects_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How regions react to the same weather: store-level condition effects averaged per region, with a normal CI."""
+    s = Study(spark, data_dir)
+    return effects.region_history(effects.store_condition_means(s.flagged), s.stores)
+
+
 def store_attribute_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sunday-closed flag, time-zone code, closed-today flag and bay capacity features."""
     s = Study(spark, data_dir)
@@ -350,6 +367,18 @@ def rain_weekend_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("rain").alias("mean_oc_rain")))
 
 
+def demand_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean daily invoices and oil changes by weekday, store, year, temperature range and rain, in one table."""
+    values = {"dow": dow("invoice_date"), "store": F.col("store_id"), "year": F.year("invoice_date"),
+              "temp_bin": cut_right_closed("tavg", TEMPERATURE_EDGES),
+              "rain": F.when(F.col("prcp") > 0, 1).otherwise(0)}
+    tags = F.array(*[F.struct(F.lit(k).alias("dimension"), v.cast("string").alias("value")) for k, v in values.items()])
+    return (Study(spark, data_dir).panel.select("invoice_count", "oc_count", F.explode(tags).alias("_t"))
+            .select("_t.*", "invoice_count", "oc_count").filter(F.col("value").isNotNull())
+            .groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("n"), F.avg("invoice_count").alias("mean_invoices"),
+                                               F.avg("oc_count").alias("mean_oc")))
+
+
 DESCRIBE_COLUMNS = ["invoice_count", "oc_count", "fleet_oc_count", "tavg", "prcp", "snow", "wspd"]
 
 

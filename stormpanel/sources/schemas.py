@@ -114,6 +114,19 @@ CHAT_MESSAGES = T.StructType([
     T.StructField("sent_at", _TS),
 ])
 
+SERVED_PREDICTIONS = T.StructType([
+    T.StructField("prediction_id", _L),
+    T.StructField("store_id", _L),
+    T.StructField("forecast_date", T.DateType()),
+    T.StructField("served_at", _TS),
+    T.StructField("pred_invoice", _D),
+    T.StructField("pred_oc", _D),
+    T.StructField("pred_fleet_oc", _D),
+    T.StructField("pred_non_fleet_oc", _D),
+    T.StructField("oc_lower_95", _D),
+    T.StructField("oc_upper_95", _D),
+])
+
 RAW_TABLES: dict[str, T.StructType] = {
     "store_master": STORE_MASTER,
     "store_daily": STORE_DAILY,
@@ -123,6 +136,7 @@ RAW_TABLES: dict[str, T.StructType] = {
     "forecast_payloads": FORECAST_PAYLOADS,
     "forecast_requests": FORECAST_REQUESTS,
     "chat_messages": CHAT_MESSAGES,
+    "served_predictions": SERVED_PREDICTIONS,
 }
 
 # Columns a job cannot run without; the rest of a schema may be absent in a
@@ -136,4 +150,5 @@ REQUIRED: dict[str, list[str]] = {
     "forecast_payloads": ["fetch_id", "store_id", "fetched_at", "payload"],
     "forecast_requests": ["request_id", "store_id", "received_at", "endpoint", "start_date", "weather"],
     "chat_messages": ["conversation_id", "turn", "role", "content"],
+    "served_predictions": [f.name for f in SERVED_PREDICTIONS],
 }
