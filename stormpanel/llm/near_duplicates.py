@@ -33,6 +33,8 @@ CARE = 4.6
 HEADS = 16
 # Lists longer than this are not compared in full: full sets give their members more selective lists.
 LONG_LIST = 40
+# Members of long lists meet in squares of about this many by as many.
+BLOCK = 128
 _ERROR = CARE * (SKETCH * SIMILARITY * (1 - SIMILARITY)) ** 0.5
 
 
@@ -106,13 +108,72 @@ def connected(links: DataFrame) -> DataFrame:
         .union(edges.select("b", "b").distinct())
 
 
+def _allowance(size_a: Column, size_b: Column) -> Column:
+    """Common values that a similar pair's sketch may lack by chance: none if the union is no larger than a sketch."""
+    union = (size_a + size_b) / (1 + SIMILARITY)  # the most that a similar pair's can be
+    return F.sqrt(F.greatest(union - SKETCH, F.lit(0)) / F.greatest(union - 1, F.lit(1))) * _ERROR
+
+
 def _estimated(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """Pairs whose union's sketch leaves a similarity of SIMILARITY possible."""
-    sketches = classes.select("class", "members")
-    both = pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
+    sketches = classes.select("class", "members", "size")
+    both = pairs.join(sketches.toDF("a", "sketch_a", "size_a"), "a").join(sketches.toDF("b", "sketch_b", "size_b"), "b")
     union = both.withColumn("union", F.slice(F.sort_array(F.array_union("sketch_a", "sketch_b")), 1, SKETCH))
     common = F.size(F.array_intersect(F.array_intersect("union", "sketch_a"), "sketch_b"))
-    return union.where(common >= SIMILARITY * F.size("union") - _ERROR).select("a", "b")
+    allowance = _allowance(F.col("size_a"), F.col("size_b"))
+    return union.where(common >= SIMILARITY * F.size("union") - allowance).select("a", "b")
+
+
+def _padded(sketches: pd.Series, filler: int) -> np.ndarray:
+    out = np.full((len(sketches), SKETCH), filler, np.int64)
+    for row, values in zip(out, sketches):
+        row[:len(values)] = values
+    return out
+
+
+def _met_in_squares(lists: DataFrame, classes: DataFrame) -> DataFrame:
+    """`_meetings` within lists and `_estimated` in one step, for long lists: members bring their sketches along once.
+
+    A list is cut into blocks by a hash of the class, and each two blocks are compared by one task, so that no task
+    holds a whole list and only pairs that pass leave it.
+    """
+    top = np.iinfo(np.int64).max
+
+    def allowance(sizes: np.ndarray) -> np.ndarray:
+        union = sizes / (1 + SIMILARITY)
+        return np.sqrt(np.maximum(union - SKETCH, 0) / np.maximum(union - 1, 1)) * _ERROR
+
+    def compare(frame: pd.DataFrame) -> pd.DataFrame:
+        one_block = frame["block"].nunique() == 1 and frame["first"].iloc[0] == frame["second"].iloc[0]
+        left = np.arange(len(frame)) if one_block else np.flatnonzero(frame["block"] == frame["first"])
+        right = left if one_block else np.flatnonzero(frame["block"] != frame["first"])
+        a, b = (x.ravel() for x in np.meshgrid(left, right, indexing="ij"))
+        size, rest, component = (frame[c].to_numpy() for c in ("size", "rest", "component"))
+        possible = np.minimum(rest[a], rest[b]) * (1 + SIMILARITY) >= (size[a] + size[b]) * SIMILARITY
+        possible &= component[a] != component[b]
+        if one_block:
+            possible &= a < b
+        a, b = a[possible], b[possible]
+        sketch_a, sketch_b = _padded(frame["members"], top), _padded(frame["members"], top - 1)
+        passed = [np.zeros(0, np.int64)]
+        for at in range(0, len(a), 4096):
+            i, j = a[at:at + 4096], b[at:at + 4096]
+            merged = np.sort(np.concatenate([sketch_a[i], sketch_b[j]], axis=1), axis=1)
+            twice = (merged[:, 1:] == merged[:, :-1]) & (merged[:, 1:] < top - 1)
+            place = np.arange(1, 2 * SKETCH) - np.cumsum(twice, axis=1)  # in the union, from 0
+            common = (twice & (place < SKETCH)).sum(axis=1)
+            union = np.minimum(SKETCH, (merged < top - 1).sum(axis=1) - twice.sum(axis=1))
+            passed.append(at + np.flatnonzero(common >= SIMILARITY * union - allowance(size[i] + size[j])))
+        kept, names = np.concatenate(passed), frame["class"].to_numpy()
+        return pd.DataFrame({"a": np.minimum(names[a[kept]], names[b[kept]]), "b": np.maximum(names[a[kept]], names[b[kept]])})
+
+    blocks = lists.groupBy("value").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count("*").alias("n")).where("n > 1")
+    others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    return lists.join(blocks, "value").withColumn("block", F.pmod(F.xxhash64("class"), "blocks")).withColumn("other", others) \
+        .join(classes.select("class", "members"), "class") \
+        .select("value", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "block",
+                "class", "size", "rest", "component", "members") \
+        .groupBy("value", "first", "second").applyInPandas(compare, "a long, b long").distinct()
 
 
 def _full_sets(asked: DataFrame, classes: DataFrame, documents: DataFrame) -> DataFrame:
@@ -164,10 +225,8 @@ def _meetings(members: DataFrame, others: DataFrame) -> DataFrame:
         .select(F.col("class").alias("a"), "b")
 
 
-def _links(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs that are similar."""
-    distinct = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return written(_confirmed(written(_estimated(distinct, classes), "pairs"), sets), "found-links")
+def _distinct(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicate_components(documents: DataFrame) -> DataFrame:
@@ -190,7 +249,8 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     longest = measured.groupBy("class", "size").agg(F.max(choice).alias("at")).select(
         "class", "size", "at.length", "at.value", F.col("size").alias("rest"), F.col("class").alias("component"))
     draw = F.pmod(F.xxhash64("class"), F.lit(1_000_000)) / 1_000_000
-    links = _links(_meetings(longest, longest.where(draw * F.col("length") < HEADS)), classes, sets)
+    pairs = _distinct(_meetings(longest, longest.where(draw * F.col("length") < HEADS)))
+    links = written(_confirmed(written(_estimated(pairs, classes), "pairs"), sets), "found-links")
     # Whatever is still apart is compared with all of its short lists, and instead of the long ones with those that the
     # rarest quarter of the full sets gives.
     members = _open_lists(measured, links)
@@ -198,8 +258,8 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     crowded = members.where(F.col("length") > LONG_LIST).select("class", "component").distinct()
     exact = written(rare_values(sets.join(crowded, "class"), F.ceil(F.col("size") * SIMILARITY))
                     .join(crowded, "class"), "exact-lists")
-    pairs = _meetings(short, short).where("a < b").union(_meetings(exact, exact).where("a < b"))
-    links = links.union(_links(pairs, classes, sets))
+    pairs = _estimated(_distinct(_meetings(short, short).where("a < b")), classes).union(_met_in_squares(exact, classes))
+    links = links.union(written(_confirmed(written(pairs.distinct(), "pairs"), sets), "found-links"))
 
     of_class = classes.join(connected(links), "class", "left").select(
         "set_key", "doc_id", F.coalesce("component", "class").alias("component"))

@@ -17,7 +17,10 @@ def words(seed, count):
     return [draw.choice("abcdefghij") + draw.choice("klmnop") + str(draw.randrange(60)) for _ in range(count)]
 
 
-def test_near_duplicates_equal_an_all_pairs_search(documents):
+@pytest.mark.parametrize("settings", [{}, {"HEADS": 0, "LONG_LIST": 0, "BLOCK": 2}])
+def test_near_duplicates_equal_an_all_pairs_search(documents, monkeypatch, settings):
+    for name, value in settings.items():  # the second time every list counts as long and is cut into blocks
+        monkeypatch.setattr(near_duplicates, name, value)
     texts = {0: "", 1: None, 2: "one two", 3: "One  TWO", 4: "one two three"}
     for i in range(5, 60):
         base = words(i % 12, 150)
