@@ -2,7 +2,7 @@
 
 Markup settles most lines: a page's <article> (or <main>) is its text, and
 navigation, notices, adverts, forms and comments are not. Where a page marks no
-article, the rest of its lines are compared with those of the pages next to it
+article, or only a small part of its text as such, the rest of its lines are compared with those of the pages next to it
 in URL order on the same host. The longest common subsequence is what the
 site's template repeats, and is deleted.
 """
@@ -35,66 +35,146 @@ _INLINE = set("""a abbr b bdi bdo big cite code data del dfn em font i ins kbd l
     span strike strong sub sup time tt u var wbr""".split())
 _SPACE = {"br", "td", "th", "img", "input"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+_ARTICLES = {"article", "main"}
+_COMMENTS = {"comment", "comments", "disqus"}
+_SIDE, _NEVER = 1, 2
+# Elements whose end tag may be left out: the start tags that end them, and the elements that keep them open inside.
+_ENDS_PARAGRAPH = set("""address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure
+    footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table ul""".split())
+_CELLS = {"td", "th", "caption", "table"}
+_ROWS = {"tr", "thead", "tbody", "tfoot"}
+_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"},
+         "thead": _ROWS - {"tr"}, "tbody": _ROWS - {"tr"}, "tfoot": _ROWS - {"tr"}}
+_BOUNDS = {"li": {"ul", "ol", "menu"} | _CELLS, "dt": {"dl"} | _CELLS, "dd": {"dl"} | _CELLS, "table": set(),
+           **dict.fromkeys(["td", "th", "caption", *_ROWS], {"table"})}
+# Marked articles with less than this part of a page's open text are taken for teasers beside the main text.
+ARTICLE_SHARE = 0.25
 # A neighbour that shares more than this part of a page's open text is a copy of it and says nothing of the template.
 COPY_SHARE = 0.8
 BLOCKS = "page_id string, url string, host string, path string, article array<string>, open array<string>"
 
 
 def page_blocks(source: str) -> tuple[list[str], list[str]]:
-    """A page's text blocks: those in a marked article, and those of a page without one that no markup rules out."""
+    """A page's text blocks: those in marked articles, or all that no markup rules out if articles hold little of them."""
     source = _HIDDEN.sub("", source)
-    article: list[str] = []
-    rest: list[str] = []
+    tags = list(_TAG.finditer(source))
+    skipped = _side_elements(source, tags)
+    blocks: list[tuple[bool, str]] = []
     words: list[str] = []
-    skipped, depth, inside = "", 0, 0
+    article_end = -1  # the tag that ends the outermost open article
 
-    def close() -> None:
+    def close(k: int) -> None:
         if block := " ".join(html.unescape("".join(words)).split()):
-            (article if inside else rest).append(block)
+            blocks.append((k <= article_end, block))
         words.clear()
 
+    k = at = 0
+    while k < len(tags):
+        tag = tags[k]
+        words.append(source[at:tag.start()])
+        at = tag.end()
+        name = (tag[2] or "").lower()
+        if name in _SPACE:
+            words.append(" ")
+        elif name and name not in _INLINE:
+            close(k)
+        end, side = skipped.get(k, (0, False))
+        if side:
+            k, at = end, tags[end].start() if end < len(tags) else len(source)
+            continue
+        article_end = max(article_end, end)
+        k += 1
+    words.append(source[at:])
+    close(len(tags))
+    article = [x for inside, x in blocks if inside]
+    if article and sum(map(len, article)) >= ARTICLE_SHARE * sum(len(x) for _, x in blocks):
+        return article, []
+    return [], [x for _, x in blocks]
+
+
+def _side_elements(source: str, tags: list[re.Match]) -> dict[int, tuple[int, bool]]:
+    """Start tags of articles (False) and of elements to skip (True), with the number of the tag that ends each.
+
+    An element ends at its end tag, where HTML closes it without one, or with the element around it. No element
+    around the main article is skipped: that is the one with most text of its own, hidden ones and comments aside.
+    """
+    found: dict[int, tuple[int, bool]] = {}
+    sizes: dict[int, int] = {}
+    around: dict[int, list[int]] = {}
+    # Open elements: start tag, name, kind, the article that their text counts for, if any, and if they are in one.
+    stack: list[tuple[int, str, int, int | None, bool]] = []
+
+    def end(depth: int, k: int, last: int | None = None) -> None:
+        for start, name, kind, *_ in stack[depth:last]:
+            if kind or name in _ARTICLES:
+                found[start] = k, kind > 0
+        del stack[depth:last]
+
+    def innermost(names: set[str], bounds: set[str]) -> int | None:
+        for depth in range(len(stack) - 1, -1, -1):
+            if stack[depth][1] in names:
+                return depth
+            if stack[depth][1] in bounds:
+                return None
+        return None
+
     at = 0
-    for tag in _TAG.finditer(source):
-        if not skipped:
-            words.append(source[at:tag.start()])
+    for k, tag in enumerate(tags):
+        if stack and (owner := stack[-1][3]) is not None:
+            sizes[owner] += len(source[at:tag.start()].strip())
         at = tag.end()
         name = (tag[2] or "").lower()
-        if not name:
+        if name in ("", "html", "body") or name in _VOID and name != "hr":
             continue
-        if skipped:
-            if name == skipped and not tag[3].endswith("/"):
-                depth += -1 if tag[1] else 1
-                skipped = skipped if depth else ""
+        if tag[1]:
+            alone = name in _INLINE or name == "form"  # ends by itself, whatever is open in it
+            depth = innermost({name}, set() if alone else _BOUNDS.get(name, _CELLS))
+            if depth is None:
+                continue
+            if alone:
+                end(depth, k, depth + 1)
+            elif name in _ARTICLES or stack[depth][2] or not any(x[1] in _ARTICLES for x in stack[depth:]):
+                end(depth, k)  # a stray end tag doesn't end the article in which it stands
             continue
-        if name in _SPACE:
-            words.append(" ")
-        elif name not in _INLINE:
-            close()
-        if name in ("article", "main"):
-            inside = max(0, inside - 1) if tag[1] else inside + 1
-        elif not tag[1] and name not in _VOID and name not in ("html", "body") and _is_side(name, tag[3], inside > 0):
-            skipped, depth = name, 1
-    if not skipped:
-        words.append(source[at:])
-    close()
-    return article, [] if article else rest
-
-
-def _is_side(name: str, attributes: str, in_article: bool) -> bool:
-    if name in _SIDE_TAGS and not (name == "header" and in_article):
-        return True
+        if name in _ENDS_PARAGRAPH and (depth := innermost({"p"}, _CELLS)) is not None:
+            end(depth, k)
+        if name in _ENDS and (depth := innermost(_ENDS[name], _BOUNDS[name])) is not None:
+            end(depth, k)
+        if name == "hr" or tag[3].endswith("/") and name not in _ARTICLES:
+            continue
+        owner, inside = stack[-1][3:] if stack else (None, False)
+        if name in _ARTICLES:
+            kind, inside = 0, True
+            if not any(x[2] == _NEVER for x in stack):
+                owner, sizes[k], around[k] = k, 0, [x[0] for x in stack if x[2]]
+        else:
+            kind = _is_side(name, tag[3], inside)
+            owner = None if kind else owner
+        stack.append((k, name, kind, owner, inside))
+    end(0, len(tags))
+    if sizes:
+        for k in around[max(sizes, key=sizes.get)]:
+            del found[k]
+    return found
+
+
+def _is_side(name: str, attributes: str, in_article: bool) -> int:
+    """0 for text of the page, _SIDE for what stands beside it, _NEVER for hidden elements and lists of comments."""
+    side = _SIDE if name in _SIDE_TAGS and not (name == "header" and in_article) else 0
     if "=" not in attributes and "hidden" not in attributes:
-        return False
+        return side
     for key, *values in _ATTRIBUTE.findall(attributes):
         value = "".join(values).lower()
         if key.lower() == "hidden" or key.lower() == "style" and re.search(r"display\s*:\s*none", value):
-            return True
+            return _NEVER
         if key.lower() in ("class", "id", "role"):
             for label in value.split():
+                if label in _COMMENTS:
+                    return _NEVER
                 found = set(re.split(r"[-_]+", label))
-                if (side := found & _SIDE_WORDS) and not (side <= {"header", "footer"} and found & _ARTICLE_WORDS):
-                    return True
-    return False
+                if (listed := found & _SIDE_WORDS) and not (listed <= {"header", "footer"} and found & _ARTICLE_WORDS):
+                    side = _SIDE
+    return side
 
 
 def shared_lines(a: list[str], b: list[str]) -> set[int]:

@@ -137,6 +137,18 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert found[4] == found[5] == "" and "same" in found[6] and found[6] == found[7]
 
 
+@pytest.mark.parametrize("page, article, rest", [
+    ("<div class='content-sidebar-wrap'><article>text</article><aside>side</aside></div>", ["text"], []),
+    ("<main><div class=has-sidebar><article>text</article><div class=sidebar>x</div></div></main>", ["text"], []),
+    ("<article>text<div id=comments><article>a longer comment</article></div></article>", ["text"], []),
+    ("<article><p class=notice>x<p>one<p>two</article>", ["one", "two"], []),
+    ("<ul><li class=ad>x<li>one</ul><table><tr><td class=ad>x<td>two<tr><td>three</table>", [], ["one", "two", "three"]),
+    ("<article>teaser</article><div>" + "text " * 20 + "</div>", [], ["teaser", ("text " * 20).strip()]),
+])
+def test_page_blocks_keep_the_main_text(page, article, rest):
+    assert main_text.page_blocks(page) == (article, rest)
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_shared_lines_are_a_longest_common_subsequence(seed):
     draw = random.Random(seed)
