@@ -350,10 +350,10 @@ def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 3,
 def hierarchical_training_run(spark: SparkSession, data_dir: str, rounds: int = 60) -> DataFrame:
     """Invoice, non-fleet and fleet models reconciled into a consistent hierarchy with residual 95% intervals.
 
-    Models train on days before 2022 except the last quarter, which calibrates
-    the residual intervals per severity label; 2022 days with all three
-    counts are validated. Predictions, metrics JSON, the feature list and the
-    models are written.
+    Models fitted without the last quarter of 2021 calibrate the residual
+    intervals per severity label on it; models refitted on all days before
+    2022 predict. 2022 days with all three counts are validated. Predictions,
+    metrics JSON, the feature list and the refitted models are written.
     """
     s = Study(spark, data_dir)
     table = ft.feature_table(s, "2021-12-31").withColumn("non_fleet", F.col("oc_count") - F.col("fleet_oc_count"))
@@ -362,27 +362,31 @@ def hierarchical_training_run(spark: SparkSession, data_dir: str, rounds: int =
     valid = valid.filter(F.year("invoice_date") == 2022).filter(
         F.col("oc_count").isNotNull() & F.col("invoice_count").isNotNull() & F.col("fleet_oc_count").isNotNull())
     cal_from = F.lit("2021-10-01").cast("date")
-    fit_rows = train_all.filter(F.col("invoice_date") < cal_from)
-    cal_rows = train_all.filter(F.col("invoice_date") >= cal_from)
     job = "hierarchical_training_run"
     feats = ft.NEXT_DAY_FEATURES
-    fit_rows = _materialize(spark, fit_rows.select(*KEY, "invoice_count", "non_fleet", "fleet_oc_count", "oc_count",
-                                                   *feats), job, "train")
-    med = ml.fit_medians(fit_rows, feats)
-    models = {}
-    for name, target in (("invoice", "invoice_count"), ("non_fleet", "non_fleet"), ("fleet", "fleet_oc_count")):
-        data = ml.vectorize(_label(fit_rows.filter(F.col(target).isNotNull()), target), feats, med)
-        models[name] = ml.boosted("squared", 0.1, rounds, depth=6).fit(data)
-
-    def predict(rows: DataFrame) -> DataFrame:
+    train = _materialize(spark, train_all.select(
+        *dict.fromkeys([*KEY, "invoice_count", "non_fleet", "fleet_oc_count", "oc_count", "severity_label", *feats])),
+        job, "train")
+
+    def fit(rows: DataFrame) -> tuple[dict, dict[str, float]]:
+        med = ml.fit_medians(rows, feats)
+        models = {}
+        for name, target in (("invoice", "invoice_count"), ("non_fleet", "non_fleet"), ("fleet", "fleet_oc_count")):
+            data = ml.vectorize(_label(rows.filter(F.col(target).isNotNull()), target), feats, med)
+            models[name] = ml.boosted("squared", 0.1, rounds, depth=6).fit(data)
+        return models, med
+
+    def predict(rows: DataFrame, models: dict, med: dict[str, float]) -> DataFrame:
         v = ml.vectorize(rows, feats, med)
         for name, m in models.items():
             v = m.transform(v).withColumnRenamed("pred", f"raw_{name}")
         return forecast.reconcile(v).drop("features")
 
-    cal = predict(cal_rows.filter(F.col("oc_count").isNotNull())).select(
-        F.col("oc_count").alias("actual"), F.col("pred_oc_total").alias("pred"), "severity_label")
-    val = predict(valid).withColumn("actual", F.col("oc_count")).withColumn("pred", F.col("pred_oc_total"))
+    d = F.col("invoice_date")
+    cal = predict(train.filter((d >= cal_from) & F.col("oc_count").isNotNull()), *fit(train.filter(d < cal_from))) \
+        .select(F.col("oc_count").alias("actual"), F.col("pred_oc_total").alias("pred"), "severity_label")
+    models, med = fit(train)
+    val = predict(valid, models, med).withColumn("actual", F.col("oc_count")).withColumn("pred", F.col("pred_oc_total"))
     val = forecast.residual_intervals(cal, val, min_rows=200)
     out = val.select(*KEY, "invoice_count", "oc_count", "fleet_oc_count", "pred_invoice", "pred_oc_total",
                      "pred_fleet_oc", "pred_non_fleet_oc", F.col("lower").alias("oc_lower_95"),
