@@ -121,16 +121,23 @@ def _fit_weights(texts: list[list[int]], labels: np.ndarray, swaps: list[tuple[l
     return weights[:-1], float(weights[-1])
 
 
+def sampled(rows: DataFrame, count: int) -> DataFrame:
+    """About `count` of the rows, the same ones each time.
+
+    They are drawn by a hash of all columns, so that copies of one text under different ids are drawn one by one.
+    """
+    share = min(1.0, count / max(1, rows.count()))
+    return rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(1_000_000)) < int(1_000_000 * share))
+
+
 def fit_toxicity(labelled: DataFrame, settings: Settings = Settings()) -> ToxicityModel:
-    """Fit on `labelled` (text, toxic).
+    """Fit on `labelled` (text, toxic, and an id if there is one).
 
     Rows without a label are left out and null texts are empty. With no labels of one kind the model is a constant.
     What reaches the driver is bounded by the settings: the chosen features and their places in the sampled texts.
     """
-    rows = labelled.where("toxic IS NOT NULL").select(F.coalesce("text", F.lit("")).alias("text"),
-                                                      (F.col("toxic") > 0).cast("int").alias("toxic"))
-    share = min(1.0, settings.sample_rows / max(1, rows.count()))
-    sample = written(rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * share)), "labelled")
+    sample = written(sampled(labelled.where("toxic IS NOT NULL"), settings.sample_rows).select(
+        F.coalesce("text", F.lit("")).alias("text"), (F.col("toxic") > 0).cast("int").alias("toxic")), "labelled")
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
 
     def count_features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

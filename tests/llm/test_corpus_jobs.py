@@ -74,6 +74,11 @@ def test_swapped_groups_do_not_change_a_score(spark):
     assert fair.score("you idiot") > 0.5 > fair.score("the muslims came home") and 0 <= fair.score("") < 0.5
 
 
+def test_copies_of_one_text_are_sampled_one_by_one(spark):
+    rows = spark.range(10000).selectExpr("id AS doc_id", "'one text' AS text", "0 AS toxic")
+    assert 800 < toxicity.sampled(rows, 1000).count() < 1200
+
+
 def test_held_out_toxicity(spark, small_dir):
     labels = spark.read.parquet(f"{small_dir}/labels.parquet")
     found = toxicity.document_toxicity(spark, small_dir).where("held_out").join(labels, "doc_id").collect()
