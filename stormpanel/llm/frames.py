@@ -27,14 +27,14 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_slices(texts: Iterable[str | None]) -> Iterator[list[str]]:
-    """The texts in order, null as empty, in lists of about SLICE_CHARS characters."""
+def text_slices(texts: Iterable[str | None], slice_chars: int = SLICE_CHARS) -> Iterator[list[str]]:
+    """The texts in order, null as empty, in lists of about `slice_chars` characters."""
     part: list[str] = []
     chars = 0
     for text in texts:
         part.append(text or "")
         chars += len(part[-1])
-        if chars >= SLICE_CHARS:
+        if chars >= slice_chars:
             yield part
             part, chars = [], 0
     if part:
