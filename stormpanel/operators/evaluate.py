@@ -1,7 +1,7 @@
 """Forecast evaluation: error metrics, interval coverage, breakdowns, histograms and top misses.
 
-Metrics are single grouped aggregations over (actual, prediction) rows;
-breakdowns over several dimensions run as one grouping-sets aggregation.
+Metrics are single grouped aggregations over (actual, prediction) rows, and
+exact percentiles of large groups come from one distributed selection.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stormpanel.functions.stats import cut_right_closed, quantile
 from stormpanel.operators.effects import one_row_join, tag_conditions
+from stormpanel.operators.layout import MAX_BROADCAST_ROWS
 from stormpanel.storage import cut_lineage
 
 
@@ -102,29 +103,24 @@ def interval_metrics(df: DataFrame, y: str = "actual", p: str = "pred") -> DataF
         F.avg(F.abs(F.col(y) - F.col(p))).alias("mae")))
 
 
-def error_breakdown(df: DataFrame, dims: dict[str, Column], y: str = "actual", p: str = "pred",
-                    approx: bool = False) -> DataFrame:
-    """Errors per value of each dimension, computed as one grouping-sets aggregation.
+def error_breakdown(df: DataFrame, dims: dict[str, Column], y: str = "actual", p: str = "pred") -> DataFrame:
+    """Errors per value of each dimension.
 
     `dims` maps a dimension name to the expression giving its value; values
-    are reported as text.
+    are reported as text. Every row counts once in each dimension.
     """
-    rows = df.filter(F.col(y).isNotNull()).withColumns({f"_d_{k}": v.cast("string") for k, v in dims.items()})
+    tags = F.array(*(F.struct(F.lit(k).alias("dimension"), v.cast("string").alias("value")) for k, v in dims.items()))
     e = F.col(p) - F.col(y)
-    names = [f"_d_{k}" for k in dims]
-    g = rows.groupingSets([[n] for n in names], *names).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"), F.avg(F.col(y).cast("double")).alias("mean_actual"),
-        F.avg(F.col(p)).alias("mean_pred"), F.avg(F.abs(e)).alias("mae"), F.avg(e).alias("bias"),
-        quantile(F.abs(e), 0.95, approx).alias("p95_abs"),
-        *[F.grouping(n).alias(f"_g_{n}") for n in names])
-    dim = F.lit(None).cast("string")
-    val = F.lit(None).cast("string")
-    for k in dims:
-        hit = F.col(f"_g__d_{k}") == 0
-        dim = F.when(hit, F.lit(k)).otherwise(dim)
-        val = F.when(hit, F.col(f"_d_{k}")).otherwise(val)
-    return g.select(dim.alias("dimension"), val.alias("value"), "n", "mean_actual", "mean_pred", "mae", "bias",
-                    "p95_abs")
+    rows = df.filter(F.col(y).isNotNull()).select(
+        F.explode(tags).alias("_tag"), F.col(y).cast("double").alias("_y"), F.col(p).alias("_p"), e.alias("_e"),
+        F.abs(e).alias("_ae")).select("_tag.*", "_y", "_p", "_e", "_ae")
+    means = rows.groupBy("dimension", "value").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"), F.avg("_y").alias("mean_actual"), F.avg("_p").alias("mean_pred"),
+        F.avg("_ae").alias("mae"), F.avg("_e").alias("bias"))
+    p95 = grouped_quantiles(rows, ["dimension", "value"], "_ae", [0.95]) \
+        .select(F.col("dimension").alias("_d"), F.col("value").alias("_v"), F.col("quantiles")[0].alias("p95_abs"))
+    same = (F.col("dimension") == F.col("_d")) & F.col("value").eqNullSafe(F.col("_v"))
+    return means.join(p95, same, "left").drop("_d", "_v")
 
 
 def volume_quartile_errors(df: DataFrame, y: str = "actual", p: str = "pred") -> DataFrame:
@@ -202,6 +198,62 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def grouped_quantiles(rows: DataFrame, by: Sequence[str], value: str, qs: Sequence[float], bins: int = 1024) -> DataFrame:
+    """Exact quantiles of `value` in every group: the columns of `by`, and `quantiles` in the order of `qs`.
+
+    Linear interpolation at position q·(n−1), as NumPy does; NULL and NaN are ignored, and groups without values have no
+    row. All groups and ranks are searched together: each pass counts the values around every wanted rank in equal bins
+    and goes on inside the bin that holds it, until that is a single value. Counts combine before the shuffle, so a group
+    may hold any share of the rows. The bounds are broadcast unless there are very many groups.
+    """
+    group = F.struct(*by) if by else F.struct(F.lit(0).alias("_all"))
+    data = cut_lineage(rows.select(group.alias("_g"), F.col(value).cast("double").alias("_x"))
+                       .filter(F.col("_x").isNotNull() & ~F.isnan("_x")))
+    place = lambda q: F.lit(float(q)) * (F.col("n") - 1)
+    ranks = F.array_distinct(F.flatten(F.array(*(F.array(F.floor(place(q)), F.ceil(place(q))) for q in qs))))
+    sizes = cut_lineage(data.groupBy("_g").agg(F.count(F.lit(1)).alias("n"), F.min("_x").alias("lo"), F.max("_x").alias("hi")))
+    ranked = cut_lineage(sizes.select("_g", F.explode(ranks).alias("rank"), F.lit(0).cast("long").alias("below"), "lo", "hi"))
+    found = ranked.filter("lo = hi")
+    small = F.broadcast if ranked.count() <= MAX_BROADCAST_ROWS else (lambda df: df)
+    while not (wide := ranked.filter("lo < hi")).isEmpty():
+        spans = small(wide.select("_g", "lo", "hi", "below").distinct())
+        share = (F.col("_x") / 2 - F.col("lo") / 2) / (F.col("hi") / 2 - F.col("lo") / 2)
+        counts = data.join(spans, "_g").filter(F.col("_x").between(F.col("lo"), F.col("hi"))) \
+            .groupBy("_g", "lo", "hi", "below", F.least(F.floor(share * bins), F.lit(bins - 1)).alias("bin")) \
+            .agg(F.count(F.lit(1)).alias("c"), F.min("_x").alias("least"), F.max("_x").alias("most"))
+        earlier = Window.partitionBy("_g", "lo", "hi").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+        counts = counts.withColumn("before", F.col("below") + F.coalesce(F.sum("c").over(earlier), F.lit(0)))
+        ranked = cut_lineage(wide.join(counts.drop("below"), ["_g", "lo", "hi"])
+                             .filter((F.col("rank") >= F.col("before")) & (F.col("rank") < F.col("before") + F.col("c")))
+                             .select("_g", "rank", F.col("before").alias("below"), F.col("least").alias("lo"), F.col("most").alias("hi")))
+        found = found.unionByName(ranked.filter("lo = hi"))
+    values = found.groupBy("_g").agg(F.map_from_entries(F.collect_list(F.struct("rank", "lo"))).alias("at")).join(sizes.select("_g", "n"), "_g")
+
+    def between(q: float) -> Column:
+        low, high = (F.col("at")[f(place(q))] for f in (F.floor, F.ceil))
+        return low + (high - low) * (place(q) - F.floor(place(q)))
+
+    return values.select(*(F.col("_g")[c].alias(c) for c in by), F.array(*map(between, qs)).alias("quantiles"))
+
+
+def accuracy_by_dimension(rows: DataFrame, keys: Sequence[str], dims: Sequence[str]) -> DataFrame:
+    """Accuracy per `keys`, over all rows (dimension 'all') and for every value of each of `dims`.
+
+    Reads actual, pred, lower_90 and upper_90; coverage counts actuals inside the bounds, inclusive.
+    """
+    tags = F.array(*(F.struct(F.lit(d).alias("dimension"), v.cast("string").alias("value"))
+                     for d, v in [("all", F.lit("all")), *((d, F.col(d)) for d in dims)]))
+    tagged = rows.withColumn("_tag", F.explode(tags)).select("*", "_tag.*").filter(F.col("value").isNotNull()) \
+        .withColumn("_error", F.abs(F.col("pred") - F.col("actual")))
+    groups = [*keys, "dimension", "value"]
+    inside = F.col("actual").between(F.col("lower_90"), F.col("upper_90"))
+    found = tagged.groupBy(*groups).agg(*metric_aggs("actual", "pred", quantiles=False), F.avg(inside.cast("double")).alias("coverage"))
+    p95 = grouped_quantiles(tagged, groups, "_error", [0.95])
+    return found.join(p95, groups).select(
+        *groups, F.col("n").cast("bigint").alias("n"), "mae", "rmse", F.when(F.col("_sst") != 0, 1 - F.col("_sse") / F.col("_sst")).alias("r2"),
+        "bias", F.col("quantiles")[0].alias("p95_abs"), "coverage")
+
+
 def exact_quantiles(values: DataFrame, col: str, qs: Sequence[float], bins: int = 2048,
                     small: int = 50_000) -> list[float | None]:
     """Exact quantiles of one column over all rows, by distributed selection.

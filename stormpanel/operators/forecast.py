@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stormpanel.functions.calendar import dow
 from stormpanel.functions.stats import quantile
 from stormpanel.operators.effects import one_row_join
+from stormpanel.operators.evaluate import grouped_quantiles
 from stormpanel.operators.layout import broadcast_if_small
 
 
@@ -50,8 +51,13 @@ def fit_bucket_effects(train: DataFrame, target: str = "oc_count", base: str = "
     resid = F.ln((F.col(target) + 1e-6) / F.col(base))
     long = t.select(resid.alias("_r"), F.explode(F.array(*[
         F.struct(F.lit(b).alias("bucket"), F.col(b).alias("value")) for b in buckets])).alias("_b"))
-    return (long.groupBy(F.col("_b.bucket").alias("bucket"), F.col("_b.value").alias("value"))
-            .agg(quantile("_r", 0.5, approx).alias("effect"), F.count(F.lit(1)).alias("n")))
+    long = long.select("_r", "_b.*")
+    sizes = [F.count(F.lit(1)).alias("n")]
+    if approx:
+        return long.groupBy("bucket", "value").agg(quantile("_r", 0.5, True).alias("effect"), *sizes)
+    medians = grouped_quantiles(long, ["bucket", "value"], "_r", [0.5])
+    return long.groupBy("bucket", "value").agg(*sizes).join(medians, ["bucket", "value"]) \
+        .select("bucket", "value", F.col("quantiles")[0].alias("effect"), "n")
 
 
 def apply_bucket_effects(score: DataFrame, effects: DataFrame, base: str = "base",
@@ -88,11 +94,14 @@ def residual_intervals(calibration: DataFrame, score: DataFrame, by: str = "seve
     cal = calibration.filter(F.col(actual).isNotNull() & F.col(pred).isNotNull()) \
         .withColumn("_r", F.col(actual) - F.col(pred))
     qs = [q[0], q[1]]
-    per = (cal.groupBy(by).agg(F.count(F.lit(1)).alias("_n"), quantile("_r", qs, approx).alias("_q"))
-           .filter(F.col("_n") >= min_rows)
-           .select(by, F.col("_q")[0].alias("_lo_l"), F.col("_q")[1].alias("_hi_l")))
-    glob = cal.agg(quantile("_r", qs, approx).alias("_g")).select(F.col("_g")[0].alias("_lo_g"),
-                                                              F.col("_g")[1].alias("_hi_g"))
+    if approx:
+        found = cal.groupBy(by).agg(quantile("_r", qs, True).alias("quantiles"))
+        glob = cal.agg(quantile("_r", qs, True).alias("quantiles"))
+    else:
+        found, glob = grouped_quantiles(cal, [by], "_r", qs), grouped_quantiles(cal, [], "_r", qs)
+    thick = cal.groupBy(by).count().filter(F.col("count") >= min_rows).select(by)
+    per = found.join(thick, by, "left_semi").select(by, F.col("quantiles")[0].alias("_lo_l"), F.col("quantiles")[1].alias("_hi_l"))
+    glob = glob.select(F.col("quantiles")[0].alias("_lo_g"), F.col("quantiles")[1].alias("_hi_g"))
     # One row per label with enough calibration rows: bounded by the label vocabulary.
     s = one_row_join(score.join(F.broadcast(per), by, "left"), glob)
     lower = F.greatest(F.lit(0.0), F.col(pred) + F.coalesce("_lo_l", "_lo_g"))

@@ -1,26 +1,24 @@
-"""Model fitting on Spark MLlib: category codes, feature assembly, fits, quantile boosting and bundles.
+"""Model fitting on Spark MLlib: category codes, feature assembly, fits and model bundles.
 
 Training data never leaves the cluster. The only values brought to the
-driver are model parameters: tree leaf values (at most 2^depth per round),
-category labels and imputation medians.
+driver are model parameters: category labels and imputation medians.
 """
 
 from __future__ import annotations
 
+import importlib
 import json
-import os
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import (DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressor,
-                                   LinearRegression, RandomForestRegressor)
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stormpanel.functions.stats import quantile
+from stormpanel.operators.boosting import QuantileTrees
 from stormpanel.operators.effects import one_row_join
 from stormpanel.operators.layout import broadcast_if_small
-from stormpanel.storage import shared_dir
+from stormpanel.storage import read_text, write_text
 
 
 def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -115,97 +113,11 @@ def boosted(loss: str = "squared", rate: float = 0.05, rounds: int = 60, depth:
     return gbt
 
 
-class QuantileBoostModel:
-    """A fitted pinball-loss boosted model: a start, then per round a tree with leaf quantiles.
-
-    The start is a constant, or a column (say a point forecast) plus a
-    constant when the model was fitted with `init_col`.
-    """
-
-    def __init__(self, alpha: float, base: float, rate: float, trees: list[DecisionTreeRegressionModel],
-                 leaves: list[dict[int, float]], features_col: str = "features", init_col: str | None = None):
-        self.alpha, self.base, self.rate = alpha, base, rate
-        self.trees, self.leaves, self.features_col, self.init_col = trees, leaves, features_col, init_col
-
-    def transform(self, df: DataFrame, out: str = "quantile") -> DataFrame:
-        """Add column `out`; each round adds rate × the quantile of the row's leaf."""
-        start = F.lit(float(self.base))
-        if self.init_col:
-            start = F.col(self.init_col) + start
-        cur = df.withColumn(out, start)
-        for i, (tree, leaf) in enumerate(zip(self.trees, self.leaves)):
-            col = f"_leaf{i}"
-            tree = tree.copy().setLeafCol(col).setPredictionCol(f"_p{i}").setFeaturesCol(self.features_col)
-            cur = tree.transform(cur)
-            m = F.create_map(*[F.lit(v) for kv in leaf.items() for v in (float(kv[0]), float(kv[1]))])
-            cur = cur.withColumn(out, F.col(out) + self.rate * F.coalesce(m[F.col(col)], F.lit(0.0))) \
-                .drop(col, f"_p{i}")
-        return cur
-
-    def save(self, path: str) -> None:
-        os.makedirs(path, exist_ok=True)
-        for i, t in enumerate(self.trees):
-            t.write().overwrite().save(os.path.join(path, f"tree_{i:04d}"))
-        meta = {"alpha": self.alpha, "base": self.base, "rate": self.rate, "features_col": self.features_col,
-                "init_col": self.init_col, "leaves": [{str(k): v for k, v in lf.items()} for lf in self.leaves]}
-        with open(os.path.join(path, "quantile_boost.json"), "w", encoding="utf-8") as fh:
-            json.dump(meta, fh)
+class ModelBundle:
+    """Fitted models with their feature lists, encoders, target and training end date, saved as one folder.
 
-    @classmethod
-    def load(cls, path: str) -> "QuantileBoostModel":
-        with open(os.path.join(path, "quantile_boost.json"), encoding="utf-8") as fh:
-            meta = json.load(fh)
-        leaves = [{int(float(k)): v for k, v in lf.items()} for lf in meta["leaves"]]
-        trees = [DecisionTreeRegressionModel.load(os.path.join(path, f"tree_{i:04d}")) for i in range(len(leaves))]
-        return cls(meta["alpha"], meta["base"], meta["rate"], trees, leaves, meta["features_col"], meta.get("init_col"))
-
-
-def fit_quantile_boost(train: DataFrame, alpha: float, label: str = "label", features_col: str = "features",
-                       rounds: int = 12, rate: float = 0.5, depth: int = 5, min_rows: int = 50,
-                       init_col: str | None = None, checkpoint_every: int = 4, seed: int = 42,
-                       approx: bool = True) -> QuantileBoostModel:
-    """Gradient boosting under the pinball loss at quantile `alpha`.
-
-    The start is the exact alpha-quantile of the label, or with `init_col`
-    that column plus the alpha-quantile of label minus it. Each round fits a
-    regression tree to the loss's negative gradient (alpha − 1{y < F}) and
-    then sets every leaf to the alpha-quantile of the residuals in it
-    (Friedman's leaf re-estimation), read through the tree's leaf index.
-    Each round's state is persisted and lineage is cut with `checkpoint()`
-    every few rounds. Leaf quantiles come from a bounded sketch unless
-    `approx` is off: a leaf can hold a large share of all training rows.
+    The folder may lie in any store that Spark reaches.
     """
-    shared_dir(train.sparkSession)
-    init = F.col(init_col) if init_col else F.lit(0.0)
-    data = train.select(features_col, F.col(label).cast("double").alias("_y"), init.cast("double").alias("_init"))
-    base = data.agg(quantile(F.col("_y") - F.col("_init"), alpha, approx).alias("q")).collect()[0]["q"]
-    cur = data.withColumn("_F", F.col("_init") + F.lit(float(base))).select(features_col, "_y", "_F").persist()
-    trees: list[DecisionTreeRegressionModel] = []
-    leaves: list[dict[int, float]] = []
-    for i in range(rounds):
-        resid = F.col("_y") - F.col("_F")
-        step = cur.withColumn("_g", F.when(resid < 0, F.lit(alpha - 1.0)).otherwise(F.lit(alpha)))
-        dt = DecisionTreeRegressor(featuresCol=features_col, labelCol="_g", predictionCol="_gp", maxDepth=depth,
-                                   minInstancesPerNode=min_rows, seed=seed + i, leafCol="_leaf", maxBins=64)
-        tree = dt.fit(step)
-        scored = tree.transform(step)
-        leaf_q = (scored.groupBy("_leaf").agg(quantile(F.col("_y") - F.col("_F"), alpha, approx).alias("q"))
-                  .collect())
-        leaf = {int(r["_leaf"]): float(r["q"]) for r in leaf_q}
-        m = F.create_map(*[F.lit(v) for kv in leaf.items() for v in (float(kv[0]), kv[1])])
-        nxt = scored.withColumn("_F", F.col("_F") + rate * F.coalesce(m[F.col("_leaf")], F.lit(0.0))) \
-            .select(features_col, "_y", "_F")
-        nxt = nxt.checkpoint(eager=True) if checkpoint_every and (i + 1) % checkpoint_every == 0 else nxt.persist()
-        cur.unpersist()
-        cur = nxt
-        trees.append(tree.copy().setLeafCol(""))
-        leaves.append(leaf)
-    cur.unpersist()
-    return QuantileBoostModel(alpha, float(base), rate, trees, leaves, features_col, init_col)
-
-
-class ModelBundle:
-    """Fitted models with their feature lists, encoders, target and training end date, saved as one folder."""
 
     def __init__(self, models: dict, features: dict[str, list[str]], target: str, train_end: str,
                  encoders: dict[str, dict] | None = None, extra: dict | None = None):
@@ -213,70 +125,30 @@ class ModelBundle:
         self.encoders = encoders or {}
         self.extra = extra or {}
 
-    def save(self, path: str) -> str:
-        os.makedirs(path, exist_ok=True)
+    def save(self, spark: SparkSession, path: str) -> str:
+        """Write every model and the manifest into the new folder `path`."""
         kinds = {}
         for name, m in self.models.items():
-            p = os.path.join(path, "models", name)
-            if isinstance(m, QuantileBoostModel):
-                m.save(p)
-                kinds[name] = "quantile_boost"
+            if isinstance(m, QuantileTrees):
+                m.save(spark, f"{path}/models/{name}")
+                kinds[name] = "quantile_trees"
             else:
-                m.write().overwrite().save(p)
+                m.write().overwrite().save(f"{path}/models/{name}")
                 kinds[name] = type(m).__module__ + "." + type(m).__name__
         manifest = {"target": self.target, "train_end": self.train_end, "features": self.features,
                     "models": kinds, "encoders": self.encoders, "extra": self.extra}
-        with open(os.path.join(path, "manifest.json"), "w", encoding="utf-8") as fh:
-            json.dump(manifest, fh, indent=2, sort_keys=True)
+        write_text(spark, f"{path}/manifest", json.dumps(manifest, indent=2, sort_keys=True))
         return path
 
     @classmethod
-    def load(cls, path: str) -> "ModelBundle":
-        import importlib
-        with open(os.path.join(path, "manifest.json"), encoding="utf-8") as fh:
-            man = json.load(fh)
+    def load(cls, spark: SparkSession, path: str) -> ModelBundle:
+        """The bundle that `save` wrote."""
+        man = json.loads(read_text(spark, f"{path}/manifest"))
         models = {}
         for name, kind in man["models"].items():
-            p = os.path.join(path, "models", name)
-            if kind == "quantile_boost":
-                models[name] = QuantileBoostModel.load(p)
+            if kind == "quantile_trees":
+                models[name] = QuantileTrees.load(spark, f"{path}/models/{name}")
             else:
-                mod, cls_name = kind.rsplit(".", 1)
-                models[name] = getattr(importlib.import_module(mod), cls_name).load(p)
+                module, cls_name = kind.rsplit(".", 1)
+                models[name] = getattr(importlib.import_module(module), cls_name).load(f"{path}/models/{name}")
         return cls(models, man["features"], man["target"], man["train_end"], man["encoders"], man.get("extra"))
-
-
-def permuted_copies(rows: DataFrame, id_col: str, features: Sequence[str], repeats: int, buckets: int = 64,
-                    seed: int = 7) -> DataFrame:
-    """One copy of `rows` per (feature, repeat) with that feature's values shuffled across rows.
-
-    Rows are spread over `buckets` hash buckets of their id; within a bucket,
-    the k-th row in id order receives the value of the k-th row in a seeded
-    random order. Each shuffle is thus a permutation inside the bucket, built
-    with windows of bounded size instead of one global sort, and the same
-    seed gives the same copies. Adds columns `feature` and `repeat`.
-    """
-    feats = list(features)
-    long = rows.select(id_col, F.explode(F.array(*[
-        F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("_v")) for f in feats])).alias("_p")) \
-        .select(id_col, "_p.*").withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
-    long = long.withColumn("_b", F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(buckets)))
-    grp = Window.partitionBy("feature", "repeat", "_b")
-    by_id = long.withColumn("_pos", F.row_number().over(grp.orderBy(id_col)))
-    shuffled = long.withColumn("_pos", F.row_number().over(
-        grp.orderBy(F.xxhash64(F.col(id_col), F.col("feature"), F.col("repeat"), F.lit(seed)), id_col)))
-    perm = by_id.select(id_col, "feature", "repeat", "_b", "_pos").join(
-        shuffled.select("feature", "repeat", "_b", "_pos", F.col("_v").alias("_pv")),
-        ["feature", "repeat", "_b", "_pos"])
-    copies = perm.select(id_col, "feature", "repeat", "_pv").join(rows, id_col)
-    return copies.withColumns({f: F.when(F.col("feature") == f, F.col("_pv")).otherwise(F.col(f).cast("double"))
-                               for f in feats}).drop("_pv")
-
-
-def feature_importances(model, features: Sequence[str], top: int = 30, spark: SparkSession | None = None) -> DataFrame:
-    """The model's own impurity-based importances, top `top`, as a small DataFrame."""
-    imp = model.featureImportances.toArray().tolist()
-    rows = sorted(zip(features, imp), key=lambda t: (-t[1], t[0]))[:top]
-    spark = spark or SparkSession.getActiveSession()
-    return spark.createDataFrame([(i + 1, f, float(v)) for i, (f, v) in enumerate(rows)],
-                                 "rank int, feature string, importance double")

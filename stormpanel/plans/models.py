@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -19,15 +20,18 @@ from pyspark.sql import functions as F
 from stormpanel.functions.calendar import dow
 from stormpanel.functions.weather import production_flags, serving_class_columns, severity_score
 from stormpanel.operators import evaluate, forecast, ml, profiles, quality
+from stormpanel.operators.boosting import BoostSettings, QuantileTrees, fit_quantile_trees, permutation_errors
 from stormpanel.operators.effects import one_row_join
 from stormpanel.operators.layout import broadcast_if_small
 from stormpanel.plans import features_table as ft
 from stormpanel.plans.serving import distinct_requests
 from stormpanel.plans.study import Study
 from stormpanel.sources.tables import write_table
-from stormpanel.storage import cut_lineage, run_dir
+from stormpanel.storage import run_dir, write_text
 
 KEY = ["store_id", "invoice_date"]
+# Years whose holidays the models know: those of the facts, and the days ahead that requests ask for.
+MODEL_YEARS = (2018, 2024)
 NEXT_DAY_REQUIRED = ["oc_lag1", "oc_lag7", "oc_lag28", "tavg"]
 
 
@@ -158,7 +162,7 @@ def boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(out.withColumn("abs_error", F.abs(F.col("actual") - F.col("pred"))),
                 os.path.join(folder, "predictions"), "csv")
     write_table(evaluate.regression_metrics(out, by=None), os.path.join(folder, "metrics"), "json")
-    _write_json(os.path.join(folder, "features.json"), feats)
+    _write_json(spark, os.path.join(folder, "features.json"), feats)
     return out
 
 
@@ -178,10 +182,8 @@ def weather_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows[0].unionByName(rows[1])
 
 
-def _write_json(path: str, obj) -> None:
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    with open(path, "w", encoding="utf-8") as fh:
-        json.dump(obj, fh, indent=2, sort_keys=True, default=str)
+def _write_json(spark: SparkSession, path: str, obj) -> None:
+    write_text(spark, path, json.dumps(obj, indent=2, sort_keys=True, default=str))
 
 
 # -- next-day point and quantile models ------------------------------------------------------
@@ -194,44 +196,32 @@ def _next_day_split(s: Study, train_end: str, score_year: int | None):
     return train, score
 
 
-def _fit_point(train: DataFrame, features: list[str], rate: float = 0.02, rounds: int = 80, depth: int = 6,
-               stop_from: str | None = None):
-    med = ml.fit_medians(train, features)
-    data = ml.vectorize(train, features, med)
-    if stop_from:
-        data = data.withColumn("_is_val", F.col("invoice_date") >= F.lit(stop_from).cast("date"))
-    model = ml.boosted("absolute", rate, rounds, depth=depth, validation_col="_is_val" if stop_from else None) \
-        .fit(data)
-    return model, med
+# Trees explain what is left of the store's mean for the weekday.
+STORE_START = "coalesce(dow_mean, baseline, oc_roll28, 0.0)"
+BOUNDS = {"lower": 0.05, "pred": 0.5, "upper": 0.95}
+# The bounds need no more than a few dozen quick rounds; the production point forecast learns slowly.
+QUICK = BoostSettings(rate=0.06, patience=10)
 
 
-# Pinball-loss boosting settings for the 90% bounds: few rounds at a high rate, each a shallow tree.
-BOUND_ROUNDS = 6
-BOUND_RATE = 0.5
-BOUND_DEPTH = 5
+def _fit_quantiles(train: DataFrame, features: list[str], train_end: str, quantiles: dict[str, float], start: str = STORE_START,
+                   settings: BoostSettings = QUICK, refit: bool = True) -> QuantileTrees:
+    """Quantile trees whose number of rounds the last three training months decide; refitted on all days with it."""
+    late = F.col("invoice_date") >= F.lit(_months_before(train_end, 3)).cast("date")
+    found = fit_quantile_trees(train, features, "oc_count", quantiles, start, validation=late, settings=settings)
+    if not refit:
+        return found
+    rounds = {name: len(t.values) for name, t in found.trees.items()}
+    return fit_quantile_trees(train, features, "oc_count", quantiles, start, rounds=rounds, settings=settings)
 
 
-def _fit_bounds(train: DataFrame, features: list[str], med: dict, point, rounds: int | None = None):
-    """5% and 95% pinball-loss boosting, each starting from the point forecast."""
-    data = point.transform(ml.vectorize(train, features, med)).select("features", "label", "pred")
-    data = cut_lineage(data)
-    kw = {"rounds": rounds or BOUND_ROUNDS, "rate": BOUND_RATE, "depth": BOUND_DEPTH, "init_col": "pred"}
-    return ml.fit_quantile_boost(data, 0.05, **kw), ml.fit_quantile_boost(data, 0.95, **kw)
-
-
-def score_with_bounds(rows: DataFrame, point, lo, hi, features: list[str], med: dict) -> DataFrame:
+def score_with_bounds(rows: DataFrame, model: QuantileTrees) -> DataFrame:
     """Point and 90% bounds floored at 0, bounds ordered and widened to contain the point."""
-    v = ml.vectorize(rows, features, med)
-    v = point.transform(v)
-    v = lo.transform(v, "_q_lo")
-    v = hi.transform(v, "_q_hi")
-    p = F.greatest(F.col("pred"), F.lit(0.0))
-    a, b = F.least("_q_lo", "_q_hi"), F.greatest("_q_lo", "_q_hi")
-    return v.withColumns({
+    zero, p = F.lit(0.0), F.greatest("pred", F.lit(0.0))
+    return model.transform(rows).withColumns({
         "predicted_oc": p,
-        "lower_90": F.greatest(F.lit(0.0), F.least(a, p)),
-        "upper_90": F.greatest(F.lit(0.0), F.greatest(b, p)),
-    }).drop("features", "_q_lo", "_q_hi")
+        "lower_90": F.greatest(zero, F.least("lower", "upper", p)),
+        "upper_90": F.greatest(zero, F.greatest("lower", "upper", p)),
+    }).drop(*model.trees)
 
 
 def next_day_model_training(spark: SparkSession, data_dir: str, train_end: str = "2022-12-31",
@@ -241,31 +231,23 @@ def next_day_model_training(spark: SparkSession, data_dir: str, train_end: str =
     The bundle is saved, loaded back and used to score again; the two scorings
     must agree. Held-out predictions and a metrics file are written.
     """
-    s = Study(spark, data_dir)
+    s = Study(spark, data_dir, holiday_years=MODEL_YEARS)
     train, score = _next_day_split(s, train_end, score_year)
     job = "next_day_model_training"
-    train = _materialize(spark, _label(train, "oc_count"), job, "train")
+    train = _materialize(spark, train, job, "train")
+    score = _materialize(spark, score, job, "score")
     feats = ft.NEXT_DAY_FEATURES
-    point, med = _fit_point(train, feats, stop_from=_months_before(train_end, 3))
-    lo, hi = _fit_bounds(train, feats, med, point)
+    model = _fit_quantiles(train, feats, train_end, BOUNDS)
     folder = run_dir(spark, job)
-    bundle = ml.ModelBundle({"point": point, "lower": lo, "upper": hi}, {"next_day": feats}, "oc_count", train_end,
-                            encoders={"medians": med})
-    bundle.save(os.path.join(folder, "bundle"))
-    loaded = ml.ModelBundle.load(os.path.join(folder, "bundle"))
-    scored = score_with_bounds(score, point, lo, hi, feats, med)
-    again = score_with_bounds(score, loaded.models["point"], loaded.models["lower"], loaded.models["upper"],
-                              loaded.features["next_day"], loaded.encoders["medians"])
-    out = scored.select(*KEY, F.col("oc_count").alias("actual_oc"), "predicted_oc", "lower_90", "upper_90")
+    ml.ModelBundle({"next_day": model}, {"next_day": feats}, "oc_count", train_end).save(spark, f"{folder}/bundle")
+    loaded = ml.ModelBundle.load(spark, f"{folder}/bundle")
+    out = score_with_bounds(score, model) \
+        .select(*KEY, F.col("oc_count").alias("actual_oc"), "predicted_oc", "lower_90", "upper_90")
     out = out.withColumns({"abs_error": F.abs(F.col("actual_oc") - F.col("predicted_oc")),
-                           "in_range": (F.col("actual_oc") >= F.col("lower_90"))
-                           & (F.col("actual_oc") <= F.col("upper_90"))})
+                           "in_range": F.col("actual_oc").between(F.col("lower_90"), F.col("upper_90"))})
     out = _materialize(spark, out, job, "predictions")
-    diff = out.join(again.select(*KEY, F.col("predicted_oc").alias("_p2"), F.col("lower_90").alias("_l2"),
-                                 F.col("upper_90").alias("_u2")), KEY) \
-        .filter((F.abs(F.col("predicted_oc") - F.col("_p2")) > 1e-9) | (F.abs(F.col("lower_90") - F.col("_l2")) > 1e-9)
-                | (F.abs(F.col("upper_90") - F.col("_u2")) > 1e-9)).limit(1).count()
-    if diff:
+    again = score_with_bounds(score, loaded.models["next_day"]).select(*KEY, "predicted_oc", "lower_90", "upper_90")
+    if not out.select(*again.columns).exceptAll(again).isEmpty():
         raise RuntimeError("the reloaded bundle scores differently from the fitted models")
     metrics = evaluate.regression_metrics(out.select(F.col("actual_oc").alias("actual"),
                                                      F.col("predicted_oc").alias("pred"), "store_id"), by=None)
@@ -275,6 +257,24 @@ def next_day_model_training(spark: SparkSession, data_dir: str, train_end: str =
     return out
 
 
+def unseen_year_validation(spark: SparkSession, data_dir: str, years: tuple[int, ...] = (2022, 2023)) -> DataFrame:
+    """Accuracy of the next-day model in years it has not seen: overall, by month and by severity.
+
+    For each year the model is fitted on all days before it, then scores that year's days with an actual.
+    """
+    scored = []
+    for year in years:
+        s = Study(spark, data_dir, holiday_years=MODEL_YEARS)
+        train, score = _next_day_split(s, f"{year - 1}-12-31", year)
+        train = _materialize(spark, train, "unseen_year_validation", f"train-{year}")
+        model = _fit_quantiles(train, ft.NEXT_DAY_FEATURES, f"{year - 1}-12-31", BOUNDS)
+        scored.append(score_with_bounds(score.filter(F.col("oc_count").isNotNull()), model).select(
+            F.lit(year).alias("test_year"), F.month("invoice_date").alias("month"), "severity",
+            F.col("oc_count").cast("double").alias("actual"), F.col("predicted_oc").alias("pred"), "lower_90", "upper_90"))
+    rows = _materialize(spark, reduce(DataFrame.unionByName, scored), "unseen_year_validation", "scored")
+    return evaluate.accuracy_by_dimension(rows, ["test_year"], ["month", "severity"])
+
+
 def _months_before(day: str, months: int) -> str:
     import datetime as dt
     d = dt.date.fromisoformat(day)
@@ -284,61 +284,46 @@ def _months_before(day: str, months: int) -> str:
     return dt.date(y, m, 1).isoformat()
 
 
+def _point_model(s: Study, job: str) -> tuple[QuantileTrees, DataFrame]:
+    """The production point forecast (absolute loss, rate 0.02) trained through 2021, and the rows of 2022."""
+    train, score = _next_day_split(s, "2021-12-31", 2022)
+    train = _materialize(s.spark, train, job, "train")
+    return _fit_quantiles(train, ft.NEXT_DAY_FEATURES, "2021-12-31", {"pred": 0.5}, settings=BoostSettings(), refit=False), score
+
+
 def point_model_l1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Absolute-loss boosting (rate 0.02) trained through 2021, early stopping on its last months; 2022 scored."""
-    s = Study(spark, data_dir)
-    train, score = _next_day_split(s, "2021-12-31", 2022)
-    train = _materialize(spark, _label(train, "oc_count"), "point_model_l1", "train")
-    model, med = _fit_point(train, ft.NEXT_DAY_FEATURES, stop_from="2021-10-01")
-    out = model.transform(ml.vectorize(score, ft.NEXT_DAY_FEATURES, med))
-    return out.select(*KEY, F.col("oc_count").alias("actual"), F.greatest(F.col("pred"), F.lit(0.0)).alias("pred"))
+    model, score = _point_model(Study(spark, data_dir), "point_model_l1")
+    return model.transform(score).select(*KEY, F.col("oc_count").alias("actual"), F.greatest("pred", F.lit(0.0)).alias("pred"))
 
 
 def quantile_bounds_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pinball-loss boosted 5% and 95% models trained through 2021, giving 90% bounds for 2022 days."""
     s = Study(spark, data_dir)
     train, score = _next_day_split(s, "2021-12-31", 2022)
-    train = _materialize(spark, _label(train, "oc_count"), "quantile_bounds_model", "train")
-    point, med = _fit_point(train, ft.NEXT_DAY_FEATURES, rounds=40, stop_from="2021-10-01")
-    lo, hi = _fit_bounds(train, ft.NEXT_DAY_FEATURES, med, point)
-    v = point.transform(ml.vectorize(score, ft.NEXT_DAY_FEATURES, med))
-    v = hi.transform(lo.transform(v, "_lo"), "_hi")
-    return v.select(*KEY, F.col("oc_count").alias("actual"),
-                    F.greatest(F.lit(0.0), F.least("_lo", "_hi")).alias("lower_90"),
-                    F.greatest(F.lit(0.0), F.greatest("_lo", "_hi")).alias("upper_90"))
+    train = _materialize(spark, train, "quantile_bounds_model", "train")
+    model = _fit_quantiles(train, ft.NEXT_DAY_FEATURES, "2021-12-31", {"lower": 0.05, "upper": 0.95})
+    return model.transform(score).select(
+        *KEY, F.col("oc_count").alias("actual"), F.greatest(F.lit(0.0), F.least("lower", "upper")).alias("lower_90"),
+        F.greatest(F.lit(0.0), F.greatest("lower", "upper")).alias("upper_90"))
 
 
 def model_feature_importance(spark: SparkSession, data_dir: str, top: int = 30) -> DataFrame:
-    """The point model's own (impurity-based) feature importances, top 30."""
-    s = Study(spark, data_dir)
-    train, _ = _next_day_split(s, "2021-12-31", 2022)
-    train = _materialize(spark, _label(train, "oc_count"), "model_feature_importance", "train")
-    model, _ = _fit_point(train, ft.NEXT_DAY_FEATURES, stop_from="2021-10-01")
-    return ml.feature_importances(model, ft.NEXT_DAY_FEATURES, top, spark)
-
-
-def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 3, buckets: int = 64,
-                           seed: int = 7) -> DataFrame:
-    """MAE rise when each input is shuffled across validation rows: mean and std over repeats, plus group sums.
-
-    Every (input, repeat) permutation is built at once by `permuted_copies`,
-    and one scoring pass covers all the copies.
-    """
-    s = Study(spark, data_dir)
-    train, valid = _next_day_split(s, "2021-12-31", 2022)
-    job = "permutation_importance"
-    train = _materialize(spark, _label(train, "oc_count"), job, "train")
-    feats = ft.NEXT_DAY_FEATURES
-    model, med = _fit_point(train, feats, stop_from="2021-10-01")
-    valid = _materialize(spark, valid.filter(F.col("oc_count").isNotNull())
-                         .select(*KEY, "oc_count", *feats)
-                         .withColumn("_rid", F.xxhash64("store_id", "invoice_date")), job, "valid")
-    base_mae = _mae(model.transform(ml.vectorize(valid, feats, med)), "oc_count", "pred")
-    copies = ml.permuted_copies(valid, "_rid", feats, repeats, buckets, seed)
-    scored = model.transform(ml.vectorize(copies, feats, med))
-    per = scored.groupBy("feature", "repeat").agg(F.avg(F.abs(F.col("oc_count") - F.col("pred"))).alias("_mae"))
-    out = per.groupBy("feature").agg((F.avg("_mae") - F.lit(base_mae)).alias("mae_increase_mean"),
-                                     F.stddev_samp("_mae").alias("mae_increase_std"))
+    """The point model's own importances: each input's share of the loss that its splits save, top 30."""
+    model, _ = _point_model(Study(spark, data_dir), "model_feature_importance")
+    shares = sorted(model.importances("pred").items(), key=lambda x: (-x[1], x[0]))[:top]
+    return spark.createDataFrame([(i + 1, f, v) for i, (f, v) in enumerate(shares)], "rank int, feature string, importance double")
+
+
+def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 5, seed: int = 7) -> DataFrame:
+    """MAE rise when each input is shuffled across validation rows: mean and std over repeats, plus group sums."""
+    model, valid = _point_model(Study(spark, data_dir), "permutation_importance")
+    errors = _materialize(spark, permutation_errors(valid, model, "pred", "oc_count", repeats, seed),
+                          "permutation_importance", "errors")
+    base = errors.filter("feature IS NULL").select(F.col("mae").alias("_base"))
+    rise = F.col("mae") - F.col("_base")
+    out = one_row_join(errors.filter("feature IS NOT NULL"), base).groupBy("feature").agg(
+        F.avg(rise).alias("mae_increase_mean"), F.stddev_samp(rise).alias("mae_increase_std"))
     weather = F.col("feature").isin(sorted(ft.WEATHER_DERIVED))
     out = out.withColumn("group", F.when(weather, "weather").otherwise("other"))
     sums = out.groupBy("group").agg(F.sum("mae_increase_mean").alias("group_total"))
@@ -398,53 +383,39 @@ def hierarchical_training_run(spark: SparkSession, data_dir: str, rounds: int =
     metrics = evaluate.regression_metrics(out.select(F.col("oc_count").alias("actual"),
                                                      F.col("pred_oc_total").alias("pred")), by=None)
     write_table(metrics, os.path.join(folder, "metrics"), "json")
-    _write_json(os.path.join(folder, "features.json"), feats)
+    _write_json(spark, os.path.join(folder, "features.json"), feats)
     return out
 
 
 # -- forward (lag-free) model ------------------------------------------------------------------------
 
+FORWARD_START = "coalesce(dow_mean, baseline, global_mean)"
+
+
 class ForwardModel:
     """The lag-free forward model: a store × weekday training mean plus boosted deviations, with 90% bounds.
 
     Trees learn how the calendar, weather and store profile move demand away
-    from the store's weekday mean, so a store-day is never predicted worse
-    than its baseline for lack of lags.
+    from the store's weekday mean; stores without one start from the mean of all.
     """
 
-    def __init__(self, point, lower, upper, medians: dict, global_mean: float):
-        self.point, self.lower, self.upper = point, lower, upper
-        self.medians, self.global_mean = medians, global_mean
-
-    def offset(self) -> F.Column:
-        return F.coalesce(F.col("dow_mean"), F.col("baseline"), F.lit(float(self.global_mean)))
+    def __init__(self, trees: QuantileTrees, global_mean: float):
+        self.trees, self.global_mean = trees, global_mean
 
     def score(self, rows: DataFrame) -> DataFrame:
         """predicted_oc, lower_90, upper_90 (floored at 0, ordered, containing the point) for feature rows."""
-        v = ml.vectorize(rows.withColumn("_offset", self.offset()), ft.FORWARD_FEATURES, self.medians)
-        v = self.upper.transform(self.lower.transform(self.point.transform(v), "_q_lo"), "_q_hi")
-        p = F.greatest(F.col("_offset") + F.col("pred"), F.lit(0.0))
-        lo = F.col("_offset") + F.least("_q_lo", "_q_hi")
-        hi = F.col("_offset") + F.greatest("_q_lo", "_q_hi")
-        return v.withColumns({"predicted_oc": p, "lower_90": F.greatest(F.lit(0.0), F.least(lo, p)),
-                              "upper_90": F.greatest(F.lit(0.0), F.greatest(hi, p))}) \
-            .drop("features", "_q_lo", "_q_hi", "_offset")
+        return score_with_bounds(rows.withColumn("global_mean", F.lit(self.global_mean)), self.trees).drop("global_mean")
 
 
-def _forward_bundle(s: Study, train_end: str, rounds: int = 60) -> tuple[ForwardModel, DataFrame]:
+def _forward_bundle(s: Study, train_end: str) -> tuple[ForwardModel, DataFrame]:
     table = ft.feature_table(s, train_end)
     train = _ready(table, ["oc_count", "tavg"]).filter(F.col("invoice_date") <= F.lit(train_end).cast("date"))
     train = _materialize(s.spark, train.select("oc_count", "invoice_date", *ft.FORWARD_FEATURES), "forward_model",
                          "train")
-    global_mean = train.agg(F.avg("oc_count")).collect()[0][0] or 0.0
-    shell = ForwardModel(None, None, None, {}, global_mean)
-    train = train.withColumn("label", F.col("oc_count") - shell.offset())
-    med = ml.fit_medians(train, ft.FORWARD_FEATURES)
-    data = ml.vectorize(train, ft.FORWARD_FEATURES, med).withColumn(
-        "_is_val", F.col("invoice_date") >= F.lit(_months_before(train_end, 3)).cast("date"))
-    point = ml.boosted("squared", 0.1, rounds, depth=4, min_rows=50, validation_col="_is_val").fit(data)
-    lo, hi = _fit_bounds(train, ft.FORWARD_FEATURES, med, point)
-    return ForwardModel(point, lo, hi, med, global_mean), table
+    global_mean = float(train.agg(F.avg("oc_count")).collect()[0][0] or 0.0)
+    trees = _fit_quantiles(train.withColumn("global_mean", F.lit(global_mean)), ft.FORWARD_FEATURES, train_end, BOUNDS,
+                           FORWARD_START)
+    return ForwardModel(trees, global_mean), table
 
 
 def forward_rows(s: Study, days: DataFrame, train_end: str) -> DataFrame:
@@ -458,7 +429,7 @@ def forward_rows(s: Study, days: DataFrame, train_end: str) -> DataFrame:
 
 def seven_day_model_forecast(spark: SparkSession, data_dir: str, train_end: str = "2022-12-31") -> DataFrame:
     """Score every 7-day request's supplied days independently through the lag-free forward model."""
-    s = Study(spark, data_dir)
+    s = Study(spark, data_dir, holiday_years=MODEL_YEARS)
     model, _ = _forward_bundle(s, train_end)
     req = distinct_requests(s.raw("forecast_requests")).filter(
         (F.col("endpoint") == "predict_7days") & F.col("start_date").isNotNull())
@@ -483,7 +454,7 @@ def seven_day_model_forecast(spark: SparkSession, data_dir: str, train_end: str
 
 def week_backtest(spark: SparkSession, data_dir: str, start: str = "2022-03-01", end: str = "2022-11-30") -> DataFrame:
     """From each store's first complete Monday-to-Sunday week in the window, score seven days on observed weather."""
-    s = Study(spark, data_dir)
+    s = Study(spark, data_dir, holiday_years=MODEL_YEARS)
     model, table = _forward_bundle(s, "2021-12-31")
     d = F.col("invoice_date")
     win = table.filter(d.between(F.lit(start).cast("date"), F.lit(end).cast("date")))
@@ -516,7 +487,7 @@ def forecast_request_resolution(spark: SparkSession, data_dir: str, train_end: s
     days not after `train_end`, or without stored prediction or weather are
     rejected with a status.
     """
-    s = Study(spark, data_dir)
+    s = Study(spark, data_dir, holiday_years=MODEL_YEARS)
     model, table = _forward_bundle(s, train_end)
     stored = table.filter(F.col("invoice_date") > F.lit(train_end).cast("date")).filter(F.col("tavg").isNotNull())
     stored = model.score(stored).select(
@@ -617,7 +588,7 @@ def dataset_export(spark: SparkSession, data_dir: str, feature_names: list[str]
                     .agg(F.count(F.lit(1)).alias("n_rows")) if fmt == "parquet" else
                     df.groupBy().agg(F.count(F.lit(1)).alias("n_rows")).select(
                         F.lit(view).alias("view"), F.lit(fmt).alias("format"), F.lit(path).alias("path"), "n_rows"))
-    _write_json(os.path.join(folder, "columns.json"), {"features": names, "cutoff": cutoff})
+    _write_json(spark, os.path.join(folder, "columns.json"), {"features": names, "cutoff": cutoff})
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)

@@ -391,12 +391,15 @@ def demand_describe(spark: SparkSession, data_dir: str) -> DataFrame:
                           .alias("_p")).select("_oc", "_p.*")
     both = F.col("v").isNotNull() & F.col("_oc").isNotNull()
     v, oc_there = F.when(both, F.col("v")), F.when(both, F.col("_oc"))
-    return long.groupBy("column_name").agg(
+    quartiles = evaluate.grouped_quantiles(long, ["column_name"], "v", [0.25, 0.5, 0.75])
+    found = long.groupBy("column_name").agg(
         F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"), F.min("v").alias("min"),
-        F.percentile("v", F.lit(0.25)).alias("q25"), F.percentile("v", F.lit(0.5)).alias("median"),
-        F.percentile("v", F.lit(0.75)).alias("q75"), F.max("v").alias("max"),
+        F.max("v").alias("max"),
         F.try_divide(F.covar_pop(v, oc_there), F.nullif(F.stddev_pop(v) * F.stddev_pop(oc_there), F.lit(0.0)))
-        .alias("corr_with_oc"))
+        .alias("corr_with_oc")).join(quartiles, "column_name", "left")
+    q = F.col("quantiles")
+    return found.select("column_name", "n", "mean", "std", "min", q[0].alias("q25"), q[1].alias("median"), q[2].alias("q75"),
+                        "max", "corr_with_oc")
 
 
 # -- approximate statistics for very large inputs -------------------------------------

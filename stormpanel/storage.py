@@ -50,3 +50,14 @@ def cut_lineage(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text, such as a model's parameters, as one file into a new folder that Spark reaches."""
+    lines = spark.createDataFrame([(i, line) for i, line in enumerate(text.split("\n"))], "at int, value string")
+    lines.coalesce(1).sortWithinPartitions("at").select("value").write.text(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text that `write_text` wrote."""
+    return "\n".join(r["value"] for r in spark.read.text(path).coalesce(1).collect())

@@ -145,22 +145,6 @@ def test_sample_stores_depends_only_on_seed_and_ids(spark):
     assert pick(a) != pick(a, 43)
 
 
-def test_permuted_copies_shuffle_within_buckets(spark):
-    from stormpanel.operators.ml import permuted_copies
-    rows = spark.createDataFrame([(i, float(i), float(100 + i)) for i in range(200)], "rid long, a double, b double")
-    copies = permuted_copies(rows, "rid", ["a", "b"], repeats=2, buckets=4, seed=11).collect()
-    assert len(copies) == 200 * 2 * 2
-    for feature, other in (("a", "b"), ("b", "a")):
-        for rep in (1, 2):
-            sub = [r for r in copies if r["feature"] == feature and r["repeat"] == rep]
-            assert sorted(r[feature] for r in sub) == sorted(float(i + (0 if feature == "a" else 100)) for i in range(200))
-            assert all(r[other] == float(r["rid"] + (0 if other == "a" else 100)) for r in sub)   # other input kept
-            assert sum(r[feature] != float(r["rid"] + (0 if feature == "a" else 100)) for r in sub) > 150
-    one = {r["rid"]: r["a"] for r in copies if r["feature"] == "a" and r["repeat"] == 1}
-    two = {r["rid"]: r["a"] for r in copies if r["feature"] == "a" and r["repeat"] == 2}
-    assert one != two
-
-
 @pytest.mark.parametrize("kind", ["continuous", "duplicates", "single", "equal"])
 def test_exact_quantiles_match_numpy(spark, kind):
     import numpy as np
@@ -183,3 +167,20 @@ def test_undefined_growth_and_momentum_are_one(spark):
     found = rows.select(clipped_growth(F.col("raw")).alias("growth"), momentum_base().alias("base")).collect()
     assert [r.growth for r in found] == [1.0, 0.85, 1.05]
     assert [r.base for r in found] == [10.0, 10.0, 13.0]
+
+
+def test_grouped_quantiles_match_numpy(spark):
+    import numpy as np
+    from stormpanel.operators.evaluate import grouped_quantiles
+    rnd = random.Random(3)
+    groups = {"wide": [rnd.gauss(0, 1e6) for _ in range(4000)], "ties": [float(rnd.randint(0, 5)) for _ in range(3000)],
+              "near": [1 + rnd.random() * 1e-12 for _ in range(500)], "one": [7.0], None: [1.0, 2.0, 4.0], "empty": []}
+    rows = [(g, x) for g, xs in groups.items() for x in [*xs, None, float("nan")]]
+    df = spark.createDataFrame(rows, "label string, x double")
+    qs = [0.0, 0.025, 0.5, 0.95, 1.0]
+    got = {r["label"]: r["quantiles"] for r in grouped_quantiles(df, ["label"], "x", qs, bins=8).collect()}
+    assert got.keys() == groups.keys() - {"empty"}
+    for g, found in got.items():
+        assert np.allclose(found, np.quantile(groups[g], qs), rtol=1e-15), g
+    whole = grouped_quantiles(df, [], "x", [0.5]).collect()[0]["quantiles"][0]
+    assert whole == np.median([x for xs in groups.values() for x in xs])
