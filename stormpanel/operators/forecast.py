@@ -16,7 +16,7 @@ from stormpanel.functions.calendar import dow
 from stormpanel.functions.stats import quantile
 from stormpanel.operators.effects import one_row_join
 from stormpanel.operators.evaluate import grouped_quantiles
-from stormpanel.operators.layout import broadcast_if_small
+from stormpanel.operators.layout import join_requests
 
 
 def seasonal_baseline(train: DataFrame, score: DataFrame, target: str = "oc_count", out: str = "pred") -> DataFrame:
@@ -174,9 +174,8 @@ def add_impact_pct(days: DataFrame, history: DataFrame, network: DataFrame) -> D
     """pct_impact per day from the store's own history for the class, else the network, else 0; clear is 0."""
     d = days.withColumn("_hist_condition", F.when(F.col("weather_class") != "high_wind",
                                                   _map_col(CLASS_TO_STORE_CONDITION, F.col("weather_class"))))
-    hist = broadcast_if_small(history.select("store_id", F.col("condition").alias("_hist_condition"),
-                                             F.col("pct_vs_normal").alias("_store_pct")))
-    d = d.join(hist, ["store_id", "_hist_condition"], "left")
+    hist = history.select("store_id", F.col("condition").alias("_hist_condition"), F.col("pct_vs_normal").alias("_store_pct"))
+    d = join_requests(d, hist, ["store_id", "_hist_condition"])
     d = d.join(F.broadcast(network), "weather_class", "left")  # at most one row per weather class
     pct = F.when(F.col("weather_class") == "clear", F.lit(0.0)).otherwise(
         F.coalesce("_store_pct", "network_pct", F.lit(0.0)))
@@ -185,9 +184,9 @@ def add_impact_pct(days: DataFrame, history: DataFrame, network: DataFrame) -> D
 
 def add_typical(days: DataFrame, typical: DataFrame, d: str = "forecast_date") -> DataFrame:
     """Join typical demand for the store, the day's weekday and month."""
-    t = broadcast_if_small(typical.select("store_id", "dow", "month", "typical_oc"))
+    t = typical.select("store_id", "dow", "month", "typical_oc")
     days = days.withColumns({"dow": dow(d), "month": F.month(d).cast("int")})
-    return days.join(t, ["store_id", "dow", "month"], "left").drop("dow", "month")
+    return join_requests(days, t, ["store_id", "dow", "month"]).drop("dow", "month")
 
 
 def planning_range(typical: str = "typical_oc", pct: str = "pct_impact") -> dict[str, Column]:

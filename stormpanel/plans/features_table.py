@@ -15,6 +15,7 @@ from stormpanel.functions.calendar import add_holiday_flags, calendar_columns, c
 from stormpanel.functions.weather import bucket_columns
 from stormpanel.operators import features, ml, profiles
 from stormpanel.operators.effects import one_row_join
+from stormpanel.operators.layout import join_requests
 from stormpanel.plans.study import Study
 from stormpanel.storage import cut_lineage
 
@@ -86,8 +87,14 @@ def store_static(s: Study, train_before: str) -> DataFrame:
 
 
 def add_store_day_features(rows: DataFrame, store_dow: DataFrame, static: DataFrame, holidays: DataFrame,
-                           d: str = "invoice_date") -> DataFrame:
-    """Calendar, holiday, store attribute, profile and interaction features for any store-day rows."""
+                           d: str = "invoice_date", row_id: str | None = None) -> DataFrame:
+    """Calendar, holiday, store attribute, profile and interaction features for any store-day rows.
+
+    Rows of a request log, where one store may draw a large share, name the column that tells requests apart.
+    """
+    def with_store(frame: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
+        return join_requests(frame, table, on, row_id=row_id) if row_id else frame.join(table, on, "left")
+
     out = rows.withColumns({k: v for k, v in calendar_columns(d).items() if k not in rows.columns})
     out = add_holiday_flags(out, holidays, d).withColumn("calendar_risk", calendar_risk(d=d))
     keep = ["store_id", "market_id_code", "region_id_code", "area_id_code", "time_zone_code_code", "_bays_med",
@@ -95,11 +102,10 @@ def add_store_day_features(rows: DataFrame, store_dow: DataFrame, static: DataFr
     st = static.select(*keep)
     drop = [c for c in ["bay_count", "closed_day_description", "time_zone_code", "market_id", "region_id"]
             if c in out.columns]
-    out = out.drop(*drop).join(st, "store_id", "left")
+    out = with_store(out.drop(*drop), st, ["store_id"])
     out = features.add_store_attributes(out)
     out = features.add_capacity(out, F.col("_bays_med")).drop("_bays_med")
-    out = out.withColumn("_dow", dow(d)).join(store_dow.withColumnRenamed("dow", "_dow"), ["store_id", "_dow"],
-                                              "left").drop("_dow")
+    out = with_store(out.withColumn("_dow", dow(d)), store_dow.withColumnRenamed("dow", "_dow"), ["store_id", "_dow"]).drop("_dow")
     return features.add_interactions(out)
 
 

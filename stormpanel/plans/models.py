@@ -14,15 +14,16 @@ from functools import reduce
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stormpanel.functions.calendar import dow
+from stormpanel.functions.calendar import add_holiday_flags, dow
 from stormpanel.functions.weather import production_flags, serving_class_columns, severity_score
 from stormpanel.operators import evaluate, forecast, ml, profiles, quality
 from stormpanel.operators.boosting import BoostSettings, QuantileTrees, fit_quantile_trees, permutation_errors
 from stormpanel.operators.effects import one_row_join
-from stormpanel.operators.layout import broadcast_if_small
+from stormpanel.operators.dataset import build_dataset
+from stormpanel.operators.layout import join_requests
 from stormpanel.plans import features_table as ft
 from stormpanel.plans.serving import distinct_requests
 from stormpanel.plans.study import Study
@@ -419,37 +420,49 @@ def _forward_bundle(s: Study, train_end: str) -> tuple[ForwardModel, DataFrame]:
 
 
 def forward_rows(s: Study, days: DataFrame, train_end: str) -> DataFrame:
-    """Forward-model inputs for (store_id, invoice_date, weather) rows: flags, calendar and store profiles."""
+    """Forward-model inputs for requested days (request_id, store_id, invoice_date, weather): flags, calendar, store profiles."""
     d = days.withColumns(production_flags())
     d = d.withColumn("severity", severity_score())
-    return ft.add_store_day_features(d, ft.store_features(s, train_end),
-                                     ft.store_static(s, ft._day_after(train_end)), s.holidays) \
-        .withColumn("typical_oc", F.col("baseline"))
+    return ft.add_store_day_features(d, ft.store_features(s, train_end), ft.store_static(s, ft._day_after(train_end)),
+                                     s.holidays, row_id="request_id").withColumn("typical_oc", F.col("baseline"))
+
+
+def _requested_days(s: Study, endpoints: list[str]) -> DataFrame:
+    """A row for each day that a request asks for: its place in the supplied weather, and that weather or NULLs.
+
+    Requests without any weather ask for their start date. NaN counts as NULL.
+    """
+    number = lambda c: F.nanvl(F.col(f"w.{c}"), F.lit(None).cast("double")).alias(c)
+    req = distinct_requests(s.raw("forecast_requests")).filter(F.col("endpoint").isin(endpoints))
+    days = req.select("request_id", "store_id", "received_at", "start_date", F.posexplode_outer("weather").alias("pos", "w"))
+    pos = F.coalesce("pos", F.lit(0))
+    return days.select("request_id", "store_id", "received_at", pos.alias("pos"), F.date_add("start_date", pos).alias("invoice_date"),
+                       *map(number, ("tavg", "tmin", "tmax", "prcp", "snow", "wspd")))
+
+
+def _score_requested(s: Study, model: ForwardModel, days: DataFrame, train_end: str) -> DataFrame:
+    """Whole-number forecast, 90% bounds and weather class of requested days that have a temperature."""
+    tavg = F.col("tavg")
+    days = days.filter(tavg.isNotNull()).withColumns({
+        "tmin": F.coalesce("tmin", tavg - 5), "tmax": F.coalesce("tmax", tavg + 5),
+        **{c: F.coalesce(c, F.lit(0.0)) for c in ("prcp", "snow", "wspd")}})
+    cls = serving_class_columns()
+    days = days.withColumns({"weather_class": cls["weather_class"], "serving_severity": cls["severity"]})
+    scored, p = model.score(forward_rows(s, days, train_end)), F.bround("predicted_oc", 0)
+    return scored.select("request_id", "pos", "store_id", F.col("invoice_date").alias("forecast_date"),
+                         p.cast("bigint").alias("predicted_oc"), F.least(F.floor("lower_90"), p).cast("bigint").alias("lower_90"),
+                         F.greatest(F.ceil("upper_90"), p).cast("bigint").alias("upper_90"), "weather_class",
+                         F.col("serving_severity").alias("severity"))
 
 
 def seven_day_model_forecast(spark: SparkSession, data_dir: str, train_end: str = "2022-12-31") -> DataFrame:
     """Score every 7-day request's supplied days independently through the lag-free forward model."""
     s = Study(spark, data_dir, holiday_years=MODEL_YEARS)
     model, _ = _forward_bundle(s, train_end)
-    req = distinct_requests(s.raw("forecast_requests")).filter(
-        (F.col("endpoint") == "predict_7days") & F.col("start_date").isNotNull())
-    req = req.join(broadcast_if_small(s.stores.select("store_id").distinct()), "store_id", "left_semi")
-    days = req.select("request_id", "store_id", "start_date", F.posexplode("weather").alias("pos", "w")) \
-        .filter(F.col("w.tavg").isNotNull())
-    tavg = F.col("w.tavg")
-    days = days.select("request_id", "store_id", F.date_add("start_date", F.col("pos")).alias("invoice_date"),
-                       tavg.alias("tavg"), F.coalesce("w.tmin", tavg - 5).alias("tmin"),
-                       F.coalesce("w.tmax", tavg + 5).alias("tmax"), F.coalesce("w.prcp", F.lit(0.0)).alias("prcp"),
-                       F.coalesce("w.snow", F.lit(0.0)).alias("snow"), F.coalesce("w.wspd", F.lit(0.0)).alias("wspd"))
-    cls = serving_class_columns()
-    days = days.withColumns({"weather_class": cls["weather_class"], "serving_severity": cls["severity"]})
-    scored = model.score(forward_rows(s, days, train_end))
-    p = F.bround("predicted_oc", 0)
-    return scored.select("request_id", F.col("invoice_date").alias("forecast_date"), "store_id",
-                         p.cast("bigint").alias("predicted_oc"),
-                         F.least(F.floor("lower_90"), p).cast("bigint").alias("lower_90"),
-                         F.greatest(F.ceil("upper_90"), p).cast("bigint").alias("upper_90"),
-                         "weather_class", F.col("serving_severity").alias("severity"))
+    days = _requested_days(s, ["predict_7days"]).filter("invoice_date IS NOT NULL")
+    days = join_requests(days, s.stores.select("store_id").distinct(), "store_id", "left_semi")
+    return _score_requested(s, model, days, train_end).drop("pos") \
+        .select("request_id", "forecast_date", "store_id", "predicted_oc", "lower_90", "upper_90", "weather_class", "severity")
 
 
 def week_backtest(spark: SparkSession, data_dir: str, start: str = "2022-03-01", end: str = "2022-11-30") -> DataFrame:
@@ -478,51 +491,38 @@ def week_backtest(spark: SparkSession, data_dir: str, start: str = "2022-03-01",
     return g.unionByName(allr)
 
 
-def forecast_request_resolution(spark: SparkSession, data_dir: str, train_end: str = "2022-12-31") -> DataFrame:
-    """Answer single-day requests: stored prediction if one exists, else score supplied weather, else reject.
+def forecast_request_resolution(spark: SparkSession, data_dir: str, train_end: str = "2022-12-31",
+                                first_day: str = "2022-01-01") -> DataFrame:
+    """Answer each requested day: the prediction served before the request if there is one, else the scored weather.
 
-    Each supplied day of a 7-day or weather-impact request is a single-day
-    request. Stored predictions are the forward model's scores of panel days
-    after `train_end` on observed weather. Requests for unknown stores, for
-    days not after `train_end`, or without stored prediction or weather are
-    rejected with a status.
+    The newest prediction of the store and day that was served no later than the request counts. Requests for unknown
+    stores, without a start date, for days before `first_day`, or with neither prediction nor weather get a status only.
     """
     s = Study(spark, data_dir, holiday_years=MODEL_YEARS)
-    model, table = _forward_bundle(s, train_end)
-    stored = table.filter(F.col("invoice_date") > F.lit(train_end).cast("date")).filter(F.col("tavg").isNotNull())
-    stored = model.score(stored).select(
-        "store_id", "invoice_date", F.col("predicted_oc").alias("_sp"), F.col("lower_90").alias("_sl"),
-        F.col("upper_90").alias("_su"))
-    stored = _materialize(spark, stored, "forecast_request_resolution", "stored")
-    req = distinct_requests(s.raw("forecast_requests")).filter(
-        F.col("endpoint").isin("predict_7days", "weather_impact") & F.col("start_date").isNotNull())
-    days = req.select("request_id", "store_id", "start_date", F.posexplode_outer("weather").alias("pos", "w"))
-    days = days.select("request_id", F.coalesce("pos", F.lit(0)).cast("int").alias("pos"), "store_id",
-                       F.date_add("start_date", F.coalesce("pos", F.lit(0))).alias("invoice_date"),
-                       F.col("w.tavg").alias("tavg"), F.col("w.tmin").alias("tmin"), F.col("w.tmax").alias("tmax"),
-                       F.col("w.prcp").alias("prcp"), F.col("w.snow").alias("snow"), F.col("w.wspd").alias("wspd"))
-    known = broadcast_if_small(s.stores.select("store_id").distinct().withColumn("_known", F.lit(True)))
-    days = days.join(known, "store_id", "left").join(stored, ["store_id", "invoice_date"], "left")
-    fresh = days.filter(F.col("_known").isNotNull() & F.col("_sp").isNull() & F.col("tavg").isNotNull()
-                        & (F.col("invoice_date") > F.lit(train_end).cast("date")))
-    fresh = fresh.withColumns({"tmin": F.coalesce("tmin", F.col("tavg") - 5), "tmax": F.coalesce("tmax", F.col("tavg") + 5),
-                               "prcp": F.coalesce("prcp", F.lit(0.0)), "snow": F.coalesce("snow", F.lit(0.0)),
-                               "wspd": F.coalesce("wspd", F.lit(0.0))})
-    scored = model.score(forward_rows(s, fresh.drop("_known", "_sp", "_sl", "_su"), train_end)).select(
-        "request_id", "pos", F.col("predicted_oc").alias("_fp"), F.col("lower_90").alias("_fl"),
-        F.col("upper_90").alias("_fu"))
-    out = days.join(scored, ["request_id", "pos"], "left")
-    status = (F.when(F.col("_known").isNull(), "rejected_unknown_store")
-              .when(F.col("invoice_date") <= F.lit(train_end).cast("date"), "rejected_too_early")
-              .when(F.col("_sp").isNotNull(), "stored")
-              .when(F.col("_fp").isNotNull(), "scored")
-              .otherwise("rejected_missing_weather"))
-    ok = status.isin("stored", "scored")
-    return out.select("request_id", "pos", "store_id", F.col("invoice_date").alias("forecast_date"),
-                      status.alias("status"),
-                      F.when(ok, F.coalesce("_sp", "_fp")).alias("predicted_oc"),
-                      F.when(ok, F.coalesce("_sl", "_fl")).alias("lower_90"),
-                      F.when(ok, F.coalesce("_su", "_fu")).alias("upper_90"))
+    known = s.stores.select("store_id", F.lit(True).alias("known")).distinct()
+    days = join_requests(_requested_days(s, ["predict_7days", "weather_impact"]), known, "store_id")
+    number = lambda c, name: F.nanvl(F.col(c), F.lit(None).cast("double")).alias(name)
+    served = s.raw("served_predictions").dropDuplicates(["prediction_id"]).select(
+        "store_id", F.col("forecast_date").alias("invoice_date"), "served_at", "prediction_id", number("pred_oc", "stored"),
+        number("oc_lower_95", "stored_lower"), number("oc_upper_95", "stored_upper")).filter("stored IS NOT NULL")
+    # Of predictions served at one moment, all but the last are replaced at once.
+    newer = F.lead("served_at").over(Window.partitionBy("store_id", "invoice_date").orderBy("served_at", "prediction_id"))
+    served = served.withColumn("until", newer).drop("prediction_id")
+    held = (F.col("received_at") >= F.col("served_at")) & (F.col("until").isNull() | (F.col("received_at") < F.col("until")))
+    days = join_requests(days, served, ["store_id", "invoice_date"], within=held)
+    status = (F.when(F.col("known").isNull(), "unknown_store").when(F.col("invoice_date").isNull(), "no_date")
+              .when(F.col("invoice_date") < F.lit(first_day).cast("date"), "too_early").when(F.col("stored").isNotNull(), "stored")
+              .when(F.col("tavg").isNotNull(), "scored").otherwise("no_weather"))
+    days = _materialize(spark, days.withColumn("status", status), "forecast_request_resolution", "days")
+    model, _ = _forward_bundle(s, train_end)
+    scored = _score_requested(s, model, days.filter("status = 'scored'"), train_end) \
+        .select("request_id", "pos", "predicted_oc", "lower_90", "upper_90")
+    stored = F.col("status") == "stored"
+    pick = lambda a, b: F.when(stored, F.col(a)).otherwise(F.col(b).cast("double"))
+    return days.join(scored, ["request_id", "pos"], "left").select(
+        "request_id", "pos", "store_id", F.col("invoice_date").alias("forecast_date"), "status",
+        pick("stored", "predicted_oc").alias("predicted_oc"), pick("stored_lower", "lower_90").alias("lower"),
+        pick("stored_upper", "upper_90").alias("upper"))
 
 
 # -- tables for training and serving ----------------------------------------------------------------
@@ -562,34 +562,33 @@ def serving_table_build(spark: SparkSession, data_dir: str, year: int = 2022) ->
     return spark.read.parquet(path)
 
 
-def dataset_export(spark: SparkSession, data_dir: str, feature_names: list[str] | None = None,
-                   cutoff: str = "2022-01-01", fmt: str = "parquet") -> DataFrame:
-    """Export merged, training, validation and weather-only views of a model dataset; returns what was written."""
+DATASET_FEATURES = ["dow", "month", "is_weekend", "is_holiday", "tavg", "tmin", "tmax", "rain_mm", "snow_cm", "wspd", "heavy_rain",
+                    "heavy_snow", "freezing", "bay_count_log", "market_id", "oc_count_lag_1", "oc_count_lag_7", "oc_count_rollmean_7",
+                    "oc_count_rollmean_28", "rain_mm_lag_1", "snow_cm_rollmean_3"]
+
+
+def dataset_export(spark: SparkSession, data_dir: str, feature_names: list[str] | None = None, cutoff: str = "2022-01-01",
+                   fmt: str = "parquet", n_stores: int | None = None, selectors: dict | None = None) -> DataFrame:
+    """Export merged, training, validation and weather-only views of a dataset; returns what was written.
+
+    Feature names may be any panel or store column, or a lag or trailing mean such as `tavg_lag_3`
+    (see `operators/dataset.py`); `selectors` and `n_stores` choose the stores.
+    """
     s = Study(spark, data_dir)
-    names = feature_names or [*ft.CALENDAR, *ft.WEATHER, "oc_lag1", "oc_lag7", "oc_roll7", "oc_roll28", "baseline"]
-    t = ft.feature_table(s, "2021-12-31")
-    unknown = [n for n in names if n not in t.columns]
-    if unknown:
-        raise ValueError(f"unknown feature names: {unknown}")
-    merged = t.select(*KEY, "invoice_count", "oc_count", "fleet_oc_count", *names)
-    merged = _materialize(spark, merged, "dataset_export", "merged_source")
-    folder = run_dir(spark, "dataset_export")
-    c = F.lit(cutoff).cast("date")
-    weather_cols = [n for n in names if n in ft.WEATHER_DERIVED]
-    views = {"merged": merged, "train": merged.filter(F.col("invoice_date") < c),
-             "valid": merged.filter(F.col("invoice_date") >= c),
-             "weather_only": merged.select(*KEY, *weather_cols)}
+    names = feature_names or DATASET_FEATURES
+    flagged = add_holiday_flags(s.panel, s.holidays)
+    merged = _materialize(spark, build_dataset(flagged, names, n_stores, selectors), "dataset_export", "merged_source")
+    weather = s.weather.join(merged.select(*KEY), KEY, "left_semi")
+    folder, day = run_dir(spark, "dataset_export"), F.col("invoice_date")
+    before = day < F.lit(cutoff).cast("date")
+    views = {"merged": merged, "train": merged.filter(before), "valid": merged.filter(~before),
+             "weather_only": weather.select(*KEY, "tavg", "tmin", "tmax", "prcp", "snow", "wspd")}
     rows = []
     for view, df in views.items():
         path = os.path.join(folder, f"{view}.{fmt}")
         write_table(df, path, fmt)
-        rows.append(spark.read.parquet(path).select(F.lit(view).alias("view"), F.lit(fmt).alias("format"),
-                                                    F.lit(path).alias("path")).groupBy("view", "format", "path")
-                    .agg(F.count(F.lit(1)).alias("n_rows")) if fmt == "parquet" else
-                    df.groupBy().agg(F.count(F.lit(1)).alias("n_rows")).select(
-                        F.lit(view).alias("view"), F.lit(fmt).alias("format"), F.lit(path).alias("path"), "n_rows"))
+        back = spark.read.format(fmt).options(**({"header": "true"} if fmt == "csv" else {})).load(path)
+        rows.append(back.agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(view).alias("view"), F.lit(fmt).alias("format"), F.lit(path).alias("path"), "n_rows"))
     _write_json(spark, os.path.join(folder, "columns.json"), {"features": names, "cutoff": cutoff})
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    return reduce(DataFrame.unionByName, rows)
