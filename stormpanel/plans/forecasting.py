@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormpanel.functions.calendar import dow
-from stormpanel.operators import evaluate, features, forecast
+from stormpanel.operators import evaluate, features, forecast, quality
 from stormpanel.operators.effects import one_row_join
 from stormpanel.operators.ml import category_code_table
 from stormpanel.plans.study import Study
@@ -200,3 +200,22 @@ def category_codes(spark: SparkSession, data_dir: str, train_before: str = "2022
     trained = s.stores.join(s.raw("store_daily").filter(F.col("invoice_date") < F.lit(train_before).cast("date"))
                             .select("store_id"), "store_id", "left_semi")
     return category_code_table(trained, s.stores, CATEGORY_COLUMNS)
+
+
+def approx_error_percentiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Overall error percentiles of the weekday-mean forecast from a sketch of bounded size, with the allowed rank error.
+
+    The sketch combines over tasks and misses a rank by n / accuracy at most, well inside the stated 0.1 % of all errors.
+    """
+    rows = _seasonal_rows(Study(spark, data_dir)).filter(F.col("actual").isNotNull())
+    levels = [0.5, 0.9, 0.95]
+    found = rows.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(F.abs(F.col("actual") - F.col("pred")), levels, accuracy).alias("e"))
+    return found.select("n", F.explode(F.arrays_zip(F.array(*map(F.lit, levels)).alias("p"), F.col("e"))).alias("x")).select(
+        "x.p", "n", F.greatest(F.lit(1.0), 0.001 * F.col("n")).alias("allowed_rank_error"), F.col("x.e").alias("abs_error"))
+
+
+def forecast_scatter(spark: SparkSession, data_dir: str, n: int = 5000, seed: int = 42) -> DataFrame:
+    """A seeded sample of store-days of the weekday-mean forecast, without the busiest one percent."""
+    rows = cut_lineage(_seasonal_rows(Study(spark, data_dir)).filter(F.col("actual").isNotNull()))
+    top = evaluate.exact_quantiles(rows, "actual", [0.99])[0]
+    return quality.sample_rows(rows.filter(F.col("actual") <= F.lit(top)), n, KEY, seed)

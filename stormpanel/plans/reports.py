@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stormpanel.functions.calendar import add_holiday_flags, calendar_columns, calendar_risk, dow
 from stormpanel.functions.stats import cut_right_closed
+from stormpanel.functions.weather import prototype_flags
 from stormpanel.operators import effects, evaluate, features, panel, profiles
 from stormpanel.plans.study import Study
 from stormpanel.sources.landed import ingest_weather_files
@@ -425,3 +426,23 @@ def approx_daily_store_reach(spark: SparkSession, data_dir: str, rsd: float = 0.
     return req.groupBy(F.to_date("received_at").alias("day")).agg(
         F.count_distinct("request_id").alias("n_requests"),
         F.approx_count_distinct("store_id", rsd).alias("approx_stores"))
+
+
+def allstores_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inputs of the all-stores invoice model: simple weather flags, demand memory and weather carry-over.
+
+    One row per store and day with facts and weather. Nothing comes from another store or from the day's own invoices.
+    """
+    s = Study(spark, data_dir)
+    rows = s.facts.select(*KEY, "invoice_count").join(s.weather, KEY)
+    simple = prototype_flags()
+    names = {"is_rain": "rain_flag", "is_snow": "snow_flag", "is_freezing": "freeze_flag", "heavy_rain": "heavy_rain_flag",
+             "heavy_snow": "heavy_snow_flag", "severe_weather": "severe_flag"}
+    w = features.store_window()
+    return rows.select(
+        *KEY, "invoice_count", *(simple[old].cast("int").alias(new) for new, old in names.items()),
+        (F.col("tmax") - F.col("tmin")).alias("temp_range"),
+        *(F.lag("invoice_count", n).over(w).alias(f"inv_lag_{n}") for n in (1, 7, 14)),
+        *(features.trailing_mean("invoice_count", n, least).alias(f"inv_roll{n}_mean") for n, least in ((7, 3), (14, 5), (28, 10))),
+        *(F.lag(c, 1).over(w).alias(f"{c}_lag_1") for c in ("prcp", "snow", "tavg")),
+        *(features.trailing_mean(c, 7, 3).alias(f"{c}_roll7_mean") for c in ("prcp", "snow", "tavg")))
