@@ -229,12 +229,8 @@ def _distinct(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def near_duplicate_components(documents: DataFrame) -> DataFrame:
-    """Every row's doc_id, n_shingles, component_id (smallest doc_id that links lead to) and kept.
-
-    Texts without words link with nothing. Rows without a doc_id take part, but name no component that has ids.
-    Repeated rows are exact copies of each other.
-    """
+def _members(documents: DataFrame) -> DataFrame:
+    """Every row's doc_id, text_key, n_shingles, component (null without words) and component_id (its smallest doc_id)."""
     rows = written(sketch_documents(documents), "sketches")
     classes = written(rows.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.min("text_key").alias("text_key"),
@@ -264,24 +260,41 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     of_class = classes.join(connected(links), "class", "left").select(
         "set_key", "doc_id", F.coalesce("component", "class").alias("component"))
     smallest = of_class.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    by_set = of_class.join(smallest, "component").select("set_key", "component_id")
-    return rows.select("doc_id", "n_shingles", "set_key").join(by_set, "set_key", "left") \
-        .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))) \
-        .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    by_set = of_class.join(smallest, "component").select("set_key", "component", "component_id")
+    return rows.select("doc_id", "text_key", "n_shingles", "set_key").join(by_set, "set_key", "left").drop("set_key") \
+        .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
+
+
+def near_duplicate_components(documents: DataFrame) -> DataFrame:
+    """Every row's doc_id, n_shingles, component_id (smallest doc_id that links lead to) and kept.
+
+    Texts without words link with nothing. Rows without a doc_id take part, but name no component that has ids.
+    Repeated rows are exact copies of each other.
+    """
+    return _members(documents).select("doc_id", "n_shingles", "component_id",
+                                      F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """The rows of `documents` without near duplicates of a smaller doc_id, and each kept doc_id once.
+    """The rows of `documents` with one row of each group of near duplicates: that of the smallest doc_id.
 
-    Rows without a doc_id stay: nothing tells them apart.
+    Rows are told apart by doc_id and text, so that different texts under one doc_id all stay. Rows without words stay.
     """
-    found = written(near_duplicate_components(documents), "components")
-    kept = documents.join(found.where("NOT kept").select("doc_id").distinct(), "doc_id", "left_anti") \
-        .select(*documents.columns)
-    repeated = found.where("kept AND doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
-    if repeated.isEmpty():
-        return kept
-    return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(kept.where("doc_id IS NULL"))
+    found = written(_members(documents), "components")
+    # A missing doc_id comes last, as no id at all.
+    order = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"), "text_key")
+    worded = found.where("n_shingles > 0").select("component", order.alias("row"))
+    first = worded.groupBy("component").agg(F.min("row").alias("first"), F.count("*").alias("members"))
+    others = worded.join(first.where("members > 1"), "component").where("row <> first").select("row.*").distinct()
+    key = {"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)), "_text": F.xxhash64("text")}
+    keyed = documents.withColumns(key)
+    kept = keyed.join(others.toDF("_id", "_text"), ["_id", "_text"], "left_anti")
+    repeated = worded.join(first, "component").where("row = first").groupBy("row").count().where("count > 1")
+    if not repeated.isEmpty():
+        twice = repeated.select("row.*").toDF("_id", "_text")
+        kept = kept.join(twice, ["_id", "_text"], "left_anti").unionByName(
+            keyed.join(twice, ["_id", "_text"], "left_semi").dropDuplicates(["_id", "_text"]))
+    return kept.select(*documents.columns)
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

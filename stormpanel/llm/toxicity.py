@@ -194,8 +194,10 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def landed_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """A model of the landed labels that aren't held out."""
-    labels = read_table(spark, data_dir, "labels").where(~held_out()).select("doc_id", "toxic")
-    return fit_toxicity(read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    labels = read_table(spark, data_dir, "labels").where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    # The sample is drawn before texts are read: its size is bounded, and no other text moves.
+    drawn = F.broadcast(sampled(labels, Settings().sample_rows))
+    return fit_toxicity(read_table(spark, data_dir, "documents").select("doc_id", "text").join(drawn, "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
