@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable
 from itertools import chain
 
 # Little-endian unsigned 32-bit ids, the form in which digests are taken.
@@ -20,27 +20,41 @@ _LINE_END = re.compile(r"(?<=\S)(\n)(?=\S)")
 _MARKS = ".,;:!?%&$#*|"
 
 
-def common_pieces(unit: str) -> Iterator[str]:
+def common_pieces(unit: str) -> list[str]:
     """Cut a unit at single line ends and before closing marks that follow a Latin letter or digit.
 
     Both cuts keep the ids as they are, and make far fewer distinct strings.
     """
+    if unit[-1:].isalnum() and "\n" not in unit:
+        return [unit]
+    out = []
     for part in _LINE_END.split(unit) if "\n" in unit else (unit,):
         core = part.rstrip(_MARKS)
         if core and len(core) < len(part) and core[-1] < "ɐ" and core[-1] != "İ" and core[-1].isalnum():
-            yield core
-            yield part[len(core):]
+            out += [core, part[len(core):]]
         else:
-            yield part
+            out.append(part)
+    return out
+
+
+class _Units(dict):
+    """Ids by unit; a missing one is noted and stands as None."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.missing: set[str] = set()
+
+    def __missing__(self, unit: str) -> None:
+        self.missing.add(unit)
 
 
 class CachedEncoder:
     """Encodes texts to bytes of ids; remembers units and pieces up to `room` characters, then starts afresh."""
 
     def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]],
-                 split: Callable[[str], Iterator[str] | list[str]] = common_pieces, room: int = 24_000_000):
+                 split: Callable[[str], Iterable[str]] = common_pieces, room: int = 24_000_000):
         self._encode, self._split, self._room = encode_pieces, split, room
-        self._units: dict[str, bytes | bool] = {}  # False: the unit can't be cut off
+        self._units = _Units()  # False: the unit can't be cut off
         self._pieces: dict[str, bytes] = {}
         self._held = 0
 
@@ -48,31 +62,32 @@ class CachedEncoder:
         """The ids of each text, as bytes of ID_TYPE."""
         cut = [_BEFORE_WORD.split(t) if "\0" in t else t.replace(" ", "\0 ").split("\0") for t in texts]
         if self._held > self._room:
-            self._units, self._pieces, self._held = {}, {}, 0
-        known = self._units.get
-        found = [list(map(known, units)) for units in cut]
-        self._learn({u for units, ids in zip(cut, found, strict=True) if None in ids
-                     for u, x in zip(units, ids, strict=True) if x is None})
+            self._units, self._pieces, self._held = _Units(), {}, 0
+        known = self._units
+        found = [list(map(known.__getitem__, units)) for units in cut]
+        self._learn(known.missing)
+        known.missing = set()
         out = []
         for text, units, ids in zip(texts, cut, found, strict=True):
+            at = -1
+            for _ in range(ids.count(None)):
+                at = ids.index(None, at + 1)
+                ids[at] = known[units[at]]
             try:
-                out.append(b"".join(map(known, units) if None in ids else ids))
+                out.append(b"".join(ids))
             except TypeError:  # a space before white space: the cut there would change ids
-                parts = [list(self._split(u)) for u in _BEFORE_WORD.split(text)]
-                self._learn_pieces(set(chain.from_iterable(parts)))
-                out.append(b"".join(self._pieces[p] for p in chain.from_iterable(parts)))
+                parts = [p for u in _BEFORE_WORD.split(text) for p in self._split(u)]
+                self._learn_pieces(set(parts))
+                out.append(b"".join([self._pieces[p] for p in parts]))
         return out
 
     def _learn(self, units: set[str]) -> None:
-        parts = {}
-        for u in units:
-            irregular = u[:1] == " " and not u[1:2].strip()
-            parts[u] = [] if irregular else list(self._split(u))
+        parts = {u: () if u[:1] == " " and not u[1:2].strip() else list(self._split(u)) for u in units}
         self._learn_pieces(set(chain.from_iterable(parts.values())))
         pieces = self._pieces
         for u, p in parts.items():
             self._units[u] = pieces[p[0]] if len(p) == 1 else b"".join([pieces[x] for x in p]) if p or not u else False
-            self._held += len(u) + 4
+        self._held += sum(map(len, parts)) + 4 * len(parts)
 
     def _learn_pieces(self, pieces: set[str]) -> None:
         new = list(pieces.difference(self._pieces))
