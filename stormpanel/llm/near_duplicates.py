@@ -34,7 +34,7 @@ HEADS = 16
 # Lists longer than this are not compared in full: full sets give their members more selective lists.
 LONG_LIST = 40
 # Members of long lists meet in squares of about this many by as many.
-BLOCK = 128
+BLOCK = 1024
 _ERROR = CARE * (SKETCH * SIMILARITY * (1 - SIMILARITY)) ** 0.5
 
 
@@ -65,10 +65,12 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
 
 
 def rare_values(sets: DataFrame, needed: Column) -> DataFrame:
-    """Lists to search: value, class, size and rest, for the rarest `members` that a similar class must share one of.
+    """Lists to search: value, class, size, rest and rarer, for the rarest `members` that a similar class must share one of.
 
     `needed` is how many members any two similar classes have in common; `rest` counts the members from this value on
     in order of rarity, which is the most that two classes share if this value is the first they have in common.
+    `rarer` holds the class's values (at most SKETCH of them) that come just before this one: whoever shares one of
+    them has met the class on a rarer list.
     """
     values = sets.select("class", F.explode("members").alias("value"))
     shared = values.groupBy("value").agg(F.count("*").alias("classes")).where("classes > 1")
@@ -78,8 +80,10 @@ def rare_values(sets: DataFrame, needed: Column) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("classes", "value"))).alias("common")).join(places, "class")
     taken = F.greatest(F.size("common") - F.col("left_over"), F.lit(0)).cast("int")
     return own.select(F.posexplode(F.slice("common", 1, taken)).alias("place", "at"), "class", "size",
-                      F.size("common").alias("held")) \
-        .select("at.value", "class", "size", (F.col("held") - F.col("place")).cast("long").alias("rest"))
+                      F.size("common").alias("held"), "common") \
+        .select("at.value", "class", "size", (F.col("held") - F.col("place")).cast("long").alias("rest"),
+                F.slice("common.value", F.greatest(F.col("place") - SKETCH + 1, F.lit(1)),
+                        F.least("place", F.lit(SKETCH))).alias("rarer"))
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -131,11 +135,21 @@ def _padded(sketches: pd.Series, filler: int) -> np.ndarray:
     return out
 
 
+def _shared_any(left: pd.Series, right: pd.Series) -> np.ndarray:
+    """Whether each two arrays of `left` and `right` have a value in common, as a matrix."""
+    lengths = [*left.map(len), *right.map(len)]
+    values, column = np.unique(np.concatenate([*left, *right, np.zeros(0, np.int64)]), return_inverse=True)
+    held = np.zeros((len(lengths), len(values)), np.float32)
+    held[np.repeat(np.arange(len(lengths)), lengths), column] = 1
+    return held[:len(left)] @ held[len(left):].T > 0
+
+
 def _met_in_squares(lists: DataFrame, classes: DataFrame) -> DataFrame:
     """`_meetings` within lists and `_estimated` in one step, for long lists: members bring their sketches along once.
 
-    A list is cut into blocks by a hash of the class, and each two blocks are compared by one task, so that no task
-    holds a whole list and only pairs that pass leave it.
+    Of two members in different components, one lies outside the list's largest component. So only such outsiders are
+    compared with the list. Both sides are cut into blocks by a hash of the class, and one task compares two blocks: no
+    task holds a whole list and only pairs that pass leave it. Two classes meet on their rarest common list.
     """
     top = np.iinfo(np.int64).max
 
@@ -144,16 +158,17 @@ def _met_in_squares(lists: DataFrame, classes: DataFrame) -> DataFrame:
         return np.sqrt(np.maximum(union - SKETCH, 0) / np.maximum(union - 1, 1)) * _ERROR
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
-        one_block = frame["block"].nunique() == 1 and frame["first"].iloc[0] == frame["second"].iloc[0]
-        left = np.arange(len(frame)) if one_block else np.flatnonzero(frame["block"] == frame["first"])
-        right = left if one_block else np.flatnonzero(frame["block"] != frame["first"])
-        a, b = (x.ravel() for x in np.meshgrid(left, right, indexing="ij"))
-        size, rest, component = (frame[c].to_numpy() for c in ("size", "rest", "component"))
-        possible = np.minimum(rest[a], rest[b]) * (1 + SIMILARITY) >= (size[a] + size[b]) * SIMILARITY
-        possible &= component[a] != component[b]
-        if one_block:
-            possible &= a < b
-        a, b = a[possible], b[possible]
+        asks = frame["asks"].to_numpy()
+        left, right = np.flatnonzero(asks), np.flatnonzero(~asks)
+        size, rest, component, outside, names = (
+            frame[c].to_numpy() for c in ("size", "rest", "component", "outside", "class"))
+        i, j = left[:, None], right[None, :]
+        possible = np.minimum(rest[i], rest[j]) * (1 + SIMILARITY) >= (size[i] + size[j]) * SIMILARITY
+        possible &= (component[i] != component[j]) & (~outside[j] | (names[i] < names[j]))
+        if possible.any():
+            possible &= ~_shared_any(frame["rarer"].iloc[left], frame["rarer"].iloc[right])
+        a, b = np.nonzero(possible)
+        a, b = left[a], right[b]
         sketch_a, sketch_b = _padded(frame["members"], top), _padded(frame["members"], top - 1)
         passed = [np.zeros(0, np.int64)]
         for at in range(0, len(a), 4096):
@@ -164,16 +179,26 @@ def _met_in_squares(lists: DataFrame, classes: DataFrame) -> DataFrame:
             common = (twice & (place < SKETCH)).sum(axis=1)
             union = np.minimum(SKETCH, (merged < top - 1).sum(axis=1) - twice.sum(axis=1))
             passed.append(at + np.flatnonzero(common >= SIMILARITY * union - allowance(size[i] + size[j])))
-        kept, names = np.concatenate(passed), frame["class"].to_numpy()
+        kept = np.concatenate(passed)
         return pd.DataFrame({"a": np.minimum(names[a[kept]], names[b[kept]]), "b": np.maximum(names[a[kept]], names[b[kept]])})
 
-    blocks = lists.groupBy("value").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count("*").alias("n")).where("n > 1")
-    others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    return lists.join(blocks, "value").withColumn("block", F.pmod(F.xxhash64("class"), "blocks")).withColumn("other", others) \
+    parts = lists.groupBy("value", "component").agg(F.count("*").alias("n"))
+    blocks = parts.groupBy("value").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main")) \
+        .withColumn("outsiders", F.col("n") - F.col("main.n")).where("outsiders > 0") \
+        .select("value", F.col("main.component").alias("main"), F.ceil(F.col("outsiders") / BLOCK).alias("rows"),
+                F.ceil(F.col("n") / BLOCK).alias("columns"))
+
+    def squares(asks: bool, own: str, others: str) -> Column:
+        block = F.pmod(F.xxhash64("class"), F.col(own))
+        return F.transform(F.sequence(F.lit(0).cast("long"), F.col(others) - 1), lambda other: F.struct(
+            (block if asks else other).alias("row"), (other if asks else block).alias("column"), F.lit(asks).alias("asks")))
+
+    answers, questions = squares(False, "columns", "rows"), squares(True, "rows", "columns")
+    return lists.join(blocks, "value").withColumn("outside", F.col("component") != F.col("main")) \
+        .withColumn("square", F.explode(F.when(F.col("outside"), F.concat(answers, questions)).otherwise(answers))) \
         .join(classes.select("class", "members"), "class") \
-        .select("value", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "block",
-                "class", "size", "rest", "component", "members") \
-        .groupBy("value", "first", "second").applyInPandas(compare, "a long, b long").distinct()
+        .select("value", "square.*", "class", "size", "rest", "rarer", "component", "outside", "members") \
+        .groupBy("value", "row", "column").applyInPandas(compare, "a long, b long").distinct()
 
 
 def _full_sets(asked: DataFrame, classes: DataFrame, documents: DataFrame) -> DataFrame:
@@ -235,7 +260,7 @@ def _members(documents: DataFrame) -> DataFrame:
     classes = written(rows.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.min("text_key").alias("text_key"),
         F.first("sketch").alias("members")).withColumn("class", F.monotonically_increasing_id()), "classes")
-    lists = written(rare_values(classes, _needed_overlap(F.col("size"))), "lists")
+    lists = written(rare_values(classes, _needed_overlap(F.col("size"))).drop("rarer"), "lists")
     sets = written(_full_sets(lists.select("class").distinct(), classes, documents), "shingle-sets")
     lengths = lists.groupBy("value").agg(F.count("*").alias("length"))
     # A sketch is a sample: its order bounds nothing about full sets, which may share all they have.
