@@ -294,14 +294,19 @@ _POISSON1_CDF = [0.36787944117144233, 0.7357588823428847, 0.9196986029286058, 0.
                  0.9999988747974149]
 
 
-def _replicate_sums_fn(group: str, value: str, n_boot: int, chunk: int = 1024):
-    """Build a self-contained mapInPandas function turning rows into per-replicate partial sums.
-
-    Each row carries a 64-bit hash of its key and the seed; replicate b mixes
-    it with b through the SplitMix64 finaliser into a uniform draw and a
-    Poisson(1) weight, so weights depend only on (row key, replicate, seed).
-    A partition emits, per group, n_boot rows of (sum of weights, sum of
-    weight × value); Spark adds them up across partitions.
+# Blocks that a group's rows are dealt to for the bootstrap. The interval's width is off by about 1/sqrt(2 * blocks), 1%.
+BOOTSTRAP_BLOCKS = 4096
+
+
+def _replicate_sums_fn(group: str, n_boot: int, chunk: int = 1024):
+    """Build a self-contained mapInPandas function turning blocks of rows into per-replicate partial sums.
+
+    Each block carries its row count, its sum and a 64-bit hash of its number
+    and the seed; replicate b mixes the hash with b through the SplitMix64
+    finaliser into a uniform draw and a Poisson(1) weight, so weights depend
+    only on (group, block, replicate, seed). A partition emits, per group,
+    n_boot rows of (weighted count, weighted sum); Spark adds them up across
+    partitions.
     """
     cdf = list(_POISSON1_CDF)
 
@@ -315,7 +320,7 @@ def _replicate_sums_fn(group: str, value: str, n_boot: int, chunk: int = 1024):
         for pdf in batches:
             for g, sub in pdf.groupby(group, sort=False, dropna=False):
                 h = sub["_h"].to_numpy(dtype=np.int64).view(np.uint64)
-                x = sub[value].to_numpy(dtype=np.float64)
+                n, x = sub["_n"].to_numpy(dtype=np.float64), sub["_x"].to_numpy(dtype=np.float64)
                 sw, swx = acc.setdefault(g, (np.zeros(n_boot), np.zeros(n_boot)))
                 for i in range(0, len(h), chunk):
                     with np.errstate(over="ignore"):
@@ -325,8 +330,8 @@ def _replicate_sums_fn(group: str, value: str, n_boot: int, chunk: int = 1024):
                         z = z ^ (z >> np.uint64(31))
                     u = (z >> np.uint64(11)).astype(np.float64) * (1.0 / 9007199254740992.0)
                     w = np.searchsorted(cdf_a, u, side="right").astype(np.float64)
-                    sw += w.sum(axis=0)
-                    swx += (w * x[i:i + chunk, None]).sum(axis=0)
+                    sw += n[i:i + chunk] @ w
+                    swx += x[i:i + chunk] @ w
         for g, (sw, swx) in acc.items():
             yield pd.DataFrame({group: [g] * n_boot, "_b": np.arange(1, n_boot + 1, dtype=np.int64),
                                 "_sw": sw, "_swx": swx})
@@ -338,25 +343,28 @@ def bootstrap_mean_ci(df: DataFrame, group: str, value: str, row_key: Sequence[s
                       alpha: float = 0.05, seed: int = 42, min_finite: int = 50) -> DataFrame:
     """Percentile bootstrap CI of the mean per group, as a Poisson bootstrap.
 
-    Each (row, replicate) weight is a Poisson(1) draw from a hash of the row
-    key, the replicate id and the seed, so the draws do not depend on
-    partitioning or row order. Rows stay in their partitions: each task turns
-    its rows into per-group, per-replicate partial sums with vectorised NumPy
-    and only groups × replicates rows are shuffled. Groups with fewer than
+    A hash of the row key deals each group's rows to a fixed number of blocks,
+    and one aggregation adds up each block. Replicates then draw a Poisson(1)
+    weight for each block, not for each row: their cost doesn't grow with the
+    table. Rows meet in blocks at random, so block sums vary as the rows do.
+    Draws do not depend on partitioning or row order. Groups with fewer than
     `min_finite` values get NULL bounds.
     """
     x = F.col(value)
     rows = df.filter(x.isNotNull() & ~F.isnan(x)).select(
-        F.col(group), x.cast("double").alias(value), F.xxhash64(*[F.col(k) for k in row_key], F.lit(seed)).alias("_h"))
+        F.col(group), x.cast("double").alias(value),
+        F.pmod(F.xxhash64(*[F.col(k) for k in row_key]), F.lit(BOOTSTRAP_BLOCKS)).alias("_block"))
     gtype = rows.schema[group].dataType.simpleString()
-    partial = rows.mapInPandas(_replicate_sums_fn(group, value, n_boot),
+    blocks = rows.groupBy(group, "_block").agg(F.count("*").alias("_n"), F.sum(value).alias("_x")) \
+        .withColumn("_h", F.xxhash64(group, "_block", F.lit(seed)))
+    partial = blocks.mapInPandas(_replicate_sums_fn(group, n_boot),
                                f"{group} {gtype}, _b long, _sw double, _swx double")
     means = (partial.groupBy(group, "_b").agg(F.sum("_sw").alias("_sw"), F.sum("_swx").alias("_swx"))
              .withColumn("_mean", F.try_divide(F.col("_swx"), F.col("_sw"))))
     ci = means.groupBy(group).agg(
         F.percentile("_mean", F.lit(alpha / 2)).alias("ci_low"),
         F.percentile("_mean", F.lit(1 - alpha / 2)).alias("ci_high"))
-    counts = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_n_finite"))
+    counts = blocks.groupBy(group).agg(F.sum("_n").alias("_n_finite"))
     out = counts.join(ci, group, "left")
     ok = F.col("_n_finite") >= min_finite
     return out.select(group, F.when(ok, F.col("ci_low")).alias("ci_low"), F.when(ok, F.col("ci_high")).alias("ci_high"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stormpanel.operators.boosting import QuantileTrees
 from stormpanel.operators.effects import one_row_join
 from stormpanel.operators.layout import broadcast_if_small
-from stormpanel.storage import read_text, write_text
+from stormpanel.storage import cut_lineage, read_text, write_text
 
 
 def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -32,10 +32,21 @@ def fit_category_codes(trained_stores: DataFrame, cols: Sequence[str]) -> tuple[
 
     The unseen code is the number of training values, so NULL and new values
     get a code of their own instead of sharing one with a real value.
+
+    Values are sorted in range partitions. A value's code is its place among
+    its column's values there plus those in earlier partitions, so a column
+    with many values spreads over tasks.
     """
-    train = _long_values(trained_stores, cols).filter(F.col("value").isNotNull())
-    ranked = train.withColumn("code", (F.row_number().over(Window.partitionBy("column_name").orderBy("value")) - 1)
-                              .cast("int"))
+    train = cut_lineage(_long_values(trained_stores, cols).filter(F.col("value").isNotNull())
+                        .repartitionByRange("column_name", "value").sortWithinPartitions("column_name", "value")
+                        .withColumn("_at", F.monotonically_increasing_id()))
+    part = F.shiftright("_at", 33)  # the id's upper bits are the partition's number, the lower ones count its rows
+    earlier = Window.partitionBy("column_name").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each partition and each column that begins in it: small enough to broadcast.
+    starts = train.groupBy("column_name", part.alias("_part")).agg(F.min("_at").alias("_first"), F.count("*").alias("_n")) \
+        .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    ranked = train.withColumn("_part", part).join(F.broadcast(starts), ["column_name", "_part"]).select(
+        "column_name", "value", (F.col("_at") - F.col("_first") + F.col("_before")).cast("int").alias("code"))
     unseen = train.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("unseen_code"))
     return ranked, unseen
 

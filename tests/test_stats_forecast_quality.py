@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stormpanel.functions.stats import t_two_sided_p
-from stormpanel.operators import effects, forecast, quality
+from stormpanel.operators import effects, forecast, ml, quality
 from stormpanel.sources.schemas import STORE_DAILY
 
 D = dt.date
@@ -63,6 +63,47 @@ def test_bootstrap_ci_is_close_to_normal_ci(spark):
             assert abs(r["ci_low"] - ci[r["g"]]["ci_low"]) < 1e-9 and abs(r["ci_high"] - ci[r["g"]]["ci_high"]) < 1e-9
 
 
+def test_bootstrap_ci_of_many_rows_in_few_blocks(spark):
+    rows = spark.range(200_000).select(F.lit("a").alias("g"), F.col("id").alias("k"),
+                                       (1000 + F.pmod(F.xxhash64("id"), F.lit(1000)) / 10.0).alias("x"))
+    got = effects.bootstrap_mean_ci(rows, "g", "x", ["k"]).first()
+    mean, spread = rows.agg(F.avg("x"), F.stddev("x")).first()
+    half = 1.96 * spread / 200_000 ** 0.5
+    assert abs(got["ci_low"] - (mean - half)) < 0.15 * half and abs(got["ci_high"] - (mean + half)) < 0.15 * half
+
+
+def test_refresh_keeps_complete_stores_that_are_not_eligible(spark):
+    schema = "store_id long, weather_date date, tavg double, fetched_at timestamp_ntz, source_file string"
+    old, new = TS(2023, 1, 1), TS(2024, 2, 1)
+    held = spark.createDataFrame([(s, D(2022, 1, d), 1.0, old, "f") for s, days in ((1, 3), (2, 3), (3, 1))
+                                  for d in range(1, days + 1)], schema)
+    incoming = spark.createDataFrame([(s, D(2022, 1, d), 9.0, new, "g") for s in (1, 2, 3) for d in (1, 4)], schema)
+    eligible = spark.createDataFrame([(1,), (3,), (4,)], "store_id long")
+    status, table = quality.refresh_weather(held, incoming, eligible, "2022-01-01", "2022-01-03")
+    assert {r["store_id"]: r["status"] for r in status.collect()} == {1: "cached", 3: "updated", 4: "empty"}
+    rows = sorted((r["store_id"], r["weather_date"].day, r["tavg"]) for r in table.collect())
+    assert rows == [(s, d, 1.0) for s in (1, 2) for d in (1, 2, 3)] + [(3, 1, 9.0), (3, 4, 9.0)]
+
+
+def test_category_codes_follow_string_order_on_any_number_of_partitions(spark):
+    names = [f"{i * 7919 % 5000}" for i in range(3000)]
+    stores = spark.createDataFrame([(n, "even" if i % 2 else None, None) for i, n in enumerate(names)],
+                                   "city string, side string, empty string")
+    settings = {"spark.sql.shuffle.partitions": "4", "spark.sql.adaptive.coalescePartitions.enabled": "true"}
+    before = {k: spark.conf.get(k, v) for k, v in settings.items()}
+    for parts in ("1", "7"):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        try:
+            ranked, unseen = ml.fit_category_codes(stores, ["city", "side", "empty"])
+            got = {(r["column_name"], r["value"]): r["code"] for r in ranked.collect()}
+        finally:
+            for k, v in before.items():
+                spark.conf.set(k, v)
+        assert got == {("city", n): i for i, n in enumerate(sorted(names))} | {("side", "even"): 0}
+        assert {r["column_name"]: r["unseen_code"] for r in unseen.collect()} == {"city": 3000, "side": 1}
+
+
 def test_reconcile_laws(spark):
     rows = [(100.0, 60.0, 50.0), (10.0, -5.0, 3.0), (50.0, 20.0, 5.0), (-1.0, 4.0, 4.0)]
     df = spark.createDataFrame(rows, "raw_invoice double, raw_non_fleet double, raw_fleet double")
