@@ -272,14 +272,16 @@ def _members(documents: DataFrame) -> DataFrame:
     draw = F.pmod(F.xxhash64("class"), F.lit(1_000_000)) / 1_000_000
     pairs = _distinct(_meetings(longest, longest.where(draw * F.col("length") < HEADS)))
     links = written(_confirmed(written(_estimated(pairs, classes), "pairs"), sets), "found-links")
-    # Whatever is still apart is compared with all of its short lists, and instead of the long ones with those that the
-    # rarest quarter of the full sets gives.
+    # Whatever is still apart is compared with all of its short lists. Classes that have long lists too are compared among
+    # themselves on those that the rarest quarter of their full sets gives, which miss no similar pair.
     members = _open_lists(measured, links)
     short = members.where(F.col("length") <= LONG_LIST)
     crowded = members.where(F.col("length") > LONG_LIST).select("class", "component").distinct()
     exact = written(rare_values(sets.join(crowded, "class"), F.ceil(F.col("size") * SIMILARITY))
                     .join(crowded, "class"), "exact-lists")
-    pairs = _estimated(_distinct(_meetings(short, short).where("a < b")), classes).union(_met_in_squares(exact, classes))
+    calm, busy = short.join(crowded, "class", "left_anti"), short.join(crowded, "class", "left_semi")
+    met = _meetings(calm, calm).where("a < b").union(_meetings(calm, busy))
+    pairs = _estimated(_distinct(met), classes).union(_met_in_squares(exact, classes))
     links = links.union(written(_confirmed(written(pairs.distinct(), "pairs"), sets), "found-links"))
 
     of_class = classes.join(connected(links), "class", "left").select(
