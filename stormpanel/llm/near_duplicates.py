@@ -35,6 +35,8 @@ HEADS = 16
 LONG_LIST = 40
 # Members of long lists meet in squares of about this many by as many.
 BLOCK = 1024
+# Of the pairs that a class makes in a square, so many of the most similar ones are confirmed before the others.
+LIKELY = 2
 _ERROR = CARE * (SKETCH * SIMILARITY * (1 - SIMILARITY)) ** 0.5
 
 
@@ -149,7 +151,8 @@ def _met_in_squares(lists: DataFrame, classes: DataFrame) -> DataFrame:
 
     Of two members in different components, one lies outside the list's largest component. So only such outsiders are
     compared with the list. Both sides are cut into blocks by a hash of the class, and one task compares two blocks: no
-    task holds a whole list and only pairs that pass leave it. Two classes meet on their rarest common list.
+    task holds a whole list and only pairs that pass leave it. Two classes meet on their rarest common list. `likely`
+    marks the most similar pairs of each outsider.
     """
     top = np.iinfo(np.int64).max
 
@@ -170,7 +173,7 @@ def _met_in_squares(lists: DataFrame, classes: DataFrame) -> DataFrame:
         a, b = np.nonzero(possible)
         a, b = left[a], right[b]
         sketch_a, sketch_b = _padded(frame["members"], top), _padded(frame["members"], top - 1)
-        passed = [np.zeros(0, np.int64)]
+        passed, shares = [np.zeros(0, np.int64)], [np.zeros(0)]
         for at in range(0, len(a), 4096):
             i, j = a[at:at + 4096], b[at:at + 4096]
             merged = np.sort(np.concatenate([sketch_a[i], sketch_b[j]], axis=1), axis=1)
@@ -178,9 +181,14 @@ def _met_in_squares(lists: DataFrame, classes: DataFrame) -> DataFrame:
             place = np.arange(1, 2 * SKETCH) - np.cumsum(twice, axis=1)  # in the union, from 0
             common = (twice & (place < SKETCH)).sum(axis=1)
             union = np.minimum(SKETCH, (merged < top - 1).sum(axis=1) - twice.sum(axis=1))
-            passed.append(at + np.flatnonzero(common >= SIMILARITY * union - allowance(size[i] + size[j])))
+            similar = np.flatnonzero(common >= SIMILARITY * union - allowance(size[i] + size[j]))
+            passed.append(at + similar)
+            shares.append(common[similar] / union[similar])
         kept = np.concatenate(passed)
-        return pd.DataFrame({"a": np.minimum(names[a[kept]], names[b[kept]]), "b": np.maximum(names[a[kept]], names[b[kept]])})
+        a, b = a[kept], b[kept]
+        place = pd.Series(np.concatenate(shares)).groupby(a).rank(method="first", ascending=False)
+        return pd.DataFrame({"a": np.minimum(names[a], names[b]), "b": np.maximum(names[a], names[b]),
+                             "likely": place.to_numpy() <= LIKELY})
 
     parts = lists.groupBy("value", "component").agg(F.count("*").alias("n"))
     blocks = parts.groupBy("value").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main")) \
@@ -198,7 +206,8 @@ def _met_in_squares(lists: DataFrame, classes: DataFrame) -> DataFrame:
         .withColumn("square", F.explode(F.when(F.col("outside"), F.concat(answers, questions)).otherwise(answers))) \
         .join(classes.select("class", "members"), "class") \
         .select("value", "square.*", "class", "size", "rest", "rarer", "component", "outside", "members") \
-        .groupBy("value", "row", "column").applyInPandas(compare, "a long, b long").distinct()
+        .groupBy("value", "row", "column").applyInPandas(compare, "a long, b long, likely boolean") \
+        .groupBy("a", "b").agg(F.max("likely").alias("likely"))
 
 
 def _full_sets(asked: DataFrame, classes: DataFrame, documents: DataFrame) -> DataFrame:
@@ -241,6 +250,13 @@ def _open_lists(lists: DataFrame, links: DataFrame) -> DataFrame:
     return written(joined.join(mixed, "value"), "open-lists")
 
 
+def _still_apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs (a, b) that `links` don't join yet."""
+    found = connected(links)
+    return pairs.join(found.toDF("a", "component_a"), "a", "left").join(found.toDF("b", "component_b"), "b", "left") \
+        .where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select("a", "b")
+
+
 def _meetings(members: DataFrame, others: DataFrame) -> DataFrame:
     """Pairs (a, b) of a member and another one on the same list that may be similar and lie in different components."""
     others = others.select("value", F.col("class").alias("b"), F.col("size").alias("size_b"),
@@ -281,8 +297,13 @@ def _members(documents: DataFrame) -> DataFrame:
                     .join(crowded, "class"), "exact-lists")
     calm, busy = short.join(crowded, "class", "left_anti"), short.join(crowded, "class", "left_semi")
     met = _meetings(calm, calm).where("a < b").union(_meetings(calm, busy))
-    pairs = _estimated(_distinct(met), classes).union(_met_in_squares(exact, classes))
+    crowd = written(_met_in_squares(exact, classes), "crowded-pairs")
+    # Near copies make many pairs that join the same components: the likeliest ones spare the others.
+    pairs = _estimated(_distinct(met), classes).union(crowd.where("likely").select("a", "b"))
     links = links.union(written(_confirmed(written(pairs.distinct(), "pairs"), sets), "found-links"))
+    others = crowd.where("not likely").select("a", "b")
+    if not others.isEmpty():
+        links = links.union(written(_confirmed(written(_still_apart(others, links), "pairs"), sets), "found-links"))
 
     of_class = classes.join(connected(links), "class", "left").select(
         "set_key", "doc_id", F.coalesce("component", "class").alias("component"))
