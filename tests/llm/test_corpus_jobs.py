@@ -164,3 +164,24 @@ def test_shared_lines_are_a_longest_common_subsequence(seed):
             table[i + 1][j + 1] = table[i][j] + 1 if x == y else max(table[i][j + 1], table[i + 1][j])
     found, rest = sorted(main_text.shared_lines(a, b)), iter(b)
     assert len(found) == table[-1][-1] and all(a[i] in rest for i in found)
+
+
+def test_crowd_of_copies_about_the_threshold_equals_brute_force(documents):
+    draw = random.Random(7)
+    base = [f"w{i}" for i in range(120)]
+    rows = []
+    for doc_id in range(220):
+        words = list(base)
+        for place in draw.sample(range(120), draw.choice([1, 2, 3, 4, 5, 8])):
+            words[place] = f"v{draw.randrange(3)}"
+        rows.append((doc_id, " ".join(words)))
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(116)} for _, t in rows]
+    lowest = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and lowest[a] != lowest[b]:
+                old, new = max(lowest[a], lowest[b]), min(lowest[a], lowest[b])
+                lowest = [new if x == old else x for x in lowest]
+    assert 1 < len(set(lowest)) < len(rows)
+    found = near_duplicates.near_duplicate_components(documents(rows)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(lowest))
