@@ -420,12 +420,16 @@ def approx_store_demand_quantiles(spark: SparkSession, data_dir: str, accuracy:
 
 
 def approx_daily_store_reach(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per day of receipt: exact distinct requests and a HyperLogLog estimate of distinct stores asked about."""
+    """Per day of receipt: exact distinct requests and a HyperLogLog estimate of distinct stores asked about.
+
+    The two are counted apart: in one aggregation Spark would hold a sketch for every request instead of every day.
+    """
     s = Study(spark, data_dir)
-    req = s.raw("forecast_requests")
-    return req.groupBy(F.to_date("received_at").alias("day")).agg(
-        F.count_distinct("request_id").alias("n_requests"),
-        F.approx_count_distinct("store_id", rsd).alias("approx_stores"))
+    req = s.raw("forecast_requests").select(F.to_date("received_at").alias("day"), "request_id", "store_id")
+    requests = req.select("day", "request_id").distinct().groupBy("day").agg(F.count("request_id").alias("n_requests"))
+    reach = req.groupBy("day").agg(F.approx_count_distinct("store_id", rsd).alias("approx_stores"))
+    return requests.unionByName(reach, allowMissingColumns=True).groupBy("day").agg(
+        F.max("n_requests").alias("n_requests"), F.max("approx_stores").alias("approx_stores"))
 
 
 def allstores_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
