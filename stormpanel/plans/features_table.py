@@ -79,7 +79,7 @@ def store_features(s: Study, train_end: str) -> DataFrame:
 def store_static(s: Study, train_before: str) -> DataFrame:
     """Store attributes, capacity and category codes (codes fitted on stores with training facts)."""
     trained = s.stores.join(s.raw("store_daily").filter(F.col("invoice_date") < F.lit(train_before).cast("date"))
-                            .select("store_id"), "store_id", "left_semi")
+                            .select("store_id").distinct(), "store_id", "left_semi")
     ranked, unseen = ml.fit_category_codes(trained, CATEGORIES)
     st = ml.add_category_codes(s.stores, ranked, unseen, CATEGORIES)
     fill = s.stores.agg(F.median(F.col("bay_count").cast("double")).alias("_bays_med"))

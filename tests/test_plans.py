@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from stormpanel.operators import ml
 from stormpanel.plans import forecasting, maintenance, reports, serving
 from stormpanel.plans.study import Study
 
@@ -45,3 +46,18 @@ def test_requests_reach_store_tables_by_broadcast(spark, tiny_dir):
     plan = plan_text(serving.impact_forecast(spark, tiny_dir))
     assert re.search(r"Exchange hashpartitioning\(request_id", plan)
     assert "SortMergeJoin" not in plan
+
+
+def test_store_sketches_are_held_by_day_and_not_by_request(spark, tiny_dir):
+    found = reports.approx_daily_store_reach(spark, tiny_dir)
+    aggregates = re.findall(r"Aggregate\(keys=\[(.*?)\], functions=\[(.*)\]", plan_text(found))
+    sketches = [keys for keys, functions in aggregates if "approx_count_distinct" in functions]
+    assert sketches and all("request_id" not in keys for keys in sketches)
+    assert found.count() == found.select("day").distinct().count() and found.filter("n_requests IS NULL OR approx_stores IS NULL").isEmpty()
+
+
+def test_category_codes_meet_each_store_with_facts_once(spark, tiny_dir, monkeypatch):
+    plans, cut = [], ml.cut_lineage
+    monkeypatch.setattr(ml, "cut_lineage", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or cut(df))
+    forecasting.category_codes(spark, tiny_dir)
+    assert re.search(r"Join LeftSemi.*?Aggregate \[store_id#\d+L?\], \[store_id", plans[0], re.S)
