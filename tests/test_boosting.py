@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stormpanel.operators import boosting
 from stormpanel.operators.boosting import BoostSettings, QuantileTrees, fit_quantile_trees, permutation_errors
 
 QUICK = BoostSettings(rate=0.1, patience=5, least_rows=10)
@@ -56,3 +57,35 @@ def test_shuffling_hurts_the_inputs_that_matter(rows, model):
     assert rise["a"] > 1 and rise["b"] > 1 and abs(rise["c"]) < 0.2
     shares = model.importances("mid")
     assert shares["c"] < 0.1 and sum(shares.values()) == pytest.approx(1)
+
+
+def test_inputs_counted_together_keep_their_own_counts():
+    draw = np.random.default_rng(3)
+    widths = [3, 3, 64, 5, 3]
+    bins = np.array([draw.integers(0, w, 500) for w in widths], np.uint8)
+    groups = boosting._groups(widths)
+    assert sorted(i for g in groups for i in g) == [0, 1, 2, 3, 4] and len(groups) < len(widths)
+    codes = np.zeros((len(groups), 500), np.uint8)
+    for code, group in zip(codes, groups, strict=True):
+        for i in group:
+            code[:] = code * widths[i] + bins[i]
+    side, allowed = draw.integers(0, 4, 400), np.array([True, False, True, True, True])
+    found = boosting._count_bins(boosting._Block(bins, codes, np.zeros((1, 500)), 400), side, 4, groups, widths, allowed)
+    want = [[[np.sum((side == s) & (bins[i, :400] == b)) for b in range(widths[i])] for i in (0, 2, 3, 4)] for s in range(4)]
+    assert found.tolist() == [[int(n) for counts in row for n in counts] for row in want]
+
+
+def test_bins_of_an_input_hold_about_equal_shares(rows):
+    edges = boosting._bin_edges(rows, ["id", "a", "usual"])
+    assert len(edges[0]) == 62 and np.abs(np.diff(edges[0]) - 4000 / 63).max() < 12 and np.isfinite(edges[1]).all()
+    assert edges[2].tolist() == [50.0]
+
+
+def test_only_trees_with_the_shuffled_input_are_scored_again(model):
+    trees = model.trees["mid"]
+    matrix = np.random.default_rng(5).uniform(-1, 1, (200, 3))
+    moved = matrix.copy()
+    moved[:, 2] = moved[::-1, 2]
+    own = trees.using(2)
+    assert len(own.values) < len(trees.values)
+    assert np.allclose(trees.predict(moved) - trees.predict(matrix), own.predict(moved) - own.predict(matrix))
