@@ -89,3 +89,22 @@ def test_only_trees_with_the_shuffled_input_are_scored_again(model):
     own = trees.using(2)
     assert len(own.values) < len(trees.values)
     assert np.allclose(trees.predict(moved) - trees.predict(matrix), own.predict(moved) - own.predict(matrix))
+
+
+def test_rounds_share_passes_over_the_rows(spark, rows):
+    spark.sparkContext.setJobGroup("many-rounds", "a fit of 60 rounds")
+    try:
+        fitted = fit_quantile_trees(rows, ["a", "b"], "y", {"mid": 0.5}, "usual", rounds={"mid": 60}, settings=QUICK)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("many-rounds")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert fitted.trees["mid"].rounds == 60 and 0 < len(jobs) < 30
+
+
+def test_shares_of_the_rows_make_one_model(rows, monkeypatch):
+    monkeypatch.setattr(boosting, "LEAST_SHARE", 800)
+    fitted = fit_quantile_trees(rows.filter("id < 3000"), ["a", "b", "c"], "y", {"mid": 0.5, "mean": None}, "usual",
+                                validation=F.col("id") >= 2500, settings=QUICK)
+    assert all(len(t.values) == 4 * t.rounds > 0 for t in fitted.trees.values())
+    errors = fitted.transform(rows.filter("id >= 3000")).agg(*(F.avg(F.abs(F.col("y") - F.col(n))) for n in ("mid", "mean"))).first()
+    assert max(errors) < 2.5
