@@ -108,3 +108,22 @@ def test_shares_of_the_rows_make_one_model(rows, monkeypatch):
     assert all(len(t.values) == 4 * t.rounds > 0 for t in fitted.trees.values())
     errors = fitted.transform(rows.filter("id >= 3000")).agg(*(F.avg(F.abs(F.col("y") - F.col(n))) for n in ("mid", "mean"))).first()
     assert max(errors) < 2.5
+
+
+def test_quantiles_share_the_splits_of_their_trees(model):
+    low, mid, high = (model.trees[n] for n in ("low", "mid", "high"))
+    shared = min(len(low.values), len(mid.values), len(high.values))
+    assert shared > 5
+    for other in (low, high):
+        assert np.array_equal(other.inputs[:shared], mid.inputs[:shared]) and np.array_equal(other.thresholds[:shared], mid.thresholds[:shared])
+        assert not np.allclose(other.values[:shared], mid.values[:shared])
+
+
+def test_slopes_of_shared_trees_are_those_of_each_quantile():
+    draw = np.random.default_rng(4)
+    bins, left, node, levels = draw.integers(0, 5, (1, 300)).astype(np.uint8), draw.normal(0, 1, (3, 300)), draw.integers(0, 2, 300), [0.1, 0.5, 0.9]
+    found = boosting._node_sums(boosting._Block(bins, bins, left, 300), node, 2, [0, 1, 2], levels, [[0]], [5], np.array([True]))
+    for n, b in np.ndindex(2, 5):
+        own = (node == n) & (bins[0] == b)
+        slopes = [np.where(x[own] < 0, level - 1, level).sum() / (level * (1 - level))**0.5 for x, level in zip(left, levels, strict=True)]
+        assert found[:, n, b] == pytest.approx([own.sum(), *slopes])
