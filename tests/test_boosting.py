@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stormpanel.operators import boosting
+from stormpanel.operators import boosting, ml
 from stormpanel.operators.boosting import BoostSettings, QuantileTrees, fit_quantile_trees, permutation_errors
 
 QUICK = BoostSettings(rate=0.1, patience=5, least_rows=10)
@@ -127,3 +127,8 @@ def test_slopes_of_shared_trees_are_those_of_each_quantile():
         own = (node == n) & (bins[0] == b)
         slopes = [np.where(x[own] < 0, level - 1, level).sum() / (level * (1 - level))**0.5 for x, level in zip(left, levels, strict=True)]
         assert found[:, n, b] == pytest.approx([own.sum(), *slopes])
+
+
+def test_a_few_slow_rounds_bring_the_mean_near_its_labels(rows):
+    scored = ml.boosted(["a", "b", "c"], "y", rate=0.05, rounds=20).fit(rows.filter("id < 3000")).transform(rows.filter("id >= 3000"))
+    assert scored.agg(F.avg(F.abs(F.col("y") - F.col("pred")))).first()[0] < 2.5
