@@ -27,6 +27,14 @@ def test_hierarchical_run_predicts_with_models_of_all_days_before_the_scored_yea
     assert out.filter("oc_lower_95 > oc_upper_95 OR pred_oc_total > pred_invoice").count() == 0 < out.count()
 
 
+def test_weather_ablation_builds_its_features_once(spark, tiny_dir, monkeypatch):
+    build, built = models.ft.feature_table, []
+    monkeypatch.setattr(models.ft, "feature_table", lambda *a: built.append(a) or build(*a))
+    found = {r["target"]: r for r in models.weather_ablation(spark, tiny_dir).collect()}
+    assert len(built) == 1 and set(found) == {"invoice_count", "oc_count"}
+    assert all(r["delta"] == r["mae_without"] - r["mae_with"] and r["mae_with"] > 0 for r in found.values())
+
+
 def mae(rows, actual="actual", pred="pred"):
     return rows.agg(F.avg(F.abs(F.col(actual) - F.col(pred)))).first()[0]
 
